@@ -325,4 +325,321 @@ def previous_month(month: dt.date) -> dt.date:
     return shift_months(month, -1)
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + ["F"]
+
+# ---------------------------------------------------------------- quality
+
+def _current(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    return current_responses(read_table(spark, data_dir, "surgery_log"), columns)
+
+
+def _residents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "residents", ["roster_id", "program_id", "name", "entry_raw", "dropout_raw"])
+
+
+def quarantine_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag current responses a report would drop or misfile; written to a quarantine table."""
+    from caseledger.operators.quality import quarantine_log_rows as op
+    from caseledger.session import output_dir
+
+    cur = _current(spark, data_dir, ["response_id", "program_id", "resident", "record_no", "event_date", "specialty", "level"])
+    q = op(cur, _residents(spark, data_dir))
+    path = output_dir(spark, "quarantine_log_rows")
+    q.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def unmatched_log_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    from caseledger.operators.quality import unmatched_log_names as op
+
+    cur = _current(spark, data_dir, ["response_id", "program_id", "resident", "event_date"])
+    return op(cur, _residents(spark, data_dir))
+
+
+def name_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from caseledger.operators.quality import name_reconciliation as op, unmatched_log_names as unmatched
+
+    cur = _current(spark, data_dir, ["response_id", "program_id", "resident", "event_date"])
+    res = _residents(spark, data_dir)
+    return op(unmatched(cur, res), res)
+
+
+def roster_quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    from caseledger.operators.quality import roster_quality_issues as op
+
+    return op(_residents(spark, data_dir))
+
+
+def idle_roster_residents(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    from caseledger.operators.quality import idle_roster_residents as op
+
+    rep = Report.for_month(spark, data_dir, month)
+    resolved = resolve_roster_op(banded_roster(rep.residents, rep.months))
+    return _single(op(resolved, rep.e), "program_id", "name", "cohort")
+
+
+def cohort_roster_summary(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    from caseledger.operators.quality import cohort_roster_summary as op, idle_roster_residents as idle
+
+    rep = Report.for_month(spark, data_dir, month)
+    resolved = resolve_roster_op(banded_roster(rep.residents, rep.months))
+    out = op(resolved, idle(resolved, rep.e), rep.headcount(), rep.programs, rep.months)
+    return _single(out, "program_id", "cohort", "roster_names", "dropouts", "idle", "headcount")
+
+
+def duplicate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from caseledger.operators.quality import duplicate_submissions as op
+
+    cols = ["response_id", "program_id", "first_submitted_at", "resident", "record_no", "surgery_date",
+            "specialty", "level", "procedure"]
+    return op(_current(spark, data_dir, cols))
+
+
+def month_overlap_rows(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    from caseledger.operators.quality import month_overlap_rows as op
+
+    m = parse_month_text(report_month_text(spark, month))
+    return op(_current(spark, data_dir, ["response_id", "program_id", "resident", "event_date"]), m, previous_month(m))
+
+
+def edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from caseledger.operators.curate import edit_history as op
+
+    return op(read_table(spark, data_dir, "surgery_log"))
+
+
+# ---------------------------------------------------------------- activity over all years
+
+def program_activity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    from caseledger.operators.activity import program_activity_by_month as op
+
+    return op(_current(spark, data_dir, ["response_id", "program_id", "resident", "record_no", "event_date", "level"]))
+
+
+def calendar_month_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from caseledger.operators.activity import calendar_month_activity as op
+
+    return op(_current(spark, data_dir, ["response_id", "program_id", "resident", "event_date", "level"]))
+
+
+def late_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from caseledger.operators.activity import late_submissions as op
+
+    return op(_current(spark, data_dir, ["response_id", "program_id", "first_submitted_at", "event_date"]))
+
+
+def resident_inactivity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    from caseledger.operators.activity import resident_inactivity_gaps as op
+
+    return op(_current(spark, data_dir, ["response_id", "program_id", "resident", "event_date"]))
+
+
+def surgery_case_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    from caseledger.operators.activity import surgery_case_teams as op
+
+    return op(_current(spark, data_dir, ["response_id", "program_id", "resident", "record_no", "event_date", "specialty"]))
+
+
+def case_sharing_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    from caseledger.operators.graph import case_sharing_components as op
+    from caseledger.session import shared_dir
+
+    shared_dir(spark)
+    return op(_current(spark, data_dir, ["response_id", "program_id", "resident", "record_no", "event_date"]))
+
+
+# ---------------------------------------------------------------- approximate summaries
+
+def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    from caseledger.operators.approx import approx_distinct_patients as op
+
+    return op(_current(spark, data_dir, ["response_id", "program_id", "record_no", "event_date"]))
+
+
+def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from caseledger.operators.activity import calendar_month_activity as months
+    from caseledger.operators.approx import approx_volume_quantiles as op
+
+    cur = _current(spark, data_dir, ["response_id", "program_id", "resident", "event_date", "level"])
+    return op(months(cur))
+
+
+def frequent_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
+    from caseledger.operators.approx import frequent_procedures as op
+
+    return op(_current(spark, data_dir, ["response_id", "specialty", "procedure"]))
+
+
+# ---------------------------------------------------------------- sharing
+
+PSEUDONYM_CONF = "caseledger.pseudonym.secret"
+
+
+def pseudonym_secret(spark: SparkSession) -> str:
+    """The pseudonym key: ``caseledger.pseudonym.secret``, else a random key kept in the shared folder.
+
+    The stored key is created once and reused, so pseudonyms stay stable
+    across runs; it is never written into the shared table.
+    """
+    import secrets
+
+    from caseledger.session import shared_dir
+    from caseledger.streaming.log_stream import path_exists
+
+    configured = spark.conf.get(PSEUDONYM_CONF, None)
+    if configured:
+        return configured
+    path = shared_dir(spark) + "/caseledger-pseudonym-key"
+    if not path_exists(spark, path):
+        spark.createDataFrame([(secrets.token_hex(32),)], "key string").coalesce(1).write.mode("ignore").text(path)
+    return spark.read.text(path).first()[0]
+
+
+def pseudonymized_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the shareable log (no patient name or e-mail, pseudonymous records) and return it."""
+    from caseledger.operators.privacy import pseudonymized_log as op
+    from caseledger.session import output_dir
+
+    cols = ["response_id", "program_id", "record_no", "resident", "event_date", "specialty", "level", "procedure"]
+    out = op(_current(spark, data_dir, cols), pseudonym_secret(spark))
+    path = output_dir(spark, "pseudonymized_log")
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- raw sheet exports
+
+def load_roster_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse roster CSV exports and write them partitioned by program."""
+    from caseledger.session import output_dir
+    from caseledger.sources.exports import load_roster_exports as op
+
+    rows = op(read_table(spark, data_dir, "sheet_exports"))
+    path = output_dir(spark, "roster_exports")
+    rows.write.mode("overwrite").partitionBy("program_id").parquet(path)
+    return spark.read.parquet(path).select(
+        "export_id", F.col("program_id").cast("bigint"), "line_no", "name", "entry_date", "dropout_raw", "end_raw"
+    )
+
+
+def load_log_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse log CSV exports (personal columns dropped) and write them partitioned by program."""
+    from caseledger.session import output_dir
+    from caseledger.sources.exports import load_log_exports as op
+
+    rows = op(read_table(spark, data_dir, "sheet_exports"))
+    path = output_dir(spark, "log_exports")
+    rows.write.mode("overwrite").partitionBy("program_id").parquet(path)
+    return spark.read.parquet(path).select(
+        "export_id", F.col("program_id").cast("bigint"), "line_no", "valid", "submitted_at", "resident", "event_date",
+        "specialty", "level",
+    )
+
+
+# ---------------------------------------------------------------- whole reports
+
+def monthly_program_report(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    """Write every section of the month's report; rows written per program and section."""
+    from caseledger.plans.report import monthly_program_report as op
+    from caseledger.session import output_dir
+
+    m = parse_month_text(report_month_text(spark, month))
+    return op(spark, data_dir, m, output_dir(spark, "report"))
+
+
+def serve_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run each distinct valid requested report once and record every request's outcome."""
+    from caseledger.plans.report import serve_report_requests as op
+    from caseledger.session import output_dir
+
+    return op(spark, data_dir, output_dir(spark, "report"))
+
+
+def backfill_academic_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-to-date counts of every covered report month, written by report month."""
+    from caseledger.plans.report import backfill_academic_year as op
+    from caseledger.session import output_dir
+
+    return op(spark, data_dir, covered_months(), output_dir(spark, "backfill_ytd_counts"))
+
+
+def late_row_restatement(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    from caseledger.plans.report import late_row_restatement as op
+
+    return op(spark, data_dir, parse_month_text(report_month_text(spark, month)))
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    from caseledger.session import scratch_dir
+
+    base = scratch_dir(spark, name)
+    return base + "/table", base + "/checkpoint"
+
+
+def _run_log_upkeep(spark: SparkSession, data_dir: str) -> str:
+    from caseledger.streaming.log_stream import log_stream, start_log_upkeep
+
+    table, ckpt = _stream_dirs(spark, "log-upkeep")
+    q = start_log_upkeep(log_stream(spark, data_dir), table, ckpt, covered_months())
+    q.awaitTermination()
+    return table
+
+
+def stream_surgery_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the log as a stream into a curated current-version table and return that table."""
+    from caseledger.streaming.log_stream import read_curated
+
+    return read_curated(spark, _run_log_upkeep(spark, data_dir))
+
+
+def stream_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar-month counts per program maintained from the response stream."""
+    from caseledger.streaming.log_stream import read_month_counts
+
+    return read_month_counts(spark, _run_log_upkeep(spark, data_dir))
+
+
+def stream_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-to-date totals of every program and covered report month maintained from the stream."""
+    from caseledger.streaming.log_stream import read_report_totals
+
+    programs = read_table(spark, data_dir, "programs", ["program_id"])
+    return read_report_totals(spark, _run_log_upkeep(spark, data_dir), programs, covered_months())
+
+
+def stream_duplicate_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass the response stream on with exact re-deliveries removed."""
+    from caseledger.streaming.log_stream import log_stream, start_duplicate_suppression
+
+    out, ckpt = _stream_dirs(spark, "dedup")
+    start_duplicate_suppression(log_stream(spark, data_dir), out, ckpt).awaitTermination()
+    return spark.read.parquet(out)
+
+
+# ---------------------------------------------------------------- learned analytics
+
+def specialty_from_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted specialty for responses whose specialty is null or not standard."""
+    from caseledger.operators.models import specialty_from_procedure as op
+
+    filled, _ = op(_current(spark, data_dir, ["response_id", "program_id", "specialty", "procedure", "diagnosis"]))
+    return filled
+
+
+def dropout_risk_scores(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    """Dropout risk of every active roster resident of the report month."""
+    from caseledger.operators.models import dropout_risk_scores as op
+
+    rep = Report.for_month(spark, data_dir, month)
+    cur = _current(spark, data_dir, ["response_id", "program_id", "resident", "event_date", "level"])
+    resolved = resolve_roster_op(banded_roster(rep.residents, rep.months))
+    res = read_table(spark, data_dir, "residents", ["program_id", "name", "dropout_raw"])
+    return _single(op(cur, res, resolved), "program_id", "resident", "cohort", "risk", "risk_rank")
+
+
+def monthly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's surgery count forecast per program."""
+    from caseledger.operators.models import monthly_volume_forecast as op
+
+    return op(_current(spark, data_dir, ["response_id", "program_id", "event_date", "level"]))
