@@ -7,7 +7,7 @@ driver apart from the fitted coefficients.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -60,9 +60,11 @@ def specialty_from_procedure(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     model = specialty_model().fit(train)
     labels = model.stages[0].labelsArray[0]
     to_text = IndexToString(inputCol="prediction", outputCol="predicted_specialty", labels=labels)
+    # The label indexer only serves training; prediction runs the text stages and the classifier.
+    scorer = PipelineModel(stages=model.stages[1:])
 
     def predict(df: DataFrame) -> DataFrame:
-        p = to_text.transform(model.transform(df.drop("label")))
+        p = to_text.transform(scorer.transform(df))
         return p.withColumn("confidence", F.array_max(vector_to_array("probability")))
 
     unknown = data.where(F.col("label_text").isNull())
