@@ -64,8 +64,13 @@ class Report:
             self._e = enrich.enrich_log(self.current(), self.residents, self.months)
         return self._e
 
+    @property
+    def grid(self) -> DataFrame:
+        """Every program once per report month."""
+        return counts.program_grid(self.programs, self.months)
+
     def headcount(self) -> DataFrame:
-        return counts.cohort_headcount(self.e, self.programs, self.months)
+        return counts.cohort_headcount(self.e, self.grid)
 
     def active(self) -> DataFrame:
         return counts.active_residents(self.e)
@@ -170,12 +175,12 @@ def dropout_activity(spark: SparkSession, data_dir: str, month: str | None = Non
 
 def ytd_total(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     rep = Report.for_month(spark, data_dir, month)
-    return _single(counts.ytd_total(rep.e, rep.programs, rep.months), "program_id", "n")
+    return _single(counts.ytd_total(rep.e, rep.grid), "program_id", "n")
 
 
 def month_total(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     rep = Report.for_month(spark, data_dir, month)
-    return _single(counts.month_total(rep.e, rep.programs, rep.months), "program_id", "n")
+    return _single(counts.month_total(rep.e, rep.grid), "program_id", "n")
 
 
 def cohort_headcount(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
@@ -239,7 +244,7 @@ def level_crosstab(spark: SparkSession, data_dir: str, month: str | None = None)
 def level_totals(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     rep = Report.for_month(spark, data_dir, month)
     return _single(
-        crosstabs.level_totals(rep.e, rep.programs, rep.months),
+        crosstabs.level_totals(rep.e, rep.grid),
         "program_id", "observed", "assisted", "under_half", "over_half", "fully_performed",
     )
 
@@ -294,12 +299,12 @@ SHARE_TABLE = (
 
 def level_share_by_cohort(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     rep = Report.for_month(spark, data_dir, month)
-    return _single(trends.level_share_by_cohort(rep.e, rep.programs, rep.months), *SHARE_TABLE)
+    return _single(trends.level_share_by_cohort(rep.e, rep.grid), *SHARE_TABLE)
 
 
 def level_share_labels(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     rep = Report.for_month(spark, data_dir, month)
-    shares = trends.level_share_by_cohort(rep.e, rep.programs, rep.months)
+    shares = trends.level_share_by_cohort(rep.e, rep.grid)
     return _single(trends.level_share_labels(shares), "program_id", "cohort", "month_idx", "level", "label")
 
 
@@ -382,7 +387,7 @@ def cohort_roster_summary(spark: SparkSession, data_dir: str, month: str | None
 
     rep = Report.for_month(spark, data_dir, month)
     resolved = resolve_roster_op(banded_roster(rep.residents, rep.months))
-    out = op(resolved, idle(resolved, rep.e), rep.headcount(), rep.programs, rep.months)
+    out = op(resolved, idle(resolved, rep.e), rep.headcount(), rep.grid)
     return _single(out, "program_id", "cohort", "roster_names", "dropouts", "idle", "headcount")
 
 
@@ -551,7 +556,7 @@ def serve_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     from caseledger.plans.report import serve_report_requests as op
     from caseledger.session import output_dir
 
-    return op(spark, data_dir, output_dir(spark, "report"))
+    return op(spark, data_dir, output_dir(spark, "served_reports"))
 
 
 def backfill_academic_year(spark: SparkSession, data_dir: str) -> DataFrame:

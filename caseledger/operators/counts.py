@@ -29,12 +29,18 @@ def by_frequency(df: DataFrame, n: str = "n", name: str = "position") -> DataFra
     return rank_rows(df, F.col(n).desc(), F.col("resident").asc(), name=name)
 
 
-def program_grid(programs: DataFrame, months: ReportMonths, cohorts: bool = False) -> DataFrame:
-    """Every program once per report month (and per cohort), generated without a join."""
-    g = months.explode_to(programs.select("program_id"))
-    if cohorts:
-        g = g.withColumn("cohort", F.explode(F.array(*[F.lit(c) for c in COHORTS])))
-    return g
+def program_grid(programs: DataFrame, months: ReportMonths) -> DataFrame:
+    """Every program once per report month: the rows of tables that list every program.
+
+    Generated by exploding the month list, without a join.  Callers that
+    report only some (report month, program) pairs pass those pairs instead.
+    """
+    return months.explode_to(programs.select("program_id")).select(*KEYS)
+
+
+def cohort_grid(grid: DataFrame) -> DataFrame:
+    """Each (report month, program) of ``grid`` once per cohort."""
+    return grid.select(*KEYS).withColumn("cohort", F.explode(F.array(*[F.lit(c) for c in COHORTS])))
 
 
 def ytd_counts(e: DataFrame) -> DataFrame:
@@ -70,31 +76,29 @@ def dropout_activity(e: DataFrame) -> DataFrame:
     )
 
 
-def _per_program_total(e: DataFrame, programs: DataFrame, months: ReportMonths, cond: Column) -> DataFrame:
+def _per_program_total(e: DataFrame, grid: DataFrame, cond: Column) -> DataFrame:
     counts = e.where(cond).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
-    grid = program_grid(programs, months)
-    return grid.join(counts, list(KEYS), "left").select(*KEYS, F.coalesce("n", F.lit(0)).alias("n"))
+    return grid.select(*KEYS).join(counts, list(KEYS), "left").select(*KEYS, F.coalesce("n", F.lit(0)).alias("n"))
 
 
-def ytd_total(e: DataFrame, programs: DataFrame, months: ReportMonths) -> DataFrame:
-    """Year-to-date total per program, dropouts included, null residents excluded; 0 when none."""
-    return _per_program_total(e, programs, months, F.col("resident").isNotNull())
+def ytd_total(e: DataFrame, grid: DataFrame) -> DataFrame:
+    """Year-to-date total per program of ``grid``, dropouts included, null residents excluded; 0 when none."""
+    return _per_program_total(e, grid, F.col("resident").isNotNull())
 
 
-def month_total(e: DataFrame, programs: DataFrame, months: ReportMonths) -> DataFrame:
-    """Report-month total per program, dropouts included, null residents excluded; 0 when none."""
-    return _per_program_total(e, programs, months, F.col("in_month") & F.col("resident").isNotNull())
+def month_total(e: DataFrame, grid: DataFrame) -> DataFrame:
+    """Report-month total per program of ``grid``, dropouts included, null residents excluded; 0 when none."""
+    return _per_program_total(e, grid, F.col("in_month") & F.col("resident").isNotNull())
 
 
-def cohort_headcount(e: DataFrame, programs: DataFrame, months: ReportMonths) -> DataFrame:
+def cohort_headcount(e: DataFrame, grid: DataFrame) -> DataFrame:
     """Distinct active residents with at least one row per cohort; three rows per program."""
     h = (
         e.where(F.col("active") & F.col("cohort").isNotNull())
         .groupBy(*KEYS, "cohort")
         .agg(F.count_distinct("resident").alias("headcount"))
     )
-    grid = program_grid(programs, months, cohorts=True)
-    return grid.join(h, [*KEYS, "cohort"], "left").select(
+    return cohort_grid(grid).join(h, [*KEYS, "cohort"], "left").select(
         *KEYS, "cohort", F.coalesce("headcount", F.lit(0)).alias("headcount")
     )
 

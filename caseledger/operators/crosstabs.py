@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from caseledger.config import FULL_LEVEL, LEVELS, SPECIALTIES, SPECIALTY_VALUES
 from caseledger.functions.text import name_label
-from caseledger.operators.counts import KEYS, program_grid, rank_rows
-from caseledger.operators.periods import ReportMonths
+from caseledger.operators.counts import KEYS, rank_rows
 
 
 def _level_counts(cond=None) -> list:
@@ -36,12 +35,13 @@ def level_crosstab(e: DataFrame, active: DataFrame) -> DataFrame:
     return _zero_filled(active, counts, tuple(c for _, c in LEVELS))
 
 
-def level_totals(e: DataFrame, programs: DataFrame, months: ReportMonths) -> DataFrame:
-    """Footer of the level table: in-month counts per level over every row of each program."""
+def level_totals(e: DataFrame, grid: DataFrame) -> DataFrame:
+    """Footer of the level table: in-month counts per level over every row of each program of ``grid``."""
     counts = e.where(F.col("in_month")).groupBy(*KEYS).agg(*_level_counts())
-    grid = program_grid(programs, months)
     cols = [c for _, c in LEVELS]
-    return grid.join(counts, list(KEYS), "left").select(*KEYS, *[F.coalesce(c, F.lit(0)).alias(c) for c in cols])
+    return grid.select(*KEYS).join(counts, list(KEYS), "left").select(
+        *KEYS, *[F.coalesce(c, F.lit(0)).alias(c) for c in cols]
+    )
 
 
 def specialty_crosstab(e: DataFrame, active: DataFrame, full_only: bool = False) -> DataFrame:

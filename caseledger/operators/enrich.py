@@ -20,7 +20,9 @@ ENRICHED_COLUMNS = (
 )
 
 
-def enrich_log(current: DataFrame, residents: DataFrame, months: ReportMonths) -> DataFrame:
+def enrich_log(
+    current: DataFrame, residents: DataFrame, months: ReportMonths, pairs: DataFrame | None = None
+) -> DataFrame:
     """Attach cohort and dropout status to every current response in each report period.
 
     ``current`` is the current-version log (at least ``ENRICH_INPUT``).  The
@@ -41,9 +43,14 @@ def enrich_log(current: DataFrame, residents: DataFrame, months: ReportMonths) -
     aggregate a few rows per resident, which adaptive execution broadcasts
     when its measured size allows.  A left equi-join never multiplies rows
     because the resolved roster is unique per key.
+
+    ``pairs`` (report_month, program_id), when given, keeps only those
+    reports, for runs that serve some programs in some months.
     """
     log = current.select(*ENRICH_INPUT).where(F.col("event_date").isNotNull())
     log = log.withColumn("report_month", F.explode(months.months_of_event(F.col("event_date"))))
+    if pairs is not None:
+        log = log.join(pairs.select("report_month", "program_id"), ["report_month", "program_id"], "left_semi")
     roster = resolve_roster(banded_roster(residents, months)).withColumnRenamed("name", "resident")
     e = log.join(roster, ["report_month", "program_id", "resident"], "left")
     return with_report_flags(e)

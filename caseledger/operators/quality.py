@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from caseledger.config import LEVEL_VALUES, SPECIALTY_VALUES
 from caseledger.functions.dates import academic_year, in_month_floor
 from caseledger.functions.normalize import norm_name
-from caseledger.operators.counts import KEYS, program_grid
-from caseledger.operators.periods import ReportMonths
+from caseledger.operators.counts import KEYS, cohort_grid
 from caseledger.operators.roster import typed_roster
 
 RECORD_PATTERN = r"^[0-9]{7}$"
@@ -94,15 +93,14 @@ def idle_roster_residents(resolved: DataFrame, e: DataFrame) -> DataFrame:
 
 
 def cohort_roster_summary(
-    resolved: DataFrame, idle: DataFrame, headcount: DataFrame, programs: DataFrame, months: ReportMonths
+    resolved: DataFrame, idle: DataFrame, headcount: DataFrame, grid: DataFrame
 ) -> DataFrame:
     """Roster names, dropouts, idle residents and logging headcount per program and cohort."""
     roster = resolved.groupBy(*KEYS, "cohort").agg(
         F.count(F.lit(1)).alias("roster_names"), F.count_if(F.col("dropped_out")).alias("dropouts")
     )
     idle_n = idle.groupBy(*KEYS, "cohort").agg(F.count(F.lit(1)).alias("idle"))
-    grid = program_grid(programs, months, cohorts=True)
-    j = grid.join(roster, [*KEYS, "cohort"], "left").join(idle_n, [*KEYS, "cohort"], "left")
+    j = cohort_grid(grid).join(roster, [*KEYS, "cohort"], "left").join(idle_n, [*KEYS, "cohort"], "left")
     j = j.join(headcount, [*KEYS, "cohort"], "left")
     return j.select(
         *KEYS, "cohort",

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from caseledger.config import COHORTS, LEVELS
 from caseledger.functions.dates import academic_start, elapsed_months, month_name, year_label
 from caseledger.functions.text import percent_label, round_tenth
-from caseledger.operators.counts import KEYS, program_grid
-from caseledger.operators.periods import ReportMonths
+from caseledger.operators.counts import KEYS, cohort_grid
 
 MAX_MONTHS = 12
 
@@ -97,12 +96,12 @@ def cumulative_cohort_avg(e: DataFrame, headcount: DataFrame) -> DataFrame:
     )
 
 
-def level_share_by_cohort(e: DataFrame, programs: DataFrame, months: ReportMonths) -> DataFrame:
+def level_share_by_cohort(e: DataFrame, grid: DataFrame) -> DataFrame:
     """Share of each level in a cohort's active rows over two-month windows sliding by one.
 
     A row of month j counts toward the windows labelled j and j - 1, so the
-    log is exploded at most twofold and aggregated once.  Every program,
-    cohort and elapsed month gets a row; an empty window has n = 0 and shares 0.0.
+    log is exploded at most twofold and aggregated once.  Every (report
+    month, program) of ``grid``, cohort and elapsed month gets a row; an empty window has n = 0 and shares 0.0.
     """
     rows = e.where(F.col("active") & F.col("cohort").isNotNull())
     rows = rows.withColumn(
@@ -112,8 +111,7 @@ def level_share_by_cohort(e: DataFrame, programs: DataFrame, months: ReportMonth
         F.count(F.lit(1)).alias("n"),
         *[F.count_if(F.col("level") == F.lit(v)).alias(f"k_{c}") for v, c in LEVELS],
     )
-    grid = _spine(program_grid(programs, months, cohorts=True))
-    j = grid.join(counts, [*KEYS, "cohort", "month_idx"], "left")
+    j = _spine(cohort_grid(grid)).join(counts, [*KEYS, "cohort", "month_idx"], "left")
     n = F.coalesce(F.col("n"), F.lit(0))
     shares = [
         F.when(n == 0, F.lit(0.0)).otherwise(round_tenth(F.try_divide(F.col(f"k_{c}"), n) * 100)).alias(c)

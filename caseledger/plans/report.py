@@ -1,9 +1,9 @@
 """The monthly report as datasets: every section for every program, partitioned by report month.
 
-One enriched log serves all sections of a run.  It is checkpointed to the
-shared checkpoint folder, so the fifteen section jobs reuse it instead of
-recomputing the current-version log, and a lost executor does not send them
-back to the raw log.  A run may cover many report months at once (serving
+One enriched log serves all sections of a run.  It is written once to a
+scratch folder under the shared folder, so the fifteen section jobs reuse it
+instead of recomputing the current-version log, and a lost executor does not
+send them back to the raw log.  Sections are written concurrently.  A run may cover many report months at once (serving
 requests, backfills); each section is then computed once over all of them.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from caseledger.operators.counts import KEYS
 from caseledger.operators.curate import current_responses
 from caseledger.operators.enrich import ENRICH_INPUT, enrich_log
 from caseledger.operators.periods import ReportMonths, period_columns
+from caseledger.session import scratch_dir
 from caseledger.sources.tables import read_table
 
 SECTIONS = (
@@ -30,12 +32,17 @@ SECTIONS = (
 )
 
 
-def report_sections(e: DataFrame, programs: DataFrame, months: ReportMonths) -> dict[str, DataFrame]:
-    """Every report section for every program and report month of ``e`` (lazy frames)."""
-    headcount = counts.cohort_headcount(e, programs, months)
+def report_sections(e: DataFrame, grid: DataFrame) -> dict[str, DataFrame]:
+    """Every report section for the (report month, program) pairs of ``grid`` (lazy frames).
+
+    Sections that list every program (cover, totals, headcounts, shares) list
+    the pairs of ``grid``; the others list what ``e`` holds, so ``e`` should
+    cover the same pairs.
+    """
+    headcount = counts.cohort_headcount(e, grid)
     active = counts.active_residents(e)
     observed = counts.observed_specialties(e)
-    cover = counts.program_grid(programs, months).select(*KEYS, *period_columns(F.col("report_month")))
+    cover = grid.select(*KEYS, *period_columns(F.col("report_month")))
     return {
         "cover": cover,
         "ytd_counts": counts.ytd_counts(e),
@@ -46,8 +53,8 @@ def report_sections(e: DataFrame, programs: DataFrame, months: ReportMonths) ->
         "month_cohort_avg": counts.month_cohort_avg(e, headcount),
         "month_counts_zero_filled": counts.month_counts_zero_filled(e, active),
         "level_crosstab": crosstabs.level_crosstab(e, active),
-        "level_totals": crosstabs.level_totals(e, programs, months),
-        "level_share_by_cohort": trends.level_share_by_cohort(e, programs, months),
+        "level_totals": crosstabs.level_totals(e, grid),
+        "level_share_by_cohort": trends.level_share_by_cohort(e, grid),
         "specialty_crosstab": crosstabs.specialty_crosstab(e, active),
         "specialty_mix": crosstabs.specialty_mix(e, observed),
         "specialty_crosstab_full": crosstabs.specialty_crosstab(e, active, full_only=True),
@@ -63,29 +70,26 @@ def write_by_month(df: DataFrame, table_dir: str, months: ReportMonths) -> DataF
     """Replace the given months of a month-partitioned table with ``df``; returns rows per month and program.
 
     Months with rows are replaced through dynamic partition overwrite (other
-    months stay untouched).  A month left without rows is overwritten with an
-    empty file set, so a rerun also clears a section that became empty.
+    months stay untouched), one file set per month.  A month left without
+    rows is overwritten with an empty file set, so a rerun also clears a
+    section that became empty.  The returned counts are read back from what
+    was written.
     """
     (
-        df.write.mode("overwrite")
+        df.repartition("report_month")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report_month")
         .parquet(table_dir)
     )
     spark = df.sparkSession
-    written = (
-        spark.read.parquet(table_dir)
-        .where(F.col("report_month").isin(*months.months))
-        .groupBy("report_month", "program_id")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    )
-    written = written.checkpoint()
-    present = {r["report_month"] for r in written.select("report_month").distinct().collect()}
+    stored = spark.read.parquet(table_dir).where(F.col("report_month").isin(*months.months))
+    present = {r["report_month"] for r in stored.select("report_month").distinct().collect()}
     empty = df.drop("report_month").limit(0)
     for m in months.months:
         if m not in present:
             empty.write.mode("overwrite").parquet(month_path(table_dir, m))
-    return written
+    return stored.groupBy("report_month", "program_id").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def reporting_programs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,41 +102,78 @@ def reporting_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "programs", ["program_id"]).join(used, "program_id", "left_semi")
 
 
-def enriched_for(spark: SparkSession, data_dir: str, months: ReportMonths, log: DataFrame | None = None) -> DataFrame:
-    """Enriched log for ``months``, checkpointed so many sections can reuse it."""
+def enriched(
+    spark: SparkSession, data_dir: str, months: ReportMonths, log: DataFrame | None = None, pairs: DataFrame | None = None
+) -> DataFrame:
+    """Enriched log for ``months`` (and only ``pairs`` when given) straight from the tables (lazy)."""
     log = log if log is not None else read_table(spark, data_dir, "surgery_log")
     residents = read_table(spark, data_dir, "residents", ["roster_id", "program_id", "name", "entry_raw", "dropout_raw"])
-    return enrich_log(current_responses(log, ENRICH_INPUT), residents, months).checkpoint()
+    return enrich_log(current_responses(log, ENRICH_INPUT), residents, months, pairs)
 
 
-def write_report(
-    spark: SparkSession, data_dir: str, months: ReportMonths, out_dir: str,
-    extra: Callable[[DataFrame], None] | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Compute and write every section for ``months``; returns (rows per program and section, enriched log)."""
-    e = enriched_for(spark, data_dir, months)
-    if extra is not None:
-        extra(e)
-    programs = read_table(spark, data_dir, "programs", ["program_id"])
-    parts = []
-    for name, df in report_sections(e, programs, months).items():
-        w = write_by_month(df, os.path.join(out_dir, name), months)
-        parts.append(w.withColumn("section", F.lit(name)))
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder and read it back, cutting the lineage.
+
+    Parquet keeps the columns separate, so later readers scan only the
+    columns and row groups they need.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def write_sections(sections: dict[str, DataFrame], out_dir: str, months: ReportMonths, parallel: int = 8) -> DataFrame:
+    """Write every section concurrently (one Spark job each); rows written per month, program and section."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(sections)))) as pool:
+        futures = {name: pool.submit(write_by_month, df, os.path.join(out_dir, name), months) for name, df in sections.items()}
+        parts = [f.result().withColumn("section", F.lit(name)) for name, f in futures.items()]
     written = parts[0]
     for p in parts[1:]:
         written = written.unionByName(p)
+    return written
+
+
+def write_report(
+    spark: SparkSession, data_dir: str, months: ReportMonths, out_dir: str,
+    pairs: DataFrame | None = None,
+    with_enriched: Callable[[DataFrame, DataFrame], None] | None = None,
+) -> DataFrame:
+    """Compute and write every section for ``months``; returns rows written per program, month and section.
+
+    Without ``pairs`` every program is reported in every month; with
+    ``pairs`` (report_month, program_id) only those reports are computed.
+    The enriched log is written once to a scratch folder under the shared
+    folder and every section reads it; ``with_enriched(e, grid)`` may write
+    more results from it before the scratch folder is removed.
+    """
+    scratch = scratch_dir(spark, "report")
+    if pairs is None:
+        grid = counts.program_grid(read_table(spark, data_dir, "programs", ["program_id"]), months)
+    else:
+        grid = pairs.select(*KEYS)
+    try:
+        e = materialize(enriched(spark, data_dir, months, pairs=pairs), os.path.join(scratch, "enriched"))
+        written = write_sections(report_sections(e, grid), out_dir, months)
+        if with_enriched is not None:
+            with_enriched(e, grid)
+    finally:
+        remove_own_folder(spark, scratch)
     grid = months.explode_to(reporting_programs(spark, data_dir))
     grid = grid.withColumn("section", F.explode(F.array(*[F.lit(s) for s in SECTIONS])))
-    summary = grid.join(written, ["report_month", "program_id", "section"], "left").select(
+    return grid.join(written, ["report_month", "program_id", "section"], "left").select(
         "program_id", "report_month", "section", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")
     )
-    return summary, e
 
 
 def monthly_program_report(spark: SparkSession, data_dir: str, month: dt.date, out_dir: str) -> DataFrame:
     """Write every section of one month's report for every program; rows written per program and section."""
-    summary, _ = write_report(spark, data_dir, ReportMonths.single(month), out_dir)
-    return summary.checkpoint()
+    return write_report(spark, data_dir, ReportMonths.single(month), out_dir)
 
 
 MAX_REQUESTED_MONTHS = 2400
@@ -143,12 +184,15 @@ def serve_report_requests(spark: SparkSession, data_dir: str, out_dir: str) -> D
 
     The distinct valid months are few (at most one per calendar month) and are
     gathered on the driver as job parameters; all of them are then computed in
-    one pass, however often each was requested.  Each requested month is
-    written for every program, exactly as the monthly report writes it.
+    one pass, however often each was requested, and only for the requested
+    (program, month) pairs.  Sections are written like the monthly report's,
+    one partition per month holding that month's requested programs, and the
+    year-to-date total of every requested pair goes to ``request_totals``
+    for the request outcomes.
     """
     from caseledger.operators.periods import validate_report_requests
 
-    requests = validate_report_requests(read_table(spark, data_dir, "report_requests")).checkpoint()
+    requests = validate_report_requests(read_table(spark, data_dir, "report_requests"))
     month_rows = requests.where("valid").select("report_month").distinct().limit(MAX_REQUESTED_MONTHS + 1).collect()
     if len(month_rows) > MAX_REQUESTED_MONTHS:
         raise ValueError(f"more than {MAX_REQUESTED_MONTHS} distinct report months requested")
@@ -158,9 +202,14 @@ def serve_report_requests(spark: SparkSession, data_dir: str, out_dir: str) -> D
             "request_id", "program_id", "report_month", status.alias("status"), F.lit(None).cast("bigint").alias("ytd_total")
         )
     months = ReportMonths([r["report_month"] for r in month_rows])
-    _, e = write_report(spark, data_dir, months, out_dir)
-    programs = read_table(spark, data_dir, "programs", ["program_id"])
-    ytd = counts.ytd_total(e, programs, months)
+    totals_dir = os.path.join(out_dir, "request_totals")
+    pairs = requests.where("valid").select("report_month", "program_id").distinct()
+
+    def write_totals(e: DataFrame, grid: DataFrame) -> None:
+        write_by_month(counts.ytd_total(e, grid), totals_dir, months)
+
+    write_report(spark, data_dir, months, out_dir, pairs=pairs, with_enriched=write_totals)
+    ytd = spark.read.parquet(totals_dir).where(F.col("report_month").isin(*months.months))
     out = requests.join(ytd, ["program_id", "report_month"], "left")
     return out.select(
         "request_id", "program_id", "report_month", status.alias("status"),
@@ -170,7 +219,7 @@ def serve_report_requests(spark: SparkSession, data_dir: str, out_dir: str) -> D
 
 def backfill_academic_year(spark: SparkSession, data_dir: str, months: ReportMonths, out_dir: str) -> DataFrame:
     """Year-to-date resident counts as every month's report showed them, written by report month."""
-    e = enriched_for(spark, data_dir, months)
+    e = enriched(spark, data_dir, months)
     ytd = counts.ytd_counts(e).select("report_month", "program_id", "resident", "n", "position")
     write_by_month(ytd, out_dir, months)
     return spark.read.parquet(out_dir).where(F.col("report_month").isin(*months.months)).select(
@@ -191,8 +240,9 @@ def late_row_restatement(spark: SparkSession, data_dir: str, month: dt.date) ->
     residents = read_table(spark, data_dir, "residents", ["roster_id", "program_id", "name", "entry_raw", "dropout_raw"])
     first_run = F.date_add(F.last_day(F.lit(month)), 5).cast("timestamp_ntz")
     as_of_log = log.where(F.col("submitted_at") < first_run)
-    as_of = counts.ytd_total(enrich_log(current_responses(as_of_log, ENRICH_INPUT), residents, months), programs, months)
-    final = counts.ytd_total(enrich_log(current_responses(log, ENRICH_INPUT), residents, months), programs, months)
+    grid = counts.program_grid(programs, months)
+    as_of = counts.ytd_total(enrich_log(current_responses(as_of_log, ENRICH_INPUT), residents, months), grid)
+    final = counts.ytd_total(enrich_log(current_responses(log, ENRICH_INPUT), residents, months), grid)
     j = as_of.withColumnRenamed("n", "as_of_total").join(final.withColumnRenamed("n", "final_total"), list(KEYS))
     return j.select(
         "program_id", "as_of_total", "final_total", (F.col("final_total") - F.col("as_of_total")).alias("delta")

@@ -18,7 +18,7 @@ def edge(spark):
     log, residents, programs = edge_frames(spark)
     months = ReportMonths.single(JUNE)
     e = enrich.enrich_log(current_responses(log), residents, months).cache()
-    return e, programs, months
+    return e, counts.program_grid(programs, months), months
 
 
 def rows(df, *cols):
@@ -35,16 +35,16 @@ def test_enriched_log(edge):
 
 
 def test_year_to_date_counts(edge):
-    e, programs, months = edge
+    e, grid, _ = edge
     got = rows(counts.ytd_counts(e), "position", "resident", "n")
     assert got == [(1, "Ana de Sa", 4), (2, "Eva", 3), (3, "Davi", 1), (4, "Fabi", 1), (5, "Gil", 1), (6, "Hugo", 1)]
     assert rows(counts.ytd_dropout_counts(e), "resident", "n") == [("Caio", 1)]
-    assert rows(counts.ytd_total(e, programs, months), "program_id", "n") == [(1, 12), (2, 0)]
+    assert rows(counts.ytd_total(e, grid), "program_id", "n") == [(1, 12), (2, 0)]
 
 
 def test_headcount_and_month_averages(edge):
-    e, programs, months = edge
-    h = counts.cohort_headcount(e, programs, months)
+    e, grid, _ = edge
+    h = counts.cohort_headcount(e, grid)
     assert rows(h.where("program_id = 1"), "cohort", "headcount") == [("r1", 1), ("r2", 2), ("r3", 1)]
     assert rows(h.where("program_id = 2"), "cohort", "headcount") == [("r1", 0), ("r2", 0), ("r3", 0)]
     avg = counts.month_cohort_avg(e, h)
@@ -52,10 +52,10 @@ def test_headcount_and_month_averages(edge):
 
 
 def test_month_counts(edge):
-    e, programs, months = edge
+    e, grid, _ = edge
     got = rows(counts.month_counts(e), "position", "resident", "n")
     assert got == [(1, "Eva", 3), (2, "Ana de Sa", 2), (3, "Caio", 1), (4, "Fabi", 1), (5, "Gil", 1), (6, "Hugo", 1)]
-    assert rows(counts.month_total(e, programs, months), "program_id", "n") == [(1, 9), (2, 0)]
+    assert rows(counts.month_total(e, grid), "program_id", "n") == [(1, 9), (2, 0)]
 
 
 def test_zero_filled_month_counts_and_labels(edge):
@@ -72,11 +72,11 @@ def test_zero_filled_month_counts_and_labels(edge):
 
 
 def test_level_tables(edge):
-    e, programs, months = edge
+    e, grid, _ = edge
     x = crosstabs.level_crosstab(e, counts.active_residents(e))
     sums = x.agg(*[F.sum(c) for c in ("observed", "assisted", "under_half", "over_half", "fully_performed")]).first()
     assert tuple(sums) == (1, 2, 1, 0, 3)
-    t = crosstabs.level_totals(e, programs, months).where("program_id = 1").first()
+    t = crosstabs.level_totals(e, grid).where("program_id = 1").first()
     assert (t.observed, t.assisted, t.under_half, t.over_half, t.fully_performed) == (1, 3, 1, 0, 3)
 
 
@@ -112,16 +112,16 @@ def test_running_counts(edge):
 
 
 def test_running_averages_round_ties_by_binary_value(edge, spark):
-    e, programs, months = edge
-    h = counts.cohort_headcount(e, programs, months)
+    e, grid, _ = edge
+    h = counts.cohort_headcount(e, grid)
     avg = trends.cumulative_cohort_avg(e, h).orderBy("month_idx").collect()
     assert [r.pooled for r in avg] == [0.2, 0.8, 0.8, 2.2]
     assert [r.r1 for r in avg] == [1.0, 2.0, 2.0, 4.0]
 
 
 def test_level_shares(edge):
-    e, programs, months = edge
-    s = trends.level_share_by_cohort(e, programs, months).where("program_id = 1")
+    e, grid, _ = edge
+    s = trends.level_share_by_cohort(e, grid).where("program_id = 1")
     n = {}
     for r in s.orderBy("cohort", "month_idx").collect():
         n.setdefault(r.cohort, []).append(r.n)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from caseledger.functions.dates import month_range
 from caseledger.operators.activity import monthly_counts
 from caseledger.operators.curate import current_responses
-from caseledger.operators.counts import ytd_total
+from caseledger.operators.counts import program_grid, ytd_total
 from caseledger.operators.enrich import ENRICH_INPUT, enrich_log
 from caseledger.operators.periods import ReportMonths
 from caseledger.streaming.log_stream import (
@@ -83,7 +83,7 @@ def test_report_totals_equal_batch(spark, sf0001, streamed):
     residents = spark.read.parquet(os.path.join(sf0001, "residents.parquet"))
     programs = spark.read.parquet(os.path.join(sf0001, "programs.parquet")).select("program_id")
     e = enrich_log(current_responses(log, ENRICH_INPUT), residents, MONTHS)
-    want = ytd_total(e, programs, MONTHS).select("program_id", "report_month", "n")
+    want = ytd_total(e, program_grid(programs, MONTHS)).select("program_id", "report_month", "n")
     got = read_report_totals(spark, table, programs, MONTHS)
     assert got.count() == programs.count() * 72
     assert_same(spark_rows(got), spark_rows(want), "report totals")
