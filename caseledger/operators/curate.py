@@ -27,9 +27,11 @@ def current_responses(log: DataFrame, columns: list[str] | tuple[str, ...] | Non
     payload carried through the shuffle (always keep what callers need); by
     default every curated column is returned.
 
-    Plan: a single aggregation keyed by response_id.  ``max(struct(submitted_at,
-    ...))`` picks the latest version; partial aggregation collapses copies and
-    versions map-side before the exchange.
+    Plan: a single aggregation keyed by response_id.  ``max_by(struct(...),
+    submitted_at)`` picks the latest version (copies share their submission
+    time and content, so any of them will do); partial aggregation collapses
+    copies and versions map-side before the exchange, so even a response
+    repeated very many times costs one row per map task in the shuffle.
     """
     wanted = list(columns) if columns else list(CURATED_COLUMNS)
     payload = []
@@ -40,13 +42,14 @@ def current_responses(log: DataFrame, columns: list[str] | tuple[str, ...] | Non
         elif c not in ("response_id", "submitted_at", "first_submitted_at") and c not in payload:
             payload.append(c)
     agg = log.groupBy("response_id").agg(
-        F.max(F.struct(F.col("submitted_at"), *[F.col(c) for c in payload])).alias("v"),
+        F.max_by(F.struct(*[F.col(c) for c in payload]), F.col("submitted_at")).alias("v"),
+        F.max("submitted_at").alias("submitted_at"),
         F.min("submitted_at").alias("first_submitted_at"),
     )
     flat = agg.select(
         "response_id",
         "first_submitted_at",
-        F.col("v.submitted_at").alias("submitted_at"),
+        "submitted_at",
         *[F.col(f"v.{c}").alias(c) for c in payload],
     )
     if "event_date" in wanted:

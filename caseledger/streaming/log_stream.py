@@ -81,7 +81,7 @@ def read_curated(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     cols = [c for c in CURATED_COLUMNS if c != "response_id"]
-    g = changes.groupBy("response_id").agg(F.max(F.struct("batch_id", *cols)).alias("v"))
+    g = changes.groupBy("response_id").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("v"))
     return g.select("response_id", *[F.col(f"v.{c}").alias(c) for c in cols]).select(*CURATED_COLUMNS)
 
 
