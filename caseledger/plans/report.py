@@ -14,6 +14,7 @@ import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,20 +76,23 @@ def write_by_month(df: DataFrame, table_dir: str, months: ReportMonths) -> DataF
     section that became empty.  The returned counts are read back from what
     was written.
     """
-    (
-        df.repartition("report_month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_month")
-        .parquet(table_dir)
-    )
-    spark = df.sparkSession
-    stored = spark.read.parquet(table_dir).where(F.col("report_month").isin(*months.months))
-    present = {r["report_month"] for r in stored.select("report_month").distinct().collect()}
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (
+            df.repartition("report_month")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("report_month")
+            .parquet(table_dir)
+        )
+        present = {r["report_month"] for r in df.select("report_month").distinct().collect()}
+    finally:
+        df.unpersist()
     empty = df.drop("report_month").limit(0)
     for m in months.months:
         if m not in present:
             empty.write.mode("overwrite").parquet(month_path(table_dir, m))
+    stored = df.sparkSession.read.parquet(table_dir).where(F.col("report_month").isin(*months.months))
     return stored.groupBy("report_month", "program_id").agg(F.count(F.lit(1)).alias("n_rows"))
 
 

@@ -61,3 +61,13 @@ def edge_frames(spark):
     residents = spark.createDataFrame([(*r, None, None) for r in EDGE_ROSTER], RESIDENTS_SCHEMA)
     programs = spark.createDataFrame([(1,), (2,)], "program_id bigint")
     return log, residents, programs
+
+
+REQUESTS_SCHEMA = "request_id bigint, program_id bigint, month_text string, requested_at timestamp_ntz, requested_by string"
+
+
+def write_tables(frames: dict, folder: str) -> str:
+    """Write frames as ``<name>.parquet`` tables into ``folder``; returns the folder."""
+    for name, df in frames.items():
+        df.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    return folder
