@@ -5,8 +5,12 @@ micro-batch is merged into the curated log with ``foreachBatch``:
 
 - the batch's latest version of each response is compared with the stored
   current version; an older or repeated version never replaces a newer one;
-- changed responses are written to ``changes/batch_id=N`` and the stored
-  current table is the latest change of each response;
+- changed responses are written to ``changes/bucket=B/batch_id=N``, where
+  B is a hash bucket of the response id, and the stored current table is
+  the latest change of each response.  A batch looks up earlier versions
+  only in the buckets its own responses hash to, so a small batch reads a
+  small slice of the history (partition pruning), and a large one reads it
+  once;
 - every change also yields count deltas: minus the old version's
   contribution, plus the new one's.  Month counts and per-report-month
   totals are sums of those deltas, so edits retract what they replace and
@@ -32,6 +36,12 @@ from caseledger.operators.periods import ReportMonths
 from caseledger.sources.tables import table_path
 
 DEDUP_COLUMNS = ("response_id", "submitted_at", "program_id", "resident", "surgery_date", "specialty", "level")
+# Hash buckets of the change log; a micro-batch reads the buckets of its responses only.
+CHANGE_BUCKETS = 64
+
+
+def change_bucket(response_id: F.Column, buckets: int = CHANGE_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(response_id), F.lit(buckets)).cast("int")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -105,12 +115,17 @@ def merge_batch(batch: DataFrame, batch_id: int, table_dir: str, months: ReportM
     """Merge one micro-batch of raw log rows into the curated log and the delta tables."""
     spark = batch.sparkSession
     changes_dir = os.path.join(table_dir, "changes")
-    incoming = current_responses(batch)
-    if path_exists(spark, changes_dir):
-        stored = spark.read.parquet(changes_dir).where(F.col("batch_id") < batch_id)
+    incoming = current_responses(batch).withColumn("bucket", change_bucket(F.col("response_id")))
+    cached = incoming.persist()
+    touched = [r["bucket"] for r in cached.select("bucket").distinct().collect()]
+    if touched and path_exists(spark, changes_dir):
+        stored = spark.read.parquet(changes_dir).where(
+            F.col("bucket").isin(*touched) & (F.col("batch_id") < batch_id)
+        )
         old = latest_changes(stored).join(incoming.select("response_id"), "response_id", "left_semi")
     else:
-        old = incoming.limit(0)
+        old = incoming.drop("bucket").limit(0)
+    incoming = incoming.drop("bucket")
     n, o = incoming.alias("n"), old.alias("o")
     j = n.join(o, F.col("n.response_id") == F.col("o.response_id"), "left")
     has_old = F.col("o.response_id").isNotNull()
@@ -129,8 +144,14 @@ def merge_batch(batch: DataFrame, batch_id: int, table_dir: str, months: ReportM
     merged = merged.persist()
     try:
         (
-            merged.select(*CURATED_COLUMNS).withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite").parquet(os.path.join(changes_dir, f"batch_id={batch_id}"))
+            merged.select(*CURATED_COLUMNS)
+            .withColumn("bucket", change_bucket(F.col("response_id")))
+            .withColumn("batch_id", F.lit(batch_id))
+            .repartition("bucket")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "batch_id")
+            .parquet(changes_dir)
         )
         replaced = merged.where(F.col("has_old") & F.col("take_new")).select(
             *[F.col(f"old_{c}").alias(c) for c in ("program_id", "resident", "event_date", "level")]
@@ -146,6 +167,7 @@ def merge_batch(batch: DataFrame, batch_id: int, table_dir: str, months: ReportM
         total_delta.write.mode("overwrite").parquet(os.path.join(table_dir, "total_deltas", f"batch_id={batch_id}"))
     finally:
         merged.unpersist()
+        cached.unpersist()
 
 
 def start_log_upkeep(
