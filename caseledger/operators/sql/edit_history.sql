@@ -1,8 +1,8 @@
 WITH v AS (
     SELECT response_id, count(DISTINCT submitted_at) AS n_versions,
-           arg_min(level, submitted_at) AS l0, arg_max(level, submitted_at) AS l1,
-           arg_min(specialty, submitted_at) AS s0, arg_max(specialty, submitted_at) AS s1,
-           arg_min(surgery_date, submitted_at) AS d0, arg_max(surgery_date, submitted_at) AS d1,
+           arg_min_null(level, submitted_at) AS l0, arg_max_null(level, submitted_at) AS l1,
+           arg_min_null(specialty, submitted_at) AS s0, arg_max_null(specialty, submitted_at) AS s1,
+           arg_min_null(surgery_date, submitted_at) AS d0, arg_max_null(surgery_date, submitted_at) AS d1,
            arg_max(program_id, submitted_at) AS program_id
     FROM surgery_log GROUP BY response_id
 )
