@@ -18,13 +18,13 @@ from caseledger.config import COVERED_FIRST_MONTH, COVERED_LAST_MONTH, FULL_LEVE
 from caseledger.functions.dates import month_range, parse_month_text, shift_months
 from caseledger.functions.text import name_label as name_label_expr
 from caseledger.operators import counts, crosstabs, enrich, trends
-from caseledger.operators.curate import current_responses
+from caseledger.operators.curate import current_responses, write_curated_log
 from caseledger.operators.periods import ReportMonths
 from caseledger.operators.roster import assign_cohorts as assign_cohorts_op
 from caseledger.operators.roster import banded_roster
 from caseledger.operators.roster import resolve_roster as resolve_roster_op
 from caseledger.session import report_month_text
-from caseledger.sources.tables import read_table
+from caseledger.sources.tables import current_log, read_table
 
 
 class Report:
@@ -56,7 +56,9 @@ class Report:
         return read_table(self.spark, self.data_dir, "programs", ["program_id"])
 
     def current(self, columns=enrich.ENRICH_INPUT) -> DataFrame:
-        return current_responses(self.log, columns)
+        if self._log is None:
+            return current_log(self.spark, self.data_dir, columns)
+        return current_responses(self._log, columns)
 
     @property
     def e(self) -> DataFrame:
@@ -87,8 +89,10 @@ def _single(df: DataFrame, *columns: str) -> DataFrame:
 # ---------------------------------------------------------------- curation
 
 def upsert_surgery_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of every response, with the surgery date parsed."""
-    return current_responses(read_table(spark, data_dir, "surgery_log"))
+    """Write the curated log (current version of every response, surgery date parsed) and return it as stored."""
+    from caseledger.session import output_dir
+
+    return write_curated_log(read_table(spark, data_dir, "surgery_log"), output_dir(spark, "curated_log"))
 
 
 # ---------------------------------------------------------------- periods and roster
@@ -334,7 +338,7 @@ def previous_month(month: dt.date) -> dt.date:
 # ---------------------------------------------------------------- quality
 
 def _current(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
-    return current_responses(read_table(spark, data_dir, "surgery_log"), columns)
+    return current_log(spark, data_dir, columns)
 
 
 def _residents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,20 @@ def current_responses(log: DataFrame, columns: list[str] | tuple[str, ...] | Non
     return flat.select(*wanted)
 
 
+def write_curated_log(log: DataFrame, path: str) -> DataFrame:
+    """Write the current version of every response to ``path`` and return the table as stored.
+
+    The log is append-only and holds every version, so the curated table is
+    recomputed from all of it and replaces what ``path`` held: a rerun, or the
+    same rows merged again in any order or split, gives the same table and no
+    duplicate responses.  Reports read this table instead of deduplicating
+    the raw log again (see ``caseledger.session.CURATED_CONF``).  The table is
+    replaced in place, so frames read from it before a rerun must be read again.
+    """
+    current_responses(log).write.mode("overwrite").parquet(path)
+    return log.sparkSession.read.parquet(path).select(*CURATED_COLUMNS)
+
+
 def edit_history(log: DataFrame) -> DataFrame:
     """Audit of edited responses: versions, and which report fields changed.
 

@@ -24,7 +24,7 @@ from caseledger.operators.curate import current_responses
 from caseledger.operators.enrich import ENRICH_INPUT, enrich_log
 from caseledger.operators.periods import ReportMonths, period_columns
 from caseledger.session import scratch_dir
-from caseledger.sources.tables import read_table
+from caseledger.sources.tables import current_log, read_table
 
 SECTIONS = (
     "cover", "ytd_counts", "cohort_headcount", "cumulative_cohort_avg", "cumulative_by_resident",
@@ -110,9 +110,9 @@ def enriched(
     spark: SparkSession, data_dir: str, months: ReportMonths, log: DataFrame | None = None, pairs: DataFrame | None = None
 ) -> DataFrame:
     """Enriched log for ``months`` (and only ``pairs`` when given) straight from the tables (lazy)."""
-    log = log if log is not None else read_table(spark, data_dir, "surgery_log")
+    current = current_responses(log, ENRICH_INPUT) if log is not None else current_log(spark, data_dir, ENRICH_INPUT)
     residents = read_table(spark, data_dir, "residents", ["roster_id", "program_id", "name", "entry_raw", "dropout_raw"])
-    return enrich_log(current_responses(log, ENRICH_INPUT), residents, months, pairs)
+    return enrich_log(current, residents, months, pairs)
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:

@@ -12,6 +12,10 @@ from caseledger.config import DEFAULT_REPORT_MONTH
 
 MONTH_CONF = "caseledger.report.month"
 OUTPUT_CONF = "caseledger.output.dir"
+# Path of a curated log written by ``upsert_surgery_log`` for the data folder
+# being reported on; when set, jobs read current responses from it instead of
+# deduplicating the raw log, which saves one shuffle of the whole log per job.
+CURATED_CONF = "caseledger.curated.log"
 
 
 def build_session(app_name: str = "caseledger", master: str | None = None) -> SparkSession:
@@ -62,3 +66,8 @@ def output_dir(spark: SparkSession, name: str) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one run's intermediate tables."""
     return os.path.join(shared_dir(spark), "caseledger-scratch", f"{name}-{uuid.uuid4().hex}")
+
+
+def curated_log_path(spark: SparkSession) -> str | None:
+    """The curated log named by ``caseledger.curated.log``, if any."""
+    return spark.conf.get(CURATED_CONF, None) or None

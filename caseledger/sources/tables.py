@@ -42,3 +42,19 @@ def report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sheet_exports")
+
+
+def current_log(spark: SparkSession, data_dir: str, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+    """Current responses (``columns`` of them) of the log in ``data_dir``.
+
+    When the session names a curated log (``caseledger.curated.log``, written
+    by ``upsert_surgery_log``) it is read directly, already one row per
+    response; otherwise the raw log is deduplicated here.
+    """
+    from caseledger.operators.curate import CURATED_COLUMNS, current_responses
+    from caseledger.session import curated_log_path
+
+    path = curated_log_path(spark)
+    if path:
+        return spark.read.parquet(path).select(*(columns or CURATED_COLUMNS))
+    return current_responses(read_table(spark, data_dir, "surgery_log"), columns)
