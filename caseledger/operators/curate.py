@@ -57,6 +57,42 @@ def current_responses(log: DataFrame, columns: list[str] | tuple[str, ...] | Non
     return flat.select(*wanted)
 
 
+def versions_now_and_before(log: DataFrame, cutoff: F.Column, columns: list[str] | tuple[str, ...]) -> DataFrame:
+    """Each response's current version and its latest version submitted before ``cutoff``, in one frame.
+
+    ``version`` is 'now' or 'before'; a response first submitted after the
+    cutoff has no 'before' row.  One aggregation per response_id finds both:
+    ``max_by`` skips rows whose ordering value is null, so ordering by the
+    submission time only where it is before the cutoff picks the earlier
+    version in the same pass, and the log is read and shuffled once.
+    """
+    payload = []
+    for c in columns:
+        name = "surgery_date" if c == "event_date" else c
+        if name not in ("response_id", "submitted_at") and name not in payload:
+            payload.append(name)
+    before = F.when(F.col("submitted_at") < cutoff, F.col("submitted_at"))
+    v = F.struct(F.col("submitted_at"), *[F.col(c) for c in payload])
+    agg = log.groupBy("response_id").agg(
+        F.max_by(v, F.col("submitted_at")).alias("now"),
+        F.max_by(v, before).alias("before"),
+    )
+    tagged = agg.select(
+        "response_id",
+        F.explode(F.array(
+            F.struct(F.lit("now").alias("version"), F.col("now").alias("v")),
+            F.struct(F.lit("before").alias("version"), F.col("before").alias("v")),
+        )).alias("t"),
+    ).where(F.col("t.v").isNotNull())
+    flat = tagged.select(
+        F.col("t.version").alias("version"), "response_id", F.col("t.v.submitted_at").alias("submitted_at"),
+        *[F.col(f"t.v.{c}").alias(c) for c in payload],
+    )
+    if "event_date" in columns:
+        flat = flat.withColumn("event_date", parse_day_first("surgery_date"))
+    return flat.select("version", *columns)
+
+
 def write_curated_log(log: DataFrame, path: str) -> DataFrame:
     """Write the current version of every response to ``path`` and return the table as stored.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from caseledger.operators import counts, crosstabs, trends
 from caseledger.operators.counts import KEYS
-from caseledger.operators.curate import current_responses
+from caseledger.operators.curate import current_responses, versions_now_and_before
 from caseledger.operators.enrich import ENRICH_INPUT, enrich_log
 from caseledger.operators.periods import ReportMonths, period_columns
 from caseledger.session import scratch_dir
@@ -236,19 +236,23 @@ def late_row_restatement(spark: SparkSession, data_dir: str, month: dt.date) ->
 
     The first run is taken at midnight starting the fifth day after the month's
     last day; the log as it stood then holds only rows submitted before it,
-    each response at its latest version before it.
+    each response at its latest version before it.  The year-to-date total
+    counts dated rows with a resident in the report's period, dropouts
+    included, so it needs no roster; both versions of every response come
+    from one aggregation and both totals from one grouping.
     """
     months = ReportMonths.single(month)
     programs = read_table(spark, data_dir, "programs", ["program_id"])
-    log = read_table(spark, data_dir, "surgery_log")
-    residents = read_table(spark, data_dir, "residents", ["roster_id", "program_id", "name", "entry_raw", "dropout_raw"])
+    log = read_table(spark, data_dir, "surgery_log", ["response_id", "submitted_at", "program_id", "resident", "surgery_date"])
     first_run = F.date_add(F.last_day(F.lit(month)), 5).cast("timestamp_ntz")
-    as_of_log = log.where(F.col("submitted_at") < first_run)
-    grid = counts.program_grid(programs, months)
-    as_of = counts.ytd_total(enrich_log(current_responses(as_of_log, ENRICH_INPUT), residents, months), grid)
-    final = counts.ytd_total(enrich_log(current_responses(log, ENRICH_INPUT), residents, months), grid)
-    j = as_of.withColumnRenamed("n", "as_of_total").join(final.withColumnRenamed("n", "final_total"), list(KEYS))
-    return j.select(
-        "program_id", "as_of_total", "final_total", (F.col("final_total") - F.col("as_of_total")).alias("delta")
+    v = versions_now_and_before(log, first_run, ("response_id", "program_id", "resident", "event_date"))
+    counted = v.where(F.col("resident").isNotNull() & F.col("event_date").isNotNull()).where(
+        F.size(months.months_of_event(F.col("event_date"))) > 0
     )
-
+    totals = counted.groupBy("program_id").agg(
+        F.count_if(F.col("version") == F.lit("before")).alias("as_of_total"),
+        F.count_if(F.col("version") == F.lit("now")).alias("final_total"),
+    )
+    j = programs.join(totals, "program_id", "left")
+    as_of, final = F.coalesce("as_of_total", F.lit(0)), F.coalesce("final_total", F.lit(0))
+    return j.select("program_id", as_of.alias("as_of_total"), final.alias("final_total"), (final - as_of).alias("delta"))
