@@ -214,7 +214,7 @@ def observed_specialties(spark: SparkSession, data_dir: str, month: str | None =
 
 def month_counts_zero_filled(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     rep = Report.for_month(spark, data_dir, month)
-    return _single(counts.month_counts_zero_filled(rep.e, rep.active()), "program_id", "resident", "n", "position", "label")
+    return _single(counts.month_counts_zero_filled(rep.e), "program_id", "resident", "n", "position", "label")
 
 
 def top_residents(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
@@ -242,7 +242,7 @@ MIX_TABLE = ("program_id", "resident", "specialty", "n", "resident_position", "c
 
 def level_crosstab(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     rep = Report.for_month(spark, data_dir, month)
-    return _single(crosstabs.level_crosstab(rep.e, rep.active()), *LEVEL_TABLE)
+    return _single(crosstabs.level_crosstab(rep.e), *LEVEL_TABLE)
 
 
 def level_totals(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
@@ -255,12 +255,12 @@ def level_totals(spark: SparkSession, data_dir: str, month: str | None = None) -
 
 def specialty_crosstab(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     rep = Report.for_month(spark, data_dir, month)
-    return _single(crosstabs.specialty_crosstab(rep.e, rep.active()), *SPECIALTY_TABLE)
+    return _single(crosstabs.specialty_crosstab(rep.e), *SPECIALTY_TABLE)
 
 
 def specialty_crosstab_full(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     rep = Report.for_month(spark, data_dir, month)
-    return _single(crosstabs.specialty_crosstab(rep.e, rep.active(), full_only=True), *SPECIALTY_TABLE)
+    return _single(crosstabs.specialty_crosstab(rep.e, full_only=True), *SPECIALTY_TABLE)
 
 
 def specialty_mix(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:

@@ -149,6 +149,29 @@ def active_residents(e: DataFrame) -> DataFrame:
     return g.select(*KEYS, "resident", "cohort", F.col("first.first_submitted_at").alias("first_seen_at"), "position")
 
 
+def active_with_counts(e: DataFrame, *aggs: Column) -> DataFrame:
+    """Active residents, as in ``active_residents``, with aggregates over all rows of each.
+
+    One grouped pass gives both the roster and the counts, so a table that
+    lists every active resident with their counts reads and shuffles the log
+    once instead of once per side.  ``aggs`` see every row of the resident,
+    active or not; the roster fields look at active rows only.
+    """
+    act = F.col("active")
+    g = (
+        e.where(F.col("resident").isNotNull())
+        .groupBy(*KEYS, "resident")
+        .agg(
+            F.max(F.when(act, F.col("cohort"))).alias("cohort"),
+            F.min(F.when(act, F.struct("first_submitted_at", "response_id"))).alias("first"),
+            *aggs,
+        )
+        .where(F.col("first").isNotNull())
+    )
+    g = rank_rows(g, F.col("first.first_submitted_at"), F.col("first.response_id"))
+    return g.withColumn("first_seen_at", F.col("first.first_submitted_at")).drop("first")
+
+
 def observed_specialties(e: DataFrame) -> DataFrame:
     """Distinct specialty values (exact text, null included) in order of first appearance."""
     g = e.groupBy(*KEYS, "specialty").agg(F.min(F.struct("first_submitted_at", "response_id")).alias("first"))
@@ -165,10 +188,17 @@ def in_month_by_resident(e: DataFrame) -> DataFrame:
     )
 
 
-def month_counts_zero_filled(e: DataFrame, active: DataFrame) -> DataFrame:
-    """In-month count of every active resident of the year, 0 when idle, with chart labels."""
-    n = in_month_by_resident(e)
-    return active.join(n, [*KEYS, "resident"], "left").select(
+def month_counts_zero_filled(e: DataFrame, active: DataFrame | None = None) -> DataFrame:
+    """In-month count of every active resident of the year, 0 when idle, with chart labels.
+
+    Pass ``active`` when it is already at hand (several tables from one
+    materialized log); without it roster and counts come from one pass.
+    """
+    if active is None:
+        j = active_with_counts(e, F.count_if(F.col("in_month")).alias("n"))
+    else:
+        j = active.join(in_month_by_resident(e), [*KEYS, "resident"], "left")
+    return j.select(
         *KEYS, "resident", F.coalesce("n", F.lit(0)).alias("n"), "position",
         name_label("resident").alias("label"),
     )

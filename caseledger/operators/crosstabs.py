@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseledger.config import FULL_LEVEL, LEVELS, SPECIALTIES, SPECIALTY_VALUES
 from caseledger.functions.text import name_label
-from caseledger.operators.counts import KEYS, rank_rows
+from caseledger.operators.counts import KEYS, active_with_counts, rank_rows
 
 
 def _level_counts(cond=None) -> list:
@@ -20,19 +20,24 @@ def _specialty_counts(cond=None) -> list:
     return [F.count_if(base & (F.col("specialty") == F.lit(v))).alias(c) for v, c in SPECIALTIES]
 
 
-def _zero_filled(active: DataFrame, counts: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    j = active.join(counts, [*KEYS, "resident"], "left")
+def _zero_filled(e: DataFrame, active: DataFrame | None, cond: Column | None, counts, columns: tuple[str, ...]) -> DataFrame:
+    """In-month ``counts`` (a builder of aggregates under a condition) for every active resident.
+
+    Without ``active`` the roster and the counts come from one grouped pass
+    over ``e``; with it the counts are joined to the given roster.
+    """
+    in_month = F.col("in_month") if cond is None else F.col("in_month") & cond
+    if active is None:
+        j = active_with_counts(e, *counts(in_month))
+    else:
+        c = e.where(F.col("in_month") & F.col("resident").isNotNull()).groupBy(*KEYS, "resident").agg(*counts(cond))
+        j = active.join(c, [*KEYS, "resident"], "left")
     return j.select(*KEYS, "resident", "position", *[F.coalesce(c, F.lit(0)).alias(c) for c in columns])
 
 
-def level_crosstab(e: DataFrame, active: DataFrame) -> DataFrame:
+def level_crosstab(e: DataFrame, active: DataFrame | None = None) -> DataFrame:
     """In-month counts by participation level for every active resident of the year."""
-    counts = (
-        e.where(F.col("in_month") & F.col("resident").isNotNull())
-        .groupBy(*KEYS, "resident")
-        .agg(*_level_counts())
-    )
-    return _zero_filled(active, counts, tuple(c for _, c in LEVELS))
+    return _zero_filled(e, active, None, _level_counts, tuple(c for _, c in LEVELS))
 
 
 def level_totals(e: DataFrame, grid: DataFrame) -> DataFrame:
@@ -44,19 +49,14 @@ def level_totals(e: DataFrame, grid: DataFrame) -> DataFrame:
     )
 
 
-def specialty_crosstab(e: DataFrame, active: DataFrame, full_only: bool = False) -> DataFrame:
+def specialty_crosstab(e: DataFrame, active: DataFrame | None = None, full_only: bool = False) -> DataFrame:
     """In-month counts by the standard specialties for every active resident of the year.
 
     With ``full_only`` only surgeries performed fully under supervision count;
     the rows and positions stay the same (all-zero rows are kept).
     """
     cond = (F.col("level") == F.lit(FULL_LEVEL)) if full_only else None
-    counts = (
-        e.where(F.col("in_month") & F.col("resident").isNotNull())
-        .groupBy(*KEYS, "resident")
-        .agg(*_specialty_counts(cond))
-    )
-    return _zero_filled(active, counts, tuple(c for _, c in SPECIALTIES))
+    return _zero_filled(e, active, cond, _specialty_counts, tuple(c for _, c in SPECIALTIES))
 
 
 def specialty_mix(e: DataFrame, observed: DataFrame, full_only: bool = False) -> DataFrame:
