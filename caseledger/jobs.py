@@ -199,7 +199,7 @@ def month_counts(spark: SparkSession, data_dir: str, month: str | None = None) -
 
 def month_cohort_avg(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     rep = Report.for_month(spark, data_dir, month)
-    return _single(counts.month_cohort_avg(rep.e, rep.headcount()), "program_id", "cohort", "n", "headcount", "average")
+    return _single(counts.month_cohort_avg(rep.e, grid=rep.grid), "program_id", "cohort", "n", "headcount", "average")
 
 
 def active_residents(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
@@ -225,7 +225,7 @@ def top_residents(spark: SparkSession, data_dir: str, month: str | None = None)
 def cohort_benchmark(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     rep = Report.for_month(spark, data_dir, month)
     return _single(
-        counts.cohort_benchmark(rep.e, rep.headcount()),
+        counts.cohort_benchmark(rep.e, grid=rep.grid),
         "program_id", "cohort", "headcount", "avg_ytd", "rank", "n_programs",
     )
 

@@ -103,6 +103,32 @@ def cohort_headcount(e: DataFrame, grid: DataFrame) -> DataFrame:
     )
 
 
+def cohort_rows_and_headcount(e: DataFrame, grid: DataFrame, **conditions: Column) -> DataFrame:
+    """Per (report month, program, cohort): the headcount of ``cohort_headcount`` and row counts, in one pass.
+
+    The log is reduced to one row per resident and cohort, then summed per
+    cohort, so it is read and shuffled once for the headcount and the counts
+    together.  Each keyword names a column counting the rows that meet its
+    condition.  The headcount is 0 for programs outside ``grid``; only
+    cohorts with rows appear.
+    """
+    per_resident = (
+        e.where(F.col("cohort").isNotNull())
+        .groupBy(*KEYS, "cohort", "resident")
+        .agg(
+            (F.count_if(F.col("active")) > 0).alias("has_active"),
+            *[F.count_if(c).alias(k) for k, c in conditions.items()],
+        )
+    )
+    g = per_resident.groupBy(*KEYS, "cohort").agg(
+        F.count_if(F.col("has_active") & F.col("resident").isNotNull()).alias("active_heads"),
+        *[F.sum(k).alias(k) for k in conditions],
+    )
+    j = g.join(cohort_grid(grid).withColumn("in_grid", F.lit(True)), [*KEYS, "cohort"], "left")
+    heads = F.when(F.col("in_grid"), F.col("active_heads")).otherwise(F.lit(0)).alias("headcount")
+    return j.select(*KEYS, "cohort", heads, *conditions)
+
+
 def month_counts(e: DataFrame) -> DataFrame:
     """Report-month count per named resident, dropouts included, busiest first; no zero rows."""
     g = (
@@ -113,20 +139,24 @@ def month_counts(e: DataFrame) -> DataFrame:
     return by_frequency(g)
 
 
-def month_cohort_avg(e: DataFrame, headcount: DataFrame) -> DataFrame:
+def month_cohort_avg(e: DataFrame, headcount: DataFrame | None = None, *, grid: DataFrame | None = None) -> DataFrame:
     """Report-month rows per cohort (dropouts included) over the active headcount.
 
     Rounded by scaling (rint(x * 10) / 10); null when the headcount is 0.
-    Cohorts without in-month rows are absent.
+    Cohorts without in-month rows are absent.  Pass ``headcount`` when it is
+    at hand; otherwise pass ``grid`` and both come from one pass over ``e``.
     """
-    n = (
-        e.where(F.col("in_month") & F.col("cohort").isNotNull())
-        .groupBy(*KEYS, "cohort")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    j = n.join(headcount, [*KEYS, "cohort"], "left").withColumn(
-        "headcount", F.coalesce("headcount", F.lit(0))
-    )
+    if headcount is None:
+        j = cohort_rows_and_headcount(e, grid, n=F.col("in_month")).where(F.col("n") > 0)
+    else:
+        n = (
+            e.where(F.col("in_month") & F.col("cohort").isNotNull())
+            .groupBy(*KEYS, "cohort")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        j = n.join(headcount, [*KEYS, "cohort"], "left").withColumn(
+            "headcount", F.coalesce("headcount", F.lit(0))
+        )
     avg = F.when(F.col("headcount") > 0, round_tenth_scaled(F.try_divide(F.col("n"), F.col("headcount"))))
     return j.select(*KEYS, "cohort", "n", "headcount", avg.cast("double").alias("average"))
 
@@ -211,17 +241,22 @@ def top_residents(ytd: DataFrame, k: int = 5) -> DataFrame:
     return r.where(F.col("rank") <= k).select(*KEYS, "cohort", "resident", "n", "rank")
 
 
-def cohort_benchmark(e: DataFrame, headcount: DataFrame) -> DataFrame:
+def cohort_benchmark(e: DataFrame, headcount: DataFrame | None = None, *, grid: DataFrame | None = None) -> DataFrame:
     """Programs compared by year-to-date rows per active resident in each cohort.
 
-    Ranked within each cohort with gaps after ties (1, 2, 2, 4).
+    Ranked within each cohort with gaps after ties (1, 2, 2, 4).  Pass
+    ``headcount`` when it is at hand; otherwise pass ``grid`` and both come
+    from one pass over ``e``.
     """
-    n = (
-        e.where(F.col("active") & F.col("cohort").isNotNull())
-        .groupBy(*KEYS, "cohort")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    )
-    j = headcount.where(F.col("headcount") > 0).join(n, [*KEYS, "cohort"], "left")
+    if headcount is None:
+        j = cohort_rows_and_headcount(e, grid, n_rows=F.col("active")).where(F.col("headcount") > 0)
+    else:
+        n = (
+            e.where(F.col("active") & F.col("cohort").isNotNull())
+            .groupBy(*KEYS, "cohort")
+            .agg(F.count(F.lit(1)).alias("n_rows"))
+        )
+        j = headcount.where(F.col("headcount") > 0).join(n, [*KEYS, "cohort"], "left")
     j = j.withColumn("avg_ytd", F.coalesce("n_rows", F.lit(0)) / F.col("headcount"))
     w = Window.partitionBy("report_month", "cohort")
     return j.select(
