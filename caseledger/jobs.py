@@ -290,7 +290,7 @@ def cumulative_by_resident(spark: SparkSession, data_dir: str, month: str | None
 def cumulative_cohort_avg(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     rep = Report.for_month(spark, data_dir, month)
     return _single(
-        trends.cumulative_cohort_avg(rep.e, rep.headcount()),
+        trends.cumulative_cohort_avg(rep.e, grid=rep.grid),
         "program_id", "month_idx", "month_name", "r1", "r2", "r3", "pooled",
     )
 

@@ -66,24 +66,52 @@ def cumulative_by_resident(e: DataFrame) -> DataFrame:
     )
 
 
-def cumulative_cohort_avg(e: DataFrame, headcount: DataFrame) -> DataFrame:
+def _running_and_heads(e: DataFrame, grid: DataFrame) -> DataFrame:
+    """Per program: running active rows per cohort at each cutoff and the cohort headcounts.
+
+    The log is first reduced to one row per resident and cohort holding the
+    resident's running counts, then summed per program, so the counts and
+    the headcounts share one read and one shuffle of the log.
+    """
+    cutoffs = range(MAX_MONTHS)
+    act = F.col("active")
+    per_resident = e.groupBy(*KEYS, "cohort", "resident").agg(
+        (F.count_if(act) > 0).alias("has_active"),
+        *[F.count_if(act & (F.col("bucket") <= k)).alias(f"upto_{k}") for k in cutoffs],
+    )
+    of = {c: F.col("cohort") == c for c in COHORTS}
+    g = per_resident.groupBy(*KEYS).agg(
+        *[F.array(*[F.sum(F.when(of[c], F.col(f"upto_{k}")).otherwise(0)) for k in cutoffs]).alias(f"cum_{c}") for c in COHORTS],
+        *[F.count_if(of[c] & F.col("has_active") & F.col("resident").isNotNull()).alias(f"a_{c}") for c in COHORTS],
+    )
+    g = g.join(grid.select(*KEYS).withColumn("in_grid", F.lit(True)), list(KEYS), "left")
+    heads = [F.when(F.col("in_grid"), F.col(f"a_{c}")).otherwise(F.lit(0)).alias(f"h_{c}") for c in COHORTS]
+    return g.select(*KEYS, *[f"cum_{c}" for c in COHORTS], *heads)
+
+
+def cumulative_cohort_avg(e: DataFrame, headcount: DataFrame | None = None, *, grid: DataFrame | None = None) -> DataFrame:
     """Running rows per active resident for each cohort and pooled, at each cutoff.
 
     Rounded by exact binary value; null where the headcount (or the pooled
     headcount) is 0.  One row per program with rows in the report and month.
+    Pass ``headcount`` when it is at hand; otherwise pass ``grid`` (the
+    programs that get a headcount) and both come from one pass over ``e``.
     """
-    active = F.col("active") & F.col("cohort").isNotNull()
-    aggs = [
-        F.array(*[F.count_if(active & (F.col("cohort") == c) & (F.col("bucket") <= k)) for k in range(MAX_MONTHS)]).alias(
-            f"cum_{c}"
+    if headcount is None:
+        s = _spine(_running_and_heads(e, grid))
+    else:
+        active = F.col("active") & F.col("cohort").isNotNull()
+        aggs = [
+            F.array(*[F.count_if(active & (F.col("cohort") == c) & (F.col("bucket") <= k)) for k in range(MAX_MONTHS)]).alias(
+                f"cum_{c}"
+            )
+            for c in COHORTS
+        ]
+        g = e.groupBy(*KEYS).agg(*aggs)
+        h = headcount.groupBy(*KEYS).agg(
+            *[F.sum(F.when(F.col("cohort") == c, F.col("headcount")).otherwise(0)).alias(f"h_{c}") for c in COHORTS]
         )
-        for c in COHORTS
-    ]
-    g = e.groupBy(*KEYS).agg(*aggs)
-    h = headcount.groupBy(*KEYS).agg(
-        *[F.sum(F.when(F.col("cohort") == c, F.col("headcount")).otherwise(0)).alias(f"h_{c}") for c in COHORTS]
-    )
-    s = _spine(g).join(h, list(KEYS), "left")
+        s = _spine(g).join(h, list(KEYS), "left")
     counts = {c: F.element_at(f"cum_{c}", F.col("month_idx") + 1) for c in COHORTS}
     heads = {c: F.coalesce(F.col(f"h_{c}"), F.lit(0)) for c in COHORTS}
     ratio = {c: F.when(heads[c] > 0, round_tenth(F.try_divide(counts[c], heads[c]))) for c in COHORTS}
