@@ -69,21 +69,27 @@ def specialty_mix(e: DataFrame, observed: DataFrame, full_only: bool = False) ->
 
     The output is the resident x category grid the chart draws, formed by an
     equi-join of two aggregates on (report_month, program_id); neither side
-    grows with the log, only with the residents and distinct values.
+    grows with the log, only with the residents and distinct values.  The
+    log's rows are counted once per resident and specialty; each resident's
+    row then holds its own counts as a map (at most one entry per observed
+    value), so busyness and cells come from the same pass.
     """
     rows = e.where(F.col("active") & F.col("in_month") & F.col("resident").isNotNull())
     full = F.col("level") == F.lit(FULL_LEVEL)
+    cell_n = F.count_if(full) if full_only else F.count(F.lit(1))
+    per_cell = rows.groupBy(*KEYS, "resident", "specialty").agg(F.count(F.lit(1)).alias("busy"), cell_n.alias("n"))
+    named = F.when(F.col("specialty").isNotNull(), F.struct("specialty", "n"))
+    per_resident = per_cell.groupBy(*KEYS, "resident").agg(
+        F.sum("busy").alias("busy"), F.map_from_entries(F.collect_list(named)).alias("cells")
+    )
     per_resident = rank_rows(
-        rows.groupBy(*KEYS, "resident").agg(F.count(F.lit(1)).alias("busy")),
-        F.col("busy").desc(), F.col("resident").asc(), name="resident_position",
+        per_resident, F.col("busy").desc(), F.col("resident").asc(), name="resident_position"
     ).drop("busy")
-    cell_n = F.count_if(full) if full_only else F.count(F.lit(1))
-    cells = rows.where(F.col("specialty").isNotNull()).groupBy(*KEYS, "resident", "specialty").agg(cell_n.alias("n"))
     categories = observed.select(*KEYS, "specialty", F.col("position").alias("category_position"))
     grid = per_resident.join(categories, list(KEYS), "inner")
-    out = grid.join(cells, [*KEYS, "resident", "specialty"], "left")
-    return out.select(
-        *KEYS, "resident", "specialty", F.coalesce("n", F.lit(0)).alias("n"),
+    n = F.when(F.col("specialty").isNotNull(), F.try_element_at("cells", F.col("specialty")))
+    return grid.select(
+        *KEYS, "resident", "specialty", F.coalesce(n, F.lit(0)).alias("n"),
         "resident_position", "category_position", name_label("resident").alias("label"),
     )
 
