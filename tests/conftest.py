@@ -22,6 +22,7 @@ def spark():
         SparkSession.builder.master("local[8]")
         .appName("caseledger-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
