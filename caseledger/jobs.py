@@ -387,11 +387,11 @@ def idle_roster_residents(spark: SparkSession, data_dir: str, month: str | None
 
 
 def cohort_roster_summary(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
-    from caseledger.operators.quality import cohort_roster_summary as op, idle_roster_residents as idle
+    from caseledger.operators.quality import cohort_roster_summary as op
 
     rep = Report.for_month(spark, data_dir, month)
     resolved = resolve_roster_op(banded_roster(rep.residents, rep.months))
-    out = op(resolved, idle(resolved, rep.e), rep.headcount(), rep.grid)
+    out = op(resolved, rep.e, rep.grid)
     return _single(out, "program_id", "cohort", "roster_names", "dropouts", "idle", "headcount")
 
 

@@ -92,20 +92,45 @@ def idle_roster_residents(resolved: DataFrame, e: DataFrame) -> DataFrame:
     )
 
 
-def cohort_roster_summary(
-    resolved: DataFrame, idle: DataFrame, headcount: DataFrame, grid: DataFrame
-) -> DataFrame:
-    """Roster names, dropouts, idle residents and logging headcount per program and cohort."""
-    roster = resolved.groupBy(*KEYS, "cohort").agg(
-        F.count(F.lit(1)).alias("roster_names"), F.count_if(F.col("dropped_out")).alias("dropouts")
+def cohort_roster_summary(resolved: DataFrame, e: DataFrame, grid: DataFrame) -> DataFrame:
+    """Roster names, dropouts, idle residents and logging headcount per program and cohort.
+
+    The log is reduced to one row per resident holding the cohorts of its
+    active rows (at most one entry per cohort) and joined once to the
+    resolved roster, which has one row per name, so every name and every
+    logging resident appears in exactly one joined row.  Each joined row adds
+    to its roster cohort (name, dropout, idle when it logged nothing) and to
+    each of its logged cohorts (headcount), so idle residents and headcounts
+    come from one read of the log.
+    """
+    logged = (
+        e.where(F.col("resident").isNotNull())
+        .groupBy(*KEYS, F.col("resident").alias("name"))
+        .agg(F.collect_set(F.when(F.col("active"), F.col("cohort"))).alias("logged_cohorts"))
+        .withColumn("seen", F.lit(True))
     )
-    idle_n = idle.groupBy(*KEYS, "cohort").agg(F.count(F.lit(1)).alias("idle"))
-    j = cohort_grid(grid).join(roster, [*KEYS, "cohort"], "left").join(idle_n, [*KEYS, "cohort"], "left")
-    j = j.join(headcount, [*KEYS, "cohort"], "left")
-    return j.select(
-        *KEYS, "cohort",
-        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("roster_names", "dropouts", "idle", "headcount")],
+    j = resolved.withColumn("listed", F.lit(True)).join(logged, [*KEYS, "name"], "full_outer")
+
+    def one(cond: Column) -> Column:
+        return F.when(cond, F.lit(1)).otherwise(F.lit(0))
+
+    def as_logged(c: Column) -> Column:
+        return F.struct(
+            c.alias("cohort"), F.lit(0).alias("roster_names"), F.lit(0).alias("dropouts"),
+            F.lit(0).alias("idle"), F.lit(1).alias("headcount"),
+        )
+
+    as_listed = F.struct(
+        F.col("cohort").alias("cohort"), F.lit(1).alias("roster_names"), one(F.col("dropped_out")).alias("dropouts"),
+        one(~F.col("dropped_out") & F.col("seen").isNull()).alias("idle"), F.lit(0).alias("headcount"),
     )
+    listed = F.array_compact(F.array(F.when(F.col("listed"), as_listed)))
+    cohorts = F.coalesce(F.col("logged_cohorts"), F.array().cast("array<string>"))
+    parts = j.select(*KEYS, F.explode(F.concat(listed, F.transform(cohorts, as_logged))).alias("p"))
+    cols = ("roster_names", "dropouts", "idle", "headcount")
+    agg = parts.groupBy(*KEYS, F.col("p.cohort").alias("cohort")).agg(*[F.sum(f"p.{c}").alias(c) for c in cols])
+    out = cohort_grid(grid).join(agg, [*KEYS, "cohort"], "left")
+    return out.select(*KEYS, "cohort", *[F.coalesce(c, F.lit(0)).alias(c) for c in cols])
 
 
 def duplicate_submissions(current: DataFrame) -> DataFrame:

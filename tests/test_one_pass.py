@@ -57,3 +57,27 @@ def test_headcount_is_zero_outside_the_grid(report):
     joined = counts.month_cohort_avg(e, counts.cohort_headcount(e, some))
     assert rows(one_pass) == rows(joined)
     assert one_pass.where("headcount > 0").select("program_id").distinct().count() <= 3
+
+
+def test_roster_summary_equals_its_parts(report):
+    from pyspark.sql import functions as F
+
+    from caseledger.operators.quality import cohort_roster_summary, idle_roster_residents
+    from caseledger.operators.roster import banded_roster, resolve_roster
+
+    e, grid = report.e, report.grid
+    resolved = resolve_roster(banded_roster(report.residents, report.months)).cache()
+    got = cohort_roster_summary(resolved, e, grid)
+    keys = ["report_month", "program_id", "cohort"]
+    names = resolved.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("roster_names"), F.count_if(F.col("dropped_out")).alias("dropouts")
+    )
+    idle = idle_roster_residents(resolved, e).groupBy(*keys).agg(F.count(F.lit(1)).alias("idle"))
+    want = (
+        counts.cohort_headcount(e, grid)
+        .join(names, keys, "left").join(idle, keys, "left")
+        .select(*keys, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("roster_names", "dropouts", "idle")], "headcount")
+    )
+    cols = [*keys, "roster_names", "dropouts", "idle", "headcount"]
+    assert rows(got.select(*cols)) == rows(want.select(*cols))
+    assert got.where("idle > 0").count() > 0 and got.where("headcount > 0").count() > 0
