@@ -50,3 +50,23 @@ def test_whole_stage_codegen_in_core_plan(spark, sf0001):
     assert "isFinalPlan=true" in plan
     codegen = [line for line in plan.splitlines() if "* HashAggregate" in line or "* Project" in line]
     assert codegen
+
+
+ONE_LOG_READ = [
+    "month_counts_zero_filled", "level_crosstab", "specialty_crosstab", "specialty_crosstab_full",
+    "cohort_benchmark", "month_cohort_avg", "cumulative_cohort_avg", "cohort_roster_summary",
+    "ytd_counts", "active_residents", "cohort_headcount", "month_counts",
+]
+
+
+def log_scans(plan: str) -> int:
+    return sum(1 for line in plan.splitlines() if line.startswith("Location") and "surgery_log" in line)
+
+
+@pytest.mark.parametrize("name", ONE_LOG_READ)
+def test_roster_and_counts_share_one_log_read(spark, sf0001, name):
+    assert log_scans(plan_text(getattr(jobs, name)(spark, sf0001))) == 1, name
+
+
+def test_specialty_mix_reads_the_log_for_rows_and_categories_only(spark, sf0001):
+    assert log_scans(plan_text(jobs.specialty_mix(spark, sf0001))) == 2
