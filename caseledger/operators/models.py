@@ -79,20 +79,30 @@ FEATURES = ("n_rows", "n_months", "span_days", "max_gap_days", "observed_share",
 
 
 def resident_activity_features(current: DataFrame) -> DataFrame:
-    """Logging-activity features per program and exact resident text, over all dated rows."""
+    """Logging-activity features per program and exact resident text, over all dated rows.
+
+    The log is reduced once to one row per resident and surgery day; the gaps
+    between days and every total come from those rows.  Level shares are over
+    rows with a level.
+    """
     rows = current.where(F.col("resident").isNotNull() & F.col("event_date").isNotNull())
-    days = rows.groupBy("program_id", "resident", "event_date").agg(F.count(F.lit(1)).alias("k"))
+    level = F.col("level")
+    days = rows.groupBy("program_id", "resident", "event_date").agg(
+        F.count(F.lit(1)).alias("k"),
+        F.count(level).alias("k_level"),
+        F.count_if(level == F.lit("OBSERVEI")).alias("k_observed"),
+        F.count_if(level == F.lit(FULL_LEVEL)).alias("k_full"),
+    )
     w = Window.partitionBy("program_id", "resident").orderBy("event_date")
     days = days.withColumn("gap", F.datediff("event_date", F.lag("event_date").over(w)))
-    gaps = days.groupBy("program_id", "resident").agg(F.coalesce(F.max("gap"), F.lit(0)).alias("max_gap_days"))
-    g = rows.groupBy("program_id", "resident").agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    g = days.groupBy("program_id", "resident").agg(
+        F.sum("k").alias("n_rows"),
         F.count_distinct(F.trunc("event_date", "month")).alias("n_months"),
         F.datediff(F.max("event_date"), F.min("event_date")).alias("span_days"),
-        F.avg((F.col("level") == F.lit("OBSERVEI")).cast("double")).alias("observed_share"),
-        F.avg((F.col("level") == F.lit(FULL_LEVEL)).cast("double")).alias("full_share"),
+        F.try_divide(F.sum("k_observed"), F.sum("k_level")).alias("observed_share"),
+        F.try_divide(F.sum("k_full"), F.sum("k_level")).alias("full_share"),
+        F.coalesce(F.max("gap"), F.lit(0)).alias("max_gap_days"),
     )
-    g = g.join(gaps, ["program_id", "resident"])
     g = g.withColumn("rows_per_month", F.col("n_rows") / F.greatest(F.col("n_months"), F.lit(1)))
     return g.select("program_id", "resident", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES])
 
@@ -127,13 +137,22 @@ LAGS = (1, 2, 3, 12)
 
 
 def monthly_series(current: DataFrame) -> DataFrame:
-    """Zero-filled calendar-month surgery counts per program, from its first to its last month."""
+    """Zero-filled calendar-month surgery counts per program, from its first to its last month.
+
+    Each program's monthly counts are gathered into one map (one entry per
+    calendar month with rows, so bounded by the span of its history, not by
+    its rows) and the month range is generated from its keys, so the log is
+    read once for both the range and the counts.
+    """
     m = monthly_counts(current)
-    bounds = m.groupBy("program_id").agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    spine = bounds.select("program_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    return spine.join(m, ["program_id", "month"], "left").select(
-        "program_id", "month", F.coalesce("n", F.lit(0)).cast("double").alias("n")
+    per_program = m.groupBy("program_id").agg(F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("counts"))
+    months = F.map_keys("counts")
+    spine = per_program.select(
+        "program_id", "counts",
+        F.explode(F.sequence(F.array_min(months), F.array_max(months), F.expr("INTERVAL 1 MONTH"))).alias("month"),
     )
+    n = F.coalesce(F.try_element_at("counts", F.col("month")), F.lit(0))
+    return spine.select("program_id", "month", n.cast("double").alias("n"))
 
 
 def _with_lags(series: DataFrame) -> DataFrame:
@@ -149,9 +168,11 @@ def monthly_volume_forecast(current: DataFrame) -> DataFrame:
 
     Each program's series is extended by one month; the model, fitted on every
     month with a full set of lags, predicts that month.  Programs whose history
-    is too short for the lags fall back to their last month's count.
+    is too short for the lags fall back to their last month's count.  The
+    series (one row per program and month) is checkpointed, since the fit,
+    the extra month and the predictions all read it.
     """
-    series = monthly_series(current)
+    series = monthly_series(current).checkpoint()
     last = series.groupBy("program_id").agg(F.max("month").alias("month"))
     nxt = last.select("program_id", F.add_months("month", 1).alias("month"), F.lit(None).cast("double").alias("n"))
     full = _with_lags(series.unionByName(nxt))
