@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.llm import language, packing, sharding, toxicity
+from caseledger.llm import contamination, language, packing, quality_rules, sharding, toxicity
+from caseledger.llm.tables import store
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +64,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _documents(spark, data_dir)
     found = language.identify_languages(documents, language.fit_languages(documents.where(_remainder(5) != 0)))
     return found.select("doc_id", (_remainder(5) == 0).alias("held_out"), "lang_pred", "score", "languages")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in passages of the benchmark, and which items these are."""
+    hits = contamination.benchmark_hits(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    ids = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return hits.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(ids, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document, two fixed limits, and the verdict of rules learned from quality labels."""
+    statistics = store(quality_rules.text_statistics(_documents(spark, data_dir)), "statistics")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    judged = quality_rules.apply_rules(statistics, quality_rules.learn_rules(statistics.join(labels, "doc_id")))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept")
+    )
