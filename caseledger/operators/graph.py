@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseledger.operators.activity import case_rows
+from caseledger.session import shared_dir
 
 
 def case_membership(current: DataFrame) -> DataFrame:
@@ -18,38 +19,46 @@ def case_membership(current: DataFrame) -> DataFrame:
     )
 
 
-def case_sharing_components(current: DataFrame, checkpoint_every: int = 1) -> DataFrame:
-    """Each resident's connected team: the least resident text reachable through shared cases.
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) of every node of the undirected links (a, b); component is the least node reachable.
 
-    Min-label propagation over the resident-case bipartite graph: every round a
-    case takes the least label of its members and every resident the least
-    label of its cases.  Only memberships are stored, never resident pairs, so
-    a case with many residents costs one row per member.  Rounds repeat until
-    no label changes, which happens after at most the graph diameter; labels
-    are checkpointed to the shared checkpoint folder to cut the lineage.
+    Large-star and small-star steps alternate: the first ties every node's
+    larger neighbours to its least one, the second its smaller neighbours.
+    The links become stars after about log(n) rounds, however long a chain is.
+    Each round is checkpointed; a node with many links is counted by partial
+    aggregation and joined, so its links may be spread over tasks.  Nodes can
+    be of any type with an order; links with a null end are left out.
     """
-    m = case_membership(current)
-    m = m.checkpoint()
-    labels = m.select("program_id", "resident").distinct().withColumn("label", F.col("resident"))
-    labels = labels.checkpoint()
-    rounds = 0
+    shared_dir(links.sparkSession)
+    links = links.select("a", "b").where("a <> b").distinct().checkpoint()
+    before = None
     while True:
-        case_label = m.join(labels, ["program_id", "resident"]).groupBy("program_id", "case_id").agg(
-            F.min("label").alias("case_label")
-        )
-        new = m.join(case_label, ["program_id", "case_id"]).groupBy("program_id", "resident").agg(
-            F.min("case_label").alias("label")
-        )
-        rounds += 1
-        new = new.checkpoint() if rounds % checkpoint_every == 0 else new
-        changed = new.join(labels.withColumnRenamed("label", "old"), ["program_id", "resident"]).where(
-            F.col("label") != F.col("old")
-        )
-        if changed.limit(1).count() == 0:
-            labels = new
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        down = large.where("a <> b").distinct()  # every link now goes from the larger to the smaller node
+        least = down.groupBy("a").agg(F.min("b").alias("least"))
+        small = down.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        links = small.where("a <> b").unionByName(least.select("a", F.col("least").alias("b"))).distinct().checkpoint()
+        after = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if after == before:
             break
-        labels = new
-    sizes = labels.groupBy("program_id", "label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, ["program_id", "label"]).select(
-        "program_id", "resident", F.col("label").alias("component"), "component_size"
-    )
+        before = after
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def case_sharing_components(current: DataFrame) -> DataFrame:
+    """Each resident's connected team: the least resident text reachable through shared cases.
+
+    Every member of a case is linked to its least member, so a case costs one
+    link per member, never one per pair.
+    """
+    shared_dir(current.sparkSession)
+    members = case_membership(current).select("case_id", F.struct("program_id", "resident").alias("a")).checkpoint()
+    least = members.groupBy("a.program_id", "case_id").agg(F.min("a").alias("b"))
+    links = members.withColumn("program_id", F.col("a.program_id")).join(least, ["program_id", "case_id"])
+    teams = connected_components(links).withColumnRenamed("node", "a")
+    labels = members.select("a").distinct().join(teams, "a", "left").select("a.*", F.coalesce("component", "a")["resident"].alias("component"))
+    sizes = labels.groupBy("program_id", "component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, ["program_id", "component"]).select("program_id", "resident", "component", "component_size")
