@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.llm import contamination, language, packing, quality_rules, sharding, toxicity
+from caseledger.llm import contamination, language, near_duplicates, packing, quality_rules, sharding, toxicity
 from caseledger.llm.tables import store
 
 
@@ -84,3 +84,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return near_duplicates.near_duplicates(_documents(spark, data_dir))
