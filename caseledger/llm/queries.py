@@ -8,8 +8,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.llm import contamination, language, near_duplicates, packing, quality_rules, repeats, sharding, toxicity
+from caseledger.llm import contamination, language, language_model, near_duplicates, packing, quality_rules, repeats, sharding, toxicity, web_archives
 from caseledger.llm.tables import store
+from caseledger.session import scratch_dir
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,12 @@ def vocabulary_ranks(folder: str | None = None) -> bytes:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    pieces = packing.tokenized_pieces(_documents(spark, data_dir), vocabulary_ranks())
+    return pack_documents(_documents(spark, data_dir))
+
+
+def pack_documents(documents: DataFrame) -> DataFrame:
+    """Packed pieces of 2,048 tokens at most, with a checksum of their token ids."""
+    pieces = packing.tokenized_pieces(documents, vocabulary_ranks())
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )
@@ -101,3 +107,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document, learned without the tenth that is held out."""
+    scores = language_model.language_model_scores(_documents(spark, data_dir).select("doc_id", "text", (_remainder(10) != 0).alias("learn")))
+    return scores.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it stands in web archives written from the table and read back."""
+    path = scratch_dir(spark, "packages")
+    web_archives.write_packages(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
+    return web_archives.read_packages(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
