@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseledger.operators.activity import case_rows
@@ -25,21 +25,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     Large-star and small-star steps alternate: the first ties every node's
     larger neighbours to its least one, the second its smaller neighbours.
     The links become stars after about log(n) rounds, however long a chain is.
-    Each round is checkpointed; a node with many links is counted by partial
-    aggregation and joined, so its links may be spread over tasks.  Nodes can
+    A round deals the links out twice, by node, and is checkpointed.  Nodes can
     be of any type with an order; links with a null end are left out.
     """
     shared_dir(links.sparkSession)
-    links = links.select("a", "b").where("a <> b").distinct().checkpoint()
+    links = links.select("a", "b").where("a <> b").checkpoint()
+    least = F.min("b").over(Window.partitionBy("a"))
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        down = large.where("a <> b").distinct()  # every link now goes from the larger to the smaller node
-        least = down.groupBy("a").agg(F.min("b").alias("least"))
-        small = down.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        links = small.where("a <> b").unionByName(least.select("a", F.col("least").alias("b"))).distinct().checkpoint()
+        large = both.withColumn("least", F.least(least, "a")).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        # Every link now goes from a larger to a smaller node; dealt by node, repeated ones meet too.
+        small = large.repartition("a").distinct().withColumn("least", least)
+        links = small.select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b")).checkpoint()
         after = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if after == before:
             break
