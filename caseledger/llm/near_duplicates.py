@@ -133,7 +133,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     heads = store(banded.groupBy("band").agg(F.min("first").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "bands")
     pairs = join_small(banded, heads, "band", "inner").where("first <> head").select(F.col("first").alias("a"), F.col("head").alias("b")).distinct()
     sketches = alike.select("first", "sketch")
-    compared = pairs.join(sketches.toDF("a", "sketch"), "a").join(sketches.toDF("b", "other"), "b")
+    rows = 5 * alike.count()  # a sketch is as large as several numbers
+    compared = join_small(join_small(pairs, sketches.toDF("a", "sketch"), "a", "inner", rows), sketches.toDF("b", "other"), "b", "inner", rows)
     groups = connected_components(compared.mapInArrow(_similar, "a long, b long"))
 
     # A group's texts are dealt to blocks, and each pair of blocks is one task's work.
