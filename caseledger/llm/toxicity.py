@@ -32,22 +32,28 @@ class ToxicityModel:
     bias: float
 
 
-def _present(texts, kept: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (row, feature) pairs; features are buckets, or places in ``kept``."""
+def _present_by_buffer(texts, kept: np.ndarray | None) -> Iterator[np.ndarray]:
+    """Distinct pairs of row and feature in each buffer of texts, as one number.
+
+    Features are buckets, or places in ``kept``.
+    """
     place = np.full(1 << BITS, -1, np.int64)
     if kept is None:
         place[:] = np.arange(1 << BITS)
     else:
         place[kept] = np.arange(len(kept))
-    found = [np.zeros(0, np.int64)]
     for codes, owner in character_buffers(texts):
         pairs = []
         for n in SIZES:
             feature = place[ngram_buckets(codes, n, BITS)]
             hit = np.flatnonzero(feature >= 0)
             pairs.append((owner[hit] << BITS) + feature[hit])
-        found.append(np.unique(np.concatenate(pairs)))
-    pairs = np.unique(np.concatenate(found))
+        yield np.unique(np.concatenate(pairs))
+
+
+def _present(texts, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of row and kept feature."""
+    pairs = np.unique(np.concatenate([np.zeros(0, np.int64), *_present_by_buffer(texts, kept)]))
     return pairs >> BITS, pairs & ((1 << BITS) - 1)
 
 
@@ -71,10 +77,11 @@ def fit_toxicity(labelled: DataFrame, sample: int = 20_000, features: int = 4096
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = np.zeros((2, 1 << BITS), np.int64)
         for batch in batches:
-            row, feature = _present(batch["text"].to_pylist(), None)
-            label = batch["label"].to_numpy()[row]
-            for k in (0, 1):
-                both[k] += np.bincount(feature[label == k], minlength=1 << BITS)
+            labels = batch["label"].to_numpy()
+            for pairs in _present_by_buffer(batch["text"].to_pylist(), None):
+                label, feature = labels[pairs >> BITS], pairs & ((1 << BITS) - 1)
+                for k in (0, 1):
+                    both[k] += np.bincount(feature[label == k], minlength=1 << BITS)
         used = np.flatnonzero(both.sum(0))
         yield pa.record_batch([pa.array(used), pa.array(both[0, used]), pa.array(both[1, used])], names=["feature", "clean", "toxic"])
 
