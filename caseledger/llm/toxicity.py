@@ -68,7 +68,7 @@ def fit_toxicity(labelled: DataFrame, sample: int = 20_000, features: int = 4096
     n = labelled.select("label").count()
     if n > sample:
         labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * sample / n))
-    rows = store(labelled.select("text", "label"), "labelled")
+    rows = store(labelled.select("text", "label"), "labelled").repartition(24)  # few files, much work
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(sizes) < 2:
         share = 0.5 if not sizes else min(0.999, max(0.001, float(next(iter(sizes)))))
