@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from caseledger.config import FIRST_MONTH, MONTH_NAMES
 
+# Patterns for Spark end in \z, as $ would also match before a final line break.
 # Day-first dates: d/M/yy or d/M/yyyy, day and month of one or two digits.
-DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})$"
+DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})\z"
 # Report months: M/yyyy or MM/yyyy, month 1 to 12.
-REPORT_MONTH_PATTERN = r"^(0?[1-9]|1[0-2])/([0-9]{4})$"
+_REPORT_MONTH = r"(0?[1-9]|1[0-2])/([0-9]{4})"
+REPORT_MONTH_PATTERN = rf"^{_REPORT_MONTH}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -108,7 +110,7 @@ def cohort_of(entry_date: Column | str, report_month: Column | str) -> Column:
 
 def parse_month_text(text: str) -> dt.date:
     """Driver-side reading of a report month parameter such as '09/2023'."""
-    m = re.fullmatch(REPORT_MONTH_PATTERN, text)
+    m = re.fullmatch(_REPORT_MONTH, text)
     if m is None or m.group(2) == "0000":
         raise ValueError(f"report month must be MM/yyyy, got {text!r}")
     return dt.date(int(m.group(2)), int(m.group(1)), 1)

@@ -89,10 +89,10 @@ def _single(df: DataFrame, *columns: str) -> DataFrame:
 # ---------------------------------------------------------------- curation
 
 def upsert_surgery_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the curated log (current version of every response, surgery date parsed) and return it as stored."""
-    from caseledger.session import output_dir
+    """Merge the log into its curated table (current version of every response, surgery date parsed) and return that."""
+    from caseledger.session import curated_log_dir
 
-    return write_curated_log(read_table(spark, data_dir, "surgery_log"), output_dir(spark, "curated_log"))
+    return write_curated_log(read_table(spark, data_dir, "surgery_log"), curated_log_dir(spark, data_dir))
 
 
 # ---------------------------------------------------------------- periods and roster
@@ -637,11 +637,12 @@ def specialty_from_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dropout_risk_scores(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
-    """Dropout risk of every active roster resident of the report month."""
+    """Dropout risk of every active roster resident of the report month, from surgeries up to its last day."""
     from caseledger.operators.models import dropout_risk_scores as op
 
     rep = Report.for_month(spark, data_dir, month)
     cur = _current(spark, data_dir, ["response_id", "program_id", "resident", "event_date", "level"])
+    cur = cur.where(F.col("event_date") <= F.last_day(F.lit(rep.months.months[0])))
     resolved = resolve_roster_op(banded_roster(rep.residents, rep.months))
     res = read_table(spark, data_dir, "residents", ["program_id", "name", "dropout_raw"])
     return _single(op(cur, res, resolved), "program_id", "resident", "cohort", "risk", "risk_rank")

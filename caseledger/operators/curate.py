@@ -7,7 +7,9 @@ current content: the row with the latest submitted_at.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseledger.functions.dates import parse_day_first
@@ -93,18 +95,38 @@ def versions_now_and_before(log: DataFrame, cutoff: F.Column, columns: list[str]
     return flat.select("version", *columns)
 
 
+def latest_snapshot(spark: SparkSession, path: str) -> str | None:
+    """The newest complete snapshot of a curated log, if there is any."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return None
+    names = sorted((f.getPath().getName() for f in fs.listStatus(folder)), reverse=True)
+    done = (n for n in names if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS")))
+    return next((f"{path}/{n}" for n in done), None)
+
+
 def write_curated_log(log: DataFrame, path: str) -> DataFrame:
-    """Write the current version of every response to ``path`` and return the table as stored.
-
-    The log is append-only and holds every version, so the curated table is
-    recomputed from all of it and replaces what ``path`` held: a rerun, or the
-    same rows merged again in any order or split, gives the same table and no
-    duplicate responses.  Reports read this table instead of deduplicating
-    the raw log again (see ``caseledger.session.CURATED_CONF``).  The table is
-    replaced in place, so frames read from it before a rerun must be read again.
+    """Merge log rows into the curated log at ``path`` and return the table as stored.
+
+    A response keeps its latest version and its first submission time, whether
+    they come from these rows or from what was stored, so rows merged in any
+    order or split, or twice, give the same table.  Every merge writes a new
+    snapshot; readers take the newest complete one, so a stop midway loses
+    nothing.  Older snapshots stay until someone removes them.
     """
-    current_responses(log).write.mode("overwrite").parquet(path)
-    return log.sparkSession.read.parquet(path).select(*CURATED_COLUMNS)
+    spark = log.sparkSession
+    before = latest_snapshot(spark, path)
+    merged = current_responses(log)
+    if before:
+        rest = [c for c in CURATED_COLUMNS if c not in ("response_id", "first_submitted_at")]
+        both = merged.unionByName(spark.read.parquet(before).select(*CURATED_COLUMNS))
+        merged = both.groupBy("response_id").agg(
+            F.max_by(F.struct(*rest), "submitted_at").alias("v"), F.min("first_submitted_at").alias("first_submitted_at")
+        ).select("response_id", "first_submitted_at", "v.*").select(*CURATED_COLUMNS)
+    target = f"{path}/{time.time_ns():020d}"
+    merged.write.parquet(target)
+    return spark.read.parquet(target).select(*CURATED_COLUMNS)
 
 
 def edit_history(log: DataFrame) -> DataFrame:

@@ -46,13 +46,10 @@ class ReportMonths:
 
     def within(self, lo: Column, hi: Column) -> Column:
         """Array of the report months m with lo <= m <= hi (both first days of months)."""
-        if self.contiguous:
-            a = F.greatest(lo, F.lit(self.months[0]))
-            b = F.least(hi, F.lit(self.months[-1]))
-            return F.when(a <= b, F.sequence(a, b, F.expr("INTERVAL 1 MONTH"))).otherwise(
-                F.array().cast("array<date>")
-            )
-        return F.filter(self.literal(), lambda m: (m >= lo) & (m <= hi))
+        a = F.greatest(lo, F.lit(self.months[0]))
+        b = F.least(hi, F.lit(self.months[-1]))
+        span = F.when(a <= b, F.sequence(a, b, F.expr("INTERVAL 1 MONTH"))).otherwise(F.array().cast("array<date>"))
+        return span if self.contiguous else F.filter(span, lambda m: m.isin(self.months))
 
     def months_of_event(self, event_date: Column) -> Column:
         """Report months whose period holds ``event_date``: its own month to the end of its academic year."""

@@ -13,7 +13,7 @@ from caseledger.functions.normalize import norm_name
 from caseledger.operators.counts import KEYS, cohort_grid
 from caseledger.operators.roster import typed_roster
 
-RECORD_PATTERN = r"^[0-9]{7}$"
+RECORD_PATTERN = r"^[0-9]{7}\z"
 
 
 def roster_names(residents: DataFrame) -> DataFrame:

@@ -180,9 +180,6 @@ def monthly_program_report(spark: SparkSession, data_dir: str, month: dt.date, o
     return write_report(spark, data_dir, ReportMonths.single(month), out_dir)
 
 
-MAX_REQUESTED_MONTHS = 2400
-
-
 def serve_report_requests(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Run the report once per distinct valid requested month and record every request's outcome.
 
@@ -197,9 +194,7 @@ def serve_report_requests(spark: SparkSession, data_dir: str, out_dir: str) -> D
     from caseledger.operators.periods import validate_report_requests
 
     requests = validate_report_requests(read_table(spark, data_dir, "report_requests"))
-    month_rows = requests.where("valid").select("report_month").distinct().limit(MAX_REQUESTED_MONTHS + 1).collect()
-    if len(month_rows) > MAX_REQUESTED_MONTHS:
-        raise ValueError(f"more than {MAX_REQUESTED_MONTHS} distinct report months requested")
+    month_rows = requests.where("valid").select("report_month").distinct().collect()  # 12 for each of 9,999 years at most
     status = F.when(F.col("valid"), F.lit("done")).otherwise(F.lit("rejected"))
     if not month_rows:
         return requests.select(

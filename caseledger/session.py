@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -12,9 +13,9 @@ from caseledger.config import DEFAULT_REPORT_MONTH
 
 MONTH_CONF = "caseledger.report.month"
 OUTPUT_CONF = "caseledger.output.dir"
-# Path of a curated log written by ``upsert_surgery_log`` for the data folder
-# being reported on; when set, jobs read current responses from it instead of
-# deduplicating the raw log, which saves one shuffle of the whole log per job.
+# When true, jobs read current responses from the curated log that
+# ``upsert_surgery_log`` wrote for their own data folder, if there is one, instead
+# of deduplicating the raw log; this saves one shuffle of the whole log per job.
 CURATED_CONF = "caseledger.curated.log"
 
 
@@ -43,11 +44,12 @@ def report_month_text(spark: SparkSession, month: str | None = None) -> str:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``.  Only a local session without one
-    gets a fresh temporary folder, which is then also set as checkpoint dir.
+    ``spark.checkpoint.dir`` itself, which is the same in every session, not the
+    folder that a session makes in it for its checkpoints.  Only a local session
+    without one gets a fresh temporary folder, also set as checkpoint dir.
     """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if d:
         return d.rstrip("/")
     if not sc.master.startswith("local"):
@@ -68,6 +70,6 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "caseledger-scratch", f"{name}-{uuid.uuid4().hex}")
 
 
-def curated_log_path(spark: SparkSession) -> str | None:
-    """The curated log named by ``caseledger.curated.log``, if any."""
-    return spark.conf.get(CURATED_CONF, None) or None
+def curated_log_dir(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the curated log of one data folder; no two data folders share it."""
+    return output_dir(spark, f"curated_log/{hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()}")

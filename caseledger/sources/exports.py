@@ -42,6 +42,7 @@ def split_records(body: str) -> tuple[list[str], list[list[str]]]:
     """Header and data records of one CSV body, quotes and embedded newlines respected."""
     if body.startswith("﻿"):
         body = body[1:]
+    csv.field_size_limit(2**31 - 1)  # a field may be as long as its file
     rows = list(csv.reader(io.StringIO(body, newline=""), delimiter=",", quotechar='"', doublequote=True))
     if not rows:
         return [], []

@@ -47,14 +47,15 @@ def sheet_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_log(spark: SparkSession, data_dir: str, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """Current responses (``columns`` of them) of the log in ``data_dir``.
 
-    When the session names a curated log (``caseledger.curated.log``, written
-    by ``upsert_surgery_log``) it is read directly, already one row per
-    response; otherwise the raw log is deduplicated here.
+    With the setting ``caseledger.curated.log`` at true, the curated log that
+    ``upsert_surgery_log`` wrote for this folder is read, already one row per
+    response; otherwise, or without one, the raw log is deduplicated here.
     """
-    from caseledger.operators.curate import CURATED_COLUMNS, current_responses
-    from caseledger.session import curated_log_path
+    from caseledger.operators.curate import CURATED_COLUMNS, current_responses, latest_snapshot
+    from caseledger.session import CURATED_CONF, curated_log_dir
 
-    path = curated_log_path(spark)
-    if path:
-        return spark.read.parquet(path).select(*(columns or CURATED_COLUMNS))
+    if spark.conf.get(CURATED_CONF, "false").lower() == "true":
+        path = latest_snapshot(spark, curated_log_dir(spark, data_dir))
+        if path:
+            return spark.read.parquet(path).select(*(columns or CURATED_COLUMNS))
     return current_responses(read_table(spark, data_dir, "surgery_log"), columns)

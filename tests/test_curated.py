@@ -6,8 +6,8 @@ import io
 import pytest
 
 from caseledger import jobs
-from caseledger.operators.curate import CURATED_COLUMNS, current_responses
-from caseledger.session import CURATED_CONF, output_dir
+from caseledger.operators.curate import CURATED_COLUMNS, current_responses, write_curated_log
+from caseledger.session import CURATED_CONF, curated_log_dir
 from caseledger.sources.tables import read_table
 from tests.compare import assert_same, spark_rows
 
@@ -24,7 +24,7 @@ def plan_text(df) -> str:
 @pytest.fixture(scope="module")
 def curated(spark, sf001):
     stored = jobs.upsert_surgery_log(spark, sf001)
-    return output_dir(spark, "curated_log"), stored
+    return curated_log_dir(spark, sf001), stored
 
 
 def test_curated_table_equals_raw_derivation_and_rerun_adds_nothing(spark, sf001, curated):
@@ -38,12 +38,21 @@ def test_curated_table_equals_raw_derivation_and_rerun_adds_nothing(spark, sf001
 
 @pytest.mark.parametrize("name", SAME_WITH_CURATED)
 def test_jobs_read_the_curated_log_with_equal_results(spark, sf001, curated, name):
-    path, _ = curated
     raw = spark_rows(getattr(jobs, name)(spark, sf001))
-    spark.conf.set(CURATED_CONF, path)
+    spark.conf.set(CURATED_CONF, "true")
     try:
         df = getattr(jobs, name)(spark, sf001)
         assert "max_by" not in plan_text(df)
         assert_same(spark_rows(df), raw, name)
     finally:
         spark.conf.unset(CURATED_CONF)
+
+
+def test_halves_merged_in_either_order_give_the_whole_log(spark, sf0001, tmp_path):
+    log = read_table(spark, sf0001, "surgery_log")
+    late = log.submitted_at > log.selectExpr("percentile_approx(submitted_at, 0.5)").first()[0]
+    want = spark_rows(current_responses(log).select(*CURATED_COLUMNS))
+    for name, parts in (("forward", (~late, late)), ("backward", (late, ~late))):
+        for part in parts:
+            stored = write_curated_log(log.where(part), str(tmp_path / name))
+        assert_same(spark_rows(stored), want, name)

@@ -62,3 +62,9 @@ def test_log_exports(spark):
     )
     assert rows[1].resident is None and rows[1].event_date is None
     assert rows[2].event_date is None
+
+
+def test_a_very_long_field_is_one_field():
+    from caseledger.sources.exports import split_records
+
+    assert split_records('a,b\r\n"' + "x" * 200_000 + '",1') == (["a", "b"], [["x" * 200_000, "1"]])

@@ -102,3 +102,13 @@ def test_driver_side_month_helpers():
         dates.parse_month_text("13/2023")
     assert dates.month_range((2019, 3), (2025, 2))[0] == dt.date(2019, 3, 1)
     assert len(dates.month_range((2019, 3), (2025, 2))) == 72
+
+
+def test_texts_with_a_final_line_break_are_not_dates_months_or_records(spark):
+    from caseledger.functions.dates import parse_day_first, parse_report_month
+    from caseledger.operators.quality import RECORD_PATTERN
+
+    ends = ["", "\n", "\r\n", "\u0085", "\u2028"]
+    rows = spark.createDataFrame([(i, "12/05/2021" + e, "08/2021" + e, "1234567" + e) for i, e in enumerate(ends)], "i int, d string, m string, r string")
+    got = rows.select("i", parse_day_first("d").isNotNull(), parse_report_month("m").isNotNull(), rows.r.rlike(RECORD_PATTERN)).collect()
+    assert {tuple(r) for r in got} == {(i, i == 0, i == 0, i == 0) for i in range(len(ends))}
