@@ -81,11 +81,13 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     matches = store(matches.unionByName(_short_matches(texts, items)).distinct(), "matches")
 
     # Compare the words along each match; a run of ten equal words, or a whole short item, is shared.
+    # As an argument, not inside the comparison, the text is split once for a match and not once for each word.
+    ours = "concat(array_repeat(CAST(NULL AS string), greatest(0, -at)), slice(words, greatest(at, 0) + 1, size(theirs) + least(at, 0)))"
     beside = join_small(join_small(documents, matches, "doc_id", "inner"), items, "item", "inner")
     runs = (
         beside.select("doc_id", "item_id", "at", F.col("words").alias("theirs"), passage_words(F.col("text")).alias("words"))
         .selectExpr("*", f"least({SPAN}, size(theirs)) AS span")
-        .selectExpr("doc_id", "item_id", "at", "span", "transform(theirs, (w, k) -> if(k + at >= 0 AND w <=> get(words, k + at), 1, 0)) AS same")
+        .selectExpr("doc_id", "item_id", "at", "span", f"zip_with(theirs, {ours}, (a, b) -> if(coalesce(a = b, false), 1, 0)) AS same")
         # for each word, how many equal ones end there
         .selectExpr("*", "aggregate(same, array(0), (a, x) -> concat(a, array(if(x = 1, element_at(a, -1) + 1, 0)))) AS ended")
         .selectExpr("doc_id", "item_id", "span", "filter(transform(ended, (n, k) -> if(n >= span, k + at - span, -1)), p -> p >= 0) AS starts")
