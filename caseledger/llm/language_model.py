@@ -2,9 +2,11 @@
 
 The filter holds each bigram once for every doubling of its count, so asking for
 the first, second, ... doubling until one is missing gives the count back to a
-factor of two, always from one side.  The filter has a fixed largest size and is
-broadcast.  Word counts are exact: the texts are dealt to blocks, and each block
-gets the counts of its own words.
+factor of two, always from one side.  The filter is cut into segments by key.
+Each segment has as many bits as its bigrams need and answers all texts' questions
+where it lies, so the filter grows with the corpus and no worker holds it whole.
+Word counts are exact.  Both kinds of counts go back to the blocks of texts that
+asked for them.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +26,8 @@ from caseledger.llm.tables import store
 END = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of text in a block.
 BLOCK = 16_000_000
-#: Bits in the filter for each byte of text (6 to 10 for each word), up to the limit.
-BITS_PER_BYTE = 1.25
-FILTER_LIMIT = 1 << 27
-PROBES = 3
+#: Bits in the filter for each bigram, and how many of them one doubling sets.
+BITS, PROBES = 16, 3
 #: How much a text may trust the bigram counts; its score is the mean over all.
 TRUST = (0.0, 0.1, 0.3, 0.6, 0.9)
 _PREFIX = 40
@@ -60,42 +61,34 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class BloomCounts:
-    """A filter in equal segments, chosen by a key's upper bits."""
+    """One segment of the filter: distinct keys and how often each was learned."""
 
-    def __init__(self, segment_bits: int, segments: int):
-        self.segment_bits, self.shift = segment_bits, 64 - (segments.bit_length() - 1)
-        self.data = np.zeros(0, np.uint8)
-
-    def places(self, keys: np.ndarray, doubling: int) -> Iterator[np.ndarray]:
-        """Bits in the segment for a key's count reaching 2 ** (doubling - 1); of the key, 40 bits below the segment's are used."""
-        h = _mix(((keys << np.uint64(64 - self.shift)) >> np.uint64(64 - _PREFIX)) + np.uint64(doubling * int(END) % (1 << 64)))
-        step = (h >> np.uint64(33)) | np.uint64(1)
-        for k in range(PROBES):
-            yield ((h + np.uint64(k) * step) % np.uint64(self.segment_bits)).astype(np.int64)
-
-    def segment(self, keys: np.ndarray, counts: np.ndarray) -> bytes:
-        """The bits of one segment for all its keys and their counts."""
-        bits = np.zeros(self.segment_bits, bool)
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        self.bits = np.zeros(max(64, BITS * len(keys)), bool)
         doubling = 1
         while len(keys):
-            for places in self.places(keys, doubling):
-                bits[places] = True
+            for places in self._places(keys, doubling):
+                self.bits[places] = True
             more = counts >= 1 << doubling
             keys, counts, doubling = keys[more], counts[more], doubling + 1
-        return np.packbits(bits, bitorder="little").tobytes()
-
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Each key's count, rounded down to a power of two; 0 if it isn't there."""
-        found = np.zeros(len(keys), np.int64)
-        left, doubling = np.arange(len(keys)), 1
-        while len(left) and doubling < 60:
-            base = (keys[left] >> np.uint64(self.shift)).astype(np.int64) * (self.segment_bits // 8)
+
+    def _places(self, keys: np.ndarray, doubling: int) -> Iterator[np.ndarray]:
+        """Bits that say that a key's count reaches 2 ** (doubling - 1)."""
+        h = _mix(keys + np.uint64(doubling * int(END) % (1 << 64)))
+        step = (h >> np.uint64(33)) | np.uint64(1)
+        for k in range(PROBES):
+            yield ((h + np.uint64(k) * step) % np.uint64(len(self.bits))).astype(np.int64)
+
+    def doublings(self, keys: np.ndarray) -> np.ndarray:
+        """How many doublings of each key are there; 0 if it was never learned."""
+        found = np.zeros(len(keys), np.uint8)
+        left = np.arange(len(keys))
+        while len(left) and found[left[0]] < 60:
             there = np.ones(len(left), bool)
-            for places in self.places(keys[left], doubling):
-                there &= (self.data[base + (places >> 3)] >> (places & 7).astype(np.uint8) & 1).astype(bool)
+            for places in self._places(keys[left], int(found[left[0]]) + 1):
+                there &= self.bits[places]
             left = left[there]
-            found[left] = 1 << (doubling - 1)
-            doubling += 1
+            found[left] += 1
         return found
 
 
@@ -125,12 +118,14 @@ def language_model_scores(documents: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long"), "text", F.coalesce("learn", F.lit(False)).alias("learn"))
     size = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = size // BLOCK + 1
-    segments = 1 << max(4, int(blocks).bit_length())
-    segment_bits = int(min(FILTER_LIMIT * 8, max(1 << 16, size * BITS_PER_BYTE))) // segments // 8 * 8
-    model = BloomCounts(segment_bits, segments)
-    shift = model.shift
-    edges = np.arange(1, segments, dtype=np.uint64) << np.uint64(shift)
-    kinds = pa.schema([("kind", pa.int32()), ("segment", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
+    segment_bits = max(4, int(blocks).bit_length())
+    shift = 64 - segment_bits
+    kinds = pa.schema(
+        [("kind", pa.int32()), ("segment", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()), ("tokens", pa.int64()), ("words", pa.int64())]
+    )
+
+    def as_table(rows: list[tuple]) -> pa.Table:
+        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), kinds, strict=True)], schema=kinds)
 
     def count(table: pa.Table) -> pa.Table:
         """A block's distinct words and bigrams with their counts in rows to learn from, by segment."""
@@ -140,64 +135,61 @@ def language_model_scores(documents: DataFrame) -> DataFrame:
         pairs: list[tuple] = []
         for at, part in text_slices(texts):
             tokens, lengths = _tokens(part)
-            learned = np.repeat(learn[at : at + len(part)], lengths)
-            words.append(_summed(tokens, learned.astype(np.int64)))
-            grams = _bigrams(tokens)[learned]
-            pairs.append(_summed(grams, np.ones(len(grams), np.int64)))
+            learned = np.repeat(learn[at : at + len(part)], lengths).astype(np.int64)
+            words.append(_summed(tokens, learned))
+            pairs.append(_summed(_bigrams(tokens), learned))
         rows = []
         for kind, found in enumerate((words, pairs)):
             keys, counts = _summed(*(np.concatenate(x) for x in zip(*found, strict=True)))
-            cuts = [0, *np.searchsorted(keys, edges), len(keys)]
-            for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+            segments, starts = np.unique(keys >> np.uint64(shift), return_index=True)
+            for s, a, b in zip(segments.tolist(), starts, [*starts[1:], len(keys)], strict=True):
                 data = _pack(keys[a:b], shift) if kind else keys[a:b].tobytes()
-                rows.append((kind, s, block, data, counts[a:b].astype(np.uint32).tobytes()))
-        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), kinds, strict=True)], schema=kinds)
+                rows.append((kind, s, block, data, counts[a:b].astype(np.uint32).tobytes(), None, None))
+        return as_table(rows)
 
     def total(table: pa.Table) -> pa.Table:
-        """Words: each block's list with total counts, then how many tokens and words there are.  Bigrams: the filter's segment."""
+        """What each block asked of a segment: its words with their total counts, or its bigrams' doublings in the filter."""
         kind, segment = table["kind"][0].as_py(), table["segment"][0].as_py()
         lists = [_unpack(k, segment, shift) if kind else np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
         counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32).astype(np.int64)
         keys, counts = _summed(np.concatenate(lists), counts)
+        asked = zip(table["block"].to_pylist(), lists, strict=True)
         if kind:
-            rows = [(1, segment, -1, model.segment(keys, counts), None)]
-        else:
-            rows = [(0, segment, b, k.tobytes(), counts[np.searchsorted(keys, k)].tobytes()) for b, k in zip(table["block"].to_pylist(), lists, strict=True)]
-            rows.append((2, segment, -1, None, np.array([counts.sum(), (counts > 0).sum()]).tobytes()))
-        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), kinds, strict=True)], schema=kinds)
+            bloom = BloomCounts(keys[counts > 0], counts[counts > 0])
+            return as_table([(1, segment, b, None, bloom.doublings(k).tobytes(), 0, 0) for b, k in asked])
+        rows = [(0, segment, b, k.tobytes(), counts[np.searchsorted(keys, k)].tobytes(), 0, 0) for b, k in asked]
+        rows[0] = (*rows[0][:5], int(counts.sum()), int((counts > 0).sum()))
+        return as_table(rows)
 
     dealt = documents.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)))
-    schema = "kind int, segment int, block long, keys binary, counts binary"
+    schema = "kind int, segment int, block long, keys binary, counts binary, tokens long, words long"
     learned = dealt.groupBy("block").applyInArrow(count, schema).groupBy("kind", "segment").applyInArrow(total, schema)
     learned = store(learned, "counts")
-    n, v = np.sum([np.frombuffer(r["counts"], np.int64) for r in learned.where("kind = 2").select("counts").collect()] or [[0, 0]], 0).tolist()
-    filled = {r["segment"]: r["keys"] for r in learned.where("kind = 1").select("segment", "keys").collect()}  # FILTER_LIMIT bytes at most
-    shared = documents.sparkSession.sparkContext.broadcast(b"".join(filled.get(s) or bytes(segment_bits // 8) for s in range(segments)))
-    del filled
+    n, v = learned.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
     names = ["doc_id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        model.data = np.frombuffer(shared.value, np.uint8)
-        keys = np.frombuffer(b"".join(known["keys"].to_pylist()), np.uint64)
-        counts = np.frombuffer(b"".join(known["counts"].to_pylist()), np.int64)
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order]
+        known = known.sort_by("segment")  # keys ascend from segment to segment
+        words, pairs = (known.filter(pc.equal(known["kind"], k)) for k in (0, 1))
+        keys = np.frombuffer(b"".join(words["keys"].to_pylist()), np.uint64)
+        counts = np.frombuffer(b"".join(words["counts"].to_pylist()), np.int64)
+        doublings = np.frombuffer(b"".join(pairs["counts"].to_pylist()), np.uint8)
+        parts = [_tokens(part) for _, part in text_slices(texts["text"].combine_chunks())]
+        grams = np.unique(np.concatenate([np.unique(_bigrams(tokens)) for tokens, _ in parts]))
         columns: list[tuple] = []
-        for _, part in text_slices(texts["text"].combine_chunks()):
-            tokens, lengths = _tokens(part)
+        for tokens, lengths in parts:
             starts = np.cumsum(lengths) - lengths
-            distinct, which = np.unique(tokens, return_inverse=True)
-            own = counts[np.searchsorted(keys, distinct)][which]
+            own = counts[np.searchsorted(keys, tokens)]
             before = np.concatenate([[counts[np.searchsorted(keys, END)]], own[:-1]])
             alone = (own + 0.1) / (n + 0.1 * (v + 1))
-            both = np.minimum(model.counts(_bigrams(tokens)), np.minimum(own, before))
-            after = both / np.maximum(before, 1)
+            both = (1 << doublings[np.searchsorted(grams, _bigrams(tokens))].astype(np.int64)) >> 1
+            after = np.minimum(both, np.minimum(own, before)) / np.maximum(before, 1)
             sums = np.stack([np.add.reduceat(np.log10((1 - t) * alone + t * after), starts) for t in TRUST])
             most = sums.max(0)
             columns.append((lengths, np.add.reduceat((own > 0).astype(np.int64), starts), sums[0], most + np.log10(np.mean(10 ** (sums - most), 0))))
         lengths, n_known, base, scores = (np.concatenate(c) for c in zip(*columns, strict=True))
         return pa.table([texts["doc_id"], texts["learn"], pa.array(lengths), pa.array(n_known), pa.array(np.full(len(base), n)), pa.array(base), pa.array(scores)], names=names)
 
-    lists = learned.where("kind = 0").select("block", "keys", "counts")
+    lists = learned.select("kind", "segment", "block", "keys", "counts")
     result = "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return dealt.groupBy("block").cogroup(lists.groupBy("block")).applyInArrow(score, result)
