@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseledger.llm.ngrams import character_buffers, ngram_buckets
+from caseledger.llm.shingles import text_slices
 from caseledger.llm.tables import store
 
 SIZES = (3, 4, 5)
 BITS = 18
+#: Characters looked at together; a longer text's n-grams count once for each such stretch when ratios are learned.
+BUFFER = 250_000
 
 
 @dataclass(frozen=True)
@@ -32,7 +35,7 @@ class ToxicityModel:
     bias: float
 
 
-def _present_by_buffer(texts, kept: np.ndarray | None) -> Iterator[np.ndarray]:
+def _present_by_buffer(texts: pa.Array, kept: np.ndarray | None) -> Iterator[np.ndarray]:
     """Distinct pairs of row and feature in each buffer of texts, as one number.
 
     Features are buckets, or places in ``kept``.
@@ -42,7 +45,7 @@ def _present_by_buffer(texts, kept: np.ndarray | None) -> Iterator[np.ndarray]:
         place[:] = np.arange(1 << BITS)
     else:
         place[kept] = np.arange(len(kept))
-    for codes, owner in character_buffers(texts):
+    for codes, owner in character_buffers((t.as_py() for t in texts), characters=BUFFER):
         pairs = []
         for n in SIZES:
             feature = place[ngram_buckets(codes, n, BITS)]
@@ -51,7 +54,7 @@ def _present_by_buffer(texts, kept: np.ndarray | None) -> Iterator[np.ndarray]:
         yield np.unique(np.concatenate(pairs))
 
 
-def _present(texts, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _present(texts: pa.Array, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct pairs of row and kept feature."""
     pairs = np.unique(np.concatenate([np.zeros(0, np.int64), *_present_by_buffer(texts, kept)]))
     return pairs >> BITS, pairs & ((1 << BITS) - 1)
@@ -78,7 +81,7 @@ def fit_toxicity(labelled: DataFrame, sample: int = 20_000, features: int = 4096
         both = np.zeros((2, 1 << BITS), np.int64)
         for batch in batches:
             labels = batch["label"].to_numpy()
-            for pairs in _present_by_buffer(batch["text"].to_pylist(), None):
+            for pairs in _present_by_buffer(batch["text"], None):
                 label, feature = labels[pairs >> BITS], pairs & ((1 << BITS) - 1)
                 for k in (0, 1):
                     both[k] += np.bincount(feature[label == k], minlength=1 << BITS)
@@ -101,7 +104,7 @@ def fit_toxicity(labelled: DataFrame, sample: int = 20_000, features: int = 4096
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, feature = _present(batch["text"].to_pylist(), buckets)
+            row, feature = _present(batch["text"], buckets)
             lists = np.split(feature.astype(np.int32), np.searchsorted(row, np.arange(1, batch.num_rows)))
             yield pa.record_batch([pa.array(lists, pa.list_(pa.int32())), batch["label"].cast(pa.float64())], names=["present", "label"])
 
@@ -122,8 +125,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            row, feature = _present(batch["text"].to_pylist(), model.buckets)
-            total = model.bias + np.bincount(row, model.weights[feature], batch.num_rows)
+            totals = [np.zeros(0)]
+            for _, part in text_slices(batch["text"], 1_000_000):
+                row, feature = _present(part, model.buckets)
+                totals.append(np.bincount(row, model.weights[feature], len(part)))
+            total = model.bias + np.concatenate(totals)
             yield pa.record_batch([batch["doc_id"], pa.array(1 / (1 + np.exp(-np.clip(total, -500, 500))))], names=["doc_id", "score"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
