@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseledger.llm.shingles import shingle_sets
-from caseledger.llm.tables import join_small, store
+from caseledger.llm.tables import frees_memory, join_small, store
 from caseledger.operators.graph import connected_components
 
 #: A pair at a similarity of 0.75 shares a band with a probability of 0.9997.
@@ -49,6 +49,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return np.min(parts, 0)
 
 
+@frees_memory
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     salt = np.arange(BANDS, dtype=np.uint64)
     for batch in batches:
@@ -70,6 +71,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+@frees_memory
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs (a, b) whose sketches agree often enough."""
     for batch in batches:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseledger.llm.tables import store
+from caseledger.llm.tables import frees_memory, store
 
 #: How byte-level BPE vocabularies split a text before merging bytes.
 BYTE_BPE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,6 +38,7 @@ def tokenized_pieces(documents: DataFrame, ranks: bytes, capacity: int = 2048, e
     and ids (little-endian unsigned 32-bit), and no other column.
     """
 
+    @frees_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 

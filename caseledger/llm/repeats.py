@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseledger.llm.tables import join_small, store
+from caseledger.llm.tables import frees_memory, join_small, store
 
 #: Bytes of a string that must not occur twice, and of the word that samples it.
 LENGTH, WORD = 100, 32
@@ -70,6 +70,7 @@ def sampled_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return places_, np.concatenate(hashes)[first]
 
 
+@frees_memory
 def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows(found: list) -> pa.RecordBatch:
         ids, places, hashes = zip(*found, strict=True)
@@ -90,6 +91,7 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield rows(found)
 
 
+@frees_memory
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each sampled place, the bytes of all strings around it, padded at the text's ends."""
     names = ["doc_id", "place", "word", "around", "size"]
@@ -135,6 +137,7 @@ def _repeated(table: pa.Table) -> pa.Table:
     return pa.table({"doc_id": pa.array(doc_id[who]), "start": pa.array(base + start, pa.int64()), "end": pa.array(base + end - 1 + LENGTH, pa.int64())})
 
 
+@frees_memory
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge each text's spans and take them out."""
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))

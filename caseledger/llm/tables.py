@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +39,19 @@ def join_small(big: DataFrame, small: DataFrame, on: str | list[str], how: str =
     """
     rows = small.count() if rows is None else rows
     return big.join(F.broadcast(small) if rows <= BROADCAST_ROWS else small, on, how)
+
+
+def frees_memory(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Wrap a function over batches so that its Python process hands freed memory back when it is done.
+
+    Spark keeps these processes for later tasks, beside an executor's own memory.
+    """
+
+    @wraps(work)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # with glibc
+            trim(0)
+
+    return run

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from caseledger.llm.ngrams import character_buffers, ngram_buckets
 from caseledger.llm.shingles import text_slices
-from caseledger.llm.tables import store
+from caseledger.llm.tables import frees_memory, store
 
 SIZES = (3, 4, 5)
 BITS = 18
@@ -77,6 +77,7 @@ def fit_toxicity(labelled: DataFrame, sample: int = 20_000, features: int = 4096
         share = 0.5 if not sizes else min(0.999, max(0.001, float(next(iter(sizes)))))
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(share / (1 - share))))
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = np.zeros((2, 1 << BITS), np.int64)
         for batch in batches:
@@ -122,6 +123,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
+    @frees_memory
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
