@@ -320,10 +320,17 @@ def cumulative_series_wide(spark: SparkSession, data_dir: str, month: str | None
 
 def level_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level mix per academic year, each year read from its February (full-year) report."""
-    first_year, last_year = COVERED_FIRST_MONTH[0], COVERED_LAST_MONTH[0] - 1
-    months = ReportMonths([dt.date(y + 1, 2, 1) for y in range(first_year, last_year + 1)])
-    rep = Report(spark, data_dir, months)
-    return trends.level_progression(rep.e)
+    return trends.level_progression(Report(spark, data_dir, full_year_months()).e)
+
+
+def resident_training_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every resident's surgeries by training year and specialty over all covered academic years."""
+    return trends.resident_training_record(Report(spark, data_dir, full_year_months()).e)
+
+
+def full_year_months() -> ReportMonths:
+    """The February reports, each of which covers a whole academic year."""
+    return ReportMonths([dt.date(y + 1, 2, 1) for y in range(COVERED_FIRST_MONTH[0], COVERED_LAST_MONTH[0])])
 
 
 def covered_months() -> ReportMonths:
@@ -649,7 +656,9 @@ def dropout_risk_scores(spark: SparkSession, data_dir: str, month: str | None =
 
 
 def monthly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next month's surgery count forecast per program."""
+    """Surgery count forecast per program for the month after the log's last submission."""
     from caseledger.operators.models import monthly_volume_forecast as op
 
-    return op(_current(spark, data_dir, ["response_id", "program_id", "event_date", "level"]))
+    last = read_table(spark, data_dir, "surgery_log", ["submitted_at"]).agg(F.max("submitted_at")).first()[0]
+    last_month = (last.date() if last else dt.date.today()).replace(day=1)  # an empty log has no forecasts
+    return op(_current(spark, data_dir, ["response_id", "program_id", "event_date", "level"]), last_month)

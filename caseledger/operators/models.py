@@ -7,6 +7,8 @@ driver apart from the fitted coefficients.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
@@ -136,8 +138,8 @@ def dropout_risk_scores(current: DataFrame, residents: DataFrame, resolved: Data
 LAGS = (1, 2, 3, 12)
 
 
-def monthly_series(current: DataFrame) -> DataFrame:
-    """Zero-filled calendar-month surgery counts per program, from its first to its last month.
+def monthly_series(current: DataFrame, through: dt.date | None = None) -> DataFrame:
+    """Zero-filled calendar-month surgery counts per program, from its first to its last month, or ``through`` if that is later.
 
     Each program's monthly counts are gathered into one map (one entry per
     calendar month with rows, so bounded by the span of its history, not by
@@ -149,7 +151,7 @@ def monthly_series(current: DataFrame) -> DataFrame:
     months = F.map_keys("counts")
     spine = per_program.select(
         "program_id", "counts",
-        F.explode(F.sequence(F.array_min(months), F.array_max(months), F.expr("INTERVAL 1 MONTH"))).alias("month"),
+        F.explode(F.sequence(F.array_min(months), F.greatest(F.array_max(months), F.lit(through).cast("date")), F.expr("INTERVAL 1 MONTH"))).alias("month"),
     )
     n = F.coalesce(F.try_element_at("counts", F.col("month")), F.lit(0))
     return spine.select("program_id", "month", n.cast("double").alias("n"))
@@ -163,25 +165,31 @@ def _with_lags(series: DataFrame) -> DataFrame:
     return out
 
 
-def monthly_volume_forecast(current: DataFrame) -> DataFrame:
-    """Next month's surgery count per program from lagged monthly counts (one linear model for all).
+def monthly_volume_forecast(current: DataFrame, last_month: dt.date) -> DataFrame:
+    """Surgery count per program in the month after ``last_month`` (its first day), from lagged monthly counts.
 
-    Each program's series is extended by one month; the model, fitted on every
-    month with a full set of lags, predicts that month.  Programs whose history
-    is too short for the lags fall back to their last month's count.  The
+    Every program's series runs to ``last_month``, with zeros once it stopped
+    logging; surgeries dated later are typing errors and left out.  One linear
+    model for all, fitted on every month with a full set of lags, predicts the
+    next month.  Programs whose history is too short for the lags, or all if
+    none is long enough, fall back to their last month's count.  The
     series (one row per program and month) is checkpointed, since the fit,
     the extra month and the predictions all read it.
     """
-    series = monthly_series(current).checkpoint()
-    last = series.groupBy("program_id").agg(F.max("month").alias("month"))
-    nxt = last.select("program_id", F.add_months("month", 1).alias("month"), F.lit(None).cast("double").alias("n"))
+    series = monthly_series(current.where(F.col("event_date") <= F.last_day(F.lit(last_month))), last_month).checkpoint()
+    nxt = series.select("program_id").distinct().select(
+        "program_id", F.add_months(F.lit(last_month), 1).alias("month"), F.lit(None).cast("double").alias("n")
+    )
     full = _with_lags(series.unionByName(nxt))
     lag_cols = [f"lag{k}" for k in LAGS]
     train = full.where(F.col("n").isNotNull()).dropna(subset=lag_cols)
-    assembler = VectorAssembler(inputCols=lag_cols, outputCol="features")
-    model = Pipeline(stages=[assembler, LinearRegression(featuresCol="features", labelCol="n", regParam=0.1)]).fit(train)
     target = full.where(F.col("n").isNull()).drop("n")
-    complete = model.transform(target.dropna(subset=lag_cols)).select("program_id", "month", "prediction")
-    out = target.join(complete, ["program_id", "month"], "left")
+    if train.isEmpty():
+        out = target.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        assembler = VectorAssembler(inputCols=lag_cols, outputCol="features")
+        model = Pipeline(stages=[assembler, LinearRegression(featuresCol="features", labelCol="n", regParam=0.1)]).fit(train)
+        complete = model.transform(target.dropna(subset=lag_cols)).select("program_id", "month", "prediction")
+        out = target.join(complete, ["program_id", "month"], "left")
     forecast = F.greatest(F.coalesce(F.col("prediction"), F.col("lag1"), F.lit(0.0)), F.lit(0.0))
     return out.select("program_id", "month", forecast.alias("forecast"), F.col("lag1").alias("last_n"))

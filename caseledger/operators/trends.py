@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseledger.config import COHORTS, LEVELS
+from caseledger.config import COHORTS, FULL_LEVEL, LEVELS
 from caseledger.functions.dates import academic_start, elapsed_months, month_name, year_label
 from caseledger.functions.text import percent_label, round_tenth
 from caseledger.operators.counts import KEYS, cohort_grid
@@ -195,3 +195,18 @@ def level_progression(e: DataFrame) -> DataFrame:
         "program_id", "year_label", "cohort", "n",
         *[(F.col(f"k_{c}") / F.col("n")).alias(c) for _, c in LEVELS],
     )
+
+
+def resident_training_record(e: DataFrame) -> DataFrame:
+    """Surgeries of each resident by training year and specialty, dropouts included.
+
+    ``e`` is the enriched log of reports that each cover another academic year,
+    so no surgery counts twice.  Rows without a cohort are left out; a null
+    specialty is a row of its own.
+    """
+    return e.where(F.col("cohort").isNotNull()).groupBy("program_id", "resident", "cohort", "specialty").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("level") == F.lit(FULL_LEVEL)).alias("fully_performed"),
+        F.min("event_date").alias("first_date"),
+        F.max("event_date").alias("last_date"),
+    )

@@ -71,7 +71,7 @@ def write_by_month(df: DataFrame, table_dir: str, months: ReportMonths) -> DataF
     """Replace the given months of a month-partitioned table with ``df``; returns rows per month and program.
 
     Months with rows are replaced through dynamic partition overwrite (other
-    months stay untouched), one file set per month.  A month left without
+    months stay untouched).  A month left without
     rows is overwritten with an empty file set, so a rerun also clears a
     section that became empty.  The returned counts are read back from what
     was written.
@@ -79,7 +79,7 @@ def write_by_month(df: DataFrame, table_dir: str, months: ReportMonths) -> DataF
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (
-            df.repartition("report_month")
+            df.hint("rebalance", "report_month")  # splits a large month over several writers
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("report_month")

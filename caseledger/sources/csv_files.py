@@ -25,11 +25,13 @@ LOG_FIELDS = (
     "procedure", "diagnosis", "level", "notes", "studied",
 )
 SUBMITTED_FORMAT = "dd/MM/yyyy HH:mm:ss"
+# Texts that spreadsheets write for a missing value.
+MISSING = ("NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null")
 
 
 def _read(spark: SparkSession, path: str, fields: tuple[str, ...]) -> DataFrame:
     schema = ", ".join(f"`{f}` string" for f in fields)
-    return (
+    rows = (
         spark.read.option("header", "true")
         .option("enforceSchema", "true")
         .option("multiLine", "true")
@@ -40,13 +42,19 @@ def _read(spark: SparkSession, path: str, fields: tuple[str, ...]) -> DataFrame:
         .schema(schema)
         .csv(path)
     )
+    return rows.select(*[F.when(~F.col(f).isin(*MISSING), F.col(f)).alias(f) for f in fields], _line_id())
+
+
+def _line_id() -> F.Column:
+    """A number for each line that differs between files, so sheets of several programs can be put together."""
+    return F.xxhash64(F.col("_metadata.file_path"), F.monotonically_increasing_id()).alias("line_id")
 
 
 def read_roster_csv(spark: SparkSession, path: str, program_id: int) -> DataFrame:
     """Roster sheet(s) at ``path`` as residents rows of one program."""
     r = _read(spark, path, ROSTER_FIELDS)
     return r.select(
-        F.monotonically_increasing_id().alias("roster_id"),
+        F.xxhash64(F.lit(program_id), "line_id").alias("roster_id"),
         F.lit(program_id).cast("bigint").alias("program_id"),
         *ROSTER_FIELDS,
         F.lit(None).cast("string").alias("email"),
@@ -58,7 +66,7 @@ def read_log_csv(spark: SparkSession, path: str, program_id: int) -> DataFrame:
     r = _read(spark, path, LOG_FIELDS)
     submitted = F.try_to_timestamp(F.col("submitted_raw"), F.lit(SUBMITTED_FORMAT)).cast("timestamp_ntz")
     return r.select(
-        F.monotonically_increasing_id().alias("response_id"),
+        F.xxhash64(F.lit(program_id), "line_id").alias("response_id"),
         submitted.alias("submitted_at"),
         *[c for c in LOG_FIELDS if c != "submitted_raw"],
         F.lit(program_id).cast("bigint").alias("program_id"),

@@ -60,3 +60,12 @@ def test_csv_sheets_round_trip_into_the_report(spark):
     assert got == {("Ana de Sa", 1)}
     dropped = {(x.resident, x.n) for x in counts.ytd_dropout_counts(e).collect()}
     assert dropped == {("Caio", 1)}
+
+
+def test_sheets_of_two_programs_keep_every_response(spark):
+    folder = tempfile.mkdtemp(prefix="sheets-")
+    text = "\r\n".join([csv_line(LOG_HEADER)] + [csv_line(r) for r in LOG_ROWS] + [csv_line([*LOG_ROWS[0][:2], "NA", *LOG_ROWS[0][3:]])])
+    logs = [read_log_csv(spark, write(folder, f"log{p}.csv", text), program_id=p) for p in (1, 2)]
+    current = current_responses(logs[0].unionByName(logs[1]))
+    assert current.count() == 8
+    assert current.where("resident IS NULL").count() == 2
