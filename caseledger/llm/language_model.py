@@ -148,7 +148,7 @@ def language_model_scores(documents: DataFrame) -> DataFrame:
         return as_table(rows)
 
     def total(table: pa.Table) -> pa.Table:
-        """What each block asked of a segment: its words with their total counts, or its bigrams' doublings in the filter."""
+        """What each block asked of a segment: its words' total counts, or its bigrams' doublings in the filter."""
         kind, segment = table["kind"][0].as_py(), table["segment"][0].as_py()
         lists = [_unpack(k, segment, shift) if kind else np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
         counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32).astype(np.int64)
@@ -157,7 +157,7 @@ def language_model_scores(documents: DataFrame) -> DataFrame:
         if kind:
             bloom = BloomCounts(keys[counts > 0], counts[counts > 0])
             return as_table([(1, segment, b, None, bloom.doublings(k).tobytes(), 0, 0) for b, k in asked])
-        rows = [(0, segment, b, k.tobytes(), counts[np.searchsorted(keys, k)].tobytes(), 0, 0) for b, k in asked]
+        rows = [(0, segment, b, None, counts[np.searchsorted(keys, k)].tobytes(), 0, 0) for b, k in asked]
         rows[0] = (*rows[0][:5], int(counts.sum()), int((counts > 0).sum()))
         return as_table(rows)
 
@@ -169,20 +169,20 @@ def language_model_scores(documents: DataFrame) -> DataFrame:
     names = ["doc_id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        known = known.sort_by("segment")  # keys ascend from segment to segment
-        words, pairs = (known.filter(pc.equal(known["kind"], k)) for k in (0, 1))
-        keys = np.frombuffer(b"".join(words["keys"].to_pylist()), np.uint64)
-        counts = np.frombuffer(b"".join(words["counts"].to_pylist()), np.int64)
-        doublings = np.frombuffer(b"".join(pairs["counts"].to_pylist()), np.uint8)
+        known = known.sort_by("segment")  # so the counts are in the order of the block's distinct words and bigrams
+        words, pairs = (b"".join(known.filter(pc.equal(known["kind"], k))["counts"].to_pylist()) for k in (0, 1))
         parts = [_tokens(part) for _, part in text_slices(texts["text"].combine_chunks())]
-        grams = np.unique(np.concatenate([np.unique(_bigrams(tokens)) for tokens, _ in parts]))
+        tokens = np.concatenate([tokens for tokens, _ in parts])
+        all_own = np.frombuffer(words, np.int64)[np.unique(tokens, return_inverse=True)[1]]
+        doublings = np.frombuffer(pairs, np.uint8)[np.unique(_bigrams(tokens), return_inverse=True)[1]]
         columns: list[tuple] = []
-        for tokens, lengths in parts:
+        at = 0
+        for part, lengths in parts:
+            own, both = all_own[at : at + len(part)], (1 << doublings[at : at + len(part)].astype(np.int64)) >> 1
+            at += len(part)
             starts = np.cumsum(lengths) - lengths
-            own = counts[np.searchsorted(keys, tokens)]
-            before = np.concatenate([[counts[np.searchsorted(keys, END)]], own[:-1]])
+            before = np.concatenate([own[-1:], own[:-1]])  # the last token is an end, as before the first one
             alone = (own + 0.1) / (n + 0.1 * (v + 1))
-            both = (1 << doublings[np.searchsorted(grams, _bigrams(tokens))].astype(np.int64)) >> 1
             after = np.minimum(both, np.minimum(own, before)) / np.maximum(before, 1)
             sums = np.stack([np.add.reduceat(np.log10((1 - t) * alone + t * after), starts) for t in TRUST])
             most = sums.max(0)
@@ -190,6 +190,6 @@ def language_model_scores(documents: DataFrame) -> DataFrame:
         lengths, n_known, base, scores = (np.concatenate(c) for c in zip(*columns, strict=True))
         return pa.table([texts["doc_id"], texts["learn"], pa.array(lengths), pa.array(n_known), pa.array(np.full(len(base), n)), pa.array(base), pa.array(scores)], names=names)
 
-    lists = learned.select("kind", "segment", "block", "keys", "counts")
+    lists = learned.select("kind", "segment", "block", "counts")
     result = "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return dealt.groupBy("block").cogroup(lists.groupBy("block")).applyInArrow(score, result)
