@@ -553,6 +553,14 @@ def load_log_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- whole reports
 
+def report_from_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a whole report for every exported log sheet and return its residents' counts."""
+    from caseledger.plans.sheets import report_from_sheets as op
+    from caseledger.session import output_dir
+
+    return op(read_table(spark, data_dir, "sheet_exports"), output_dir(spark, "sheet_reports"))
+
+
 def monthly_program_report(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     """Write every section of the month's report; rows written per program and section."""
     from caseledger.plans.report import monthly_program_report as op

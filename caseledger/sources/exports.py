@@ -51,16 +51,14 @@ def split_records(body: str) -> tuple[list[str], list[list[str]]]:
 
 def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        out = {"export_id": [], "program_id": [], "line_no": [], "header": [], "fields": []}
         for export_id, program_id, body in zip(pdf["export_id"], pdf["program_id"], pdf["body"]):
             header, records = split_records(body or "")
-            for i, rec in enumerate(records, start=1):
-                out["export_id"].append(export_id)
-                out["program_id"].append(program_id)
-                out["line_no"].append(i)
-                out["header"].append(header)
-                out["fields"].append(rec)
-        yield pd.DataFrame(out)
+            if records:  # a frame without rows has no list type
+                n = len(records)
+                yield pd.DataFrame({
+                    "export_id": [export_id] * n, "program_id": [program_id] * n, "line_no": range(1, n + 1),
+                    "header": [header] * n, "fields": records,
+                })
 
 
 def export_records(exports: DataFrame, kind: str) -> DataFrame:
