@@ -594,18 +594,20 @@ def late_row_restatement(spark: SparkSession, data_dir: str, month: str | None =
 
 # ---------------------------------------------------------------- streams
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    from caseledger.session import scratch_dir
+def _stream_dirs(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
+    from caseledger.session import stream_dir
 
-    base = scratch_dir(spark, name)
+    base = stream_dir(spark, name, data_dir)
     return base + "/table", base + "/checkpoint"
 
 
 def _run_log_upkeep(spark: SparkSession, data_dir: str) -> str:
     from caseledger.streaming.log_stream import log_stream, start_log_upkeep
 
-    table, ckpt = _stream_dirs(spark, "log-upkeep")
-    q = start_log_upkeep(log_stream(spark, data_dir), table, ckpt, covered_months())
+    months = covered_months()
+    covered = f"log-upkeep-{months.months[0]:%Y%m}-{months.months[-1]:%Y%m}"  # totals hold these months only
+    table, ckpt = _stream_dirs(spark, covered, data_dir)
+    q = start_log_upkeep(log_stream(spark, data_dir), table, ckpt, months)
     q.awaitTermination()
     return table
 
@@ -636,7 +638,7 @@ def stream_duplicate_suppression(spark: SparkSession, data_dir: str) -> DataFram
     """Pass the response stream on with exact re-deliveries removed."""
     from caseledger.streaming.log_stream import log_stream, start_duplicate_suppression
 
-    out, ckpt = _stream_dirs(spark, "dedup")
+    out, ckpt = _stream_dirs(spark, "dedup", data_dir)
     start_duplicate_suppression(log_stream(spark, data_dir), out, ckpt).awaitTermination()
     return spark.read.parquet(out)
 

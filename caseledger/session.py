@@ -6,6 +6,8 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -70,6 +72,32 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "caseledger-scratch", f"{name}-{uuid.uuid4().hex}")
 
 
+def _folder_key(data_dir: str) -> str:
+    return hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()
+
+
 def curated_log_dir(spark: SparkSession, data_dir: str) -> str:
     """Folder of the curated log of one data folder; no two data folders share it."""
-    return output_dir(spark, f"curated_log/{hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()}")
+    return output_dir(spark, f"curated_log/{_folder_key(data_dir)}")
+
+
+def stream_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Folder of one stream's table and progress over one data folder.
+
+    It is the same in every session, so a stream started again resumes.
+    """
+    return output_dir(spark, f"streams/{name}/{_folder_key(data_dir)}")
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for a while, then restore it."""
+    own = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, own)

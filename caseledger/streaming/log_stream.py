@@ -33,11 +33,16 @@ from pyspark.sql.streaming import StreamingQuery
 from caseledger.config import FULL_LEVEL
 from caseledger.operators.curate import CURATED_COLUMNS, current_responses
 from caseledger.operators.periods import ReportMonths
+from caseledger.session import setting
 from caseledger.sources.tables import table_path
 
 DEDUP_COLUMNS = ("response_id", "submitted_at", "program_id", "resident", "surgery_date", "specialty", "level")
 # Hash buckets of the change log; a micro-batch reads the buckets of its responses only.
 CHANGE_BUCKETS = 64
+STATE_ON_DISK = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+)
 
 
 def change_bucket(response_id: F.Column, buckets: int = CHANGE_BUCKETS) -> F.Column:
@@ -204,15 +209,17 @@ def start_duplicate_suppression(stream: DataFrame, out_dir: str, checkpoint_dir:
     """Pass each distinct (response_id, submitted_at) version on once, into a Parquet file sink.
 
     The de-duplication state keeps every version key seen, with no watermark,
-    so a copy arriving long after the first delivery is still suppressed; the
+    so a copy arriving long after the first delivery is still suppressed.  The
+    state lies on disk, as it may outgrow an executor's memory; the
     file sink's commit log makes a restart neither lose nor repeat output.
     """
     distinct = stream.select(*DEDUP_COLUMNS).dropDuplicates(["response_id", "submitted_at"])
-    return (
+    writer = (
         distinct.writeStream.format("parquet")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
+    with setting(stream.sparkSession, *STATE_ON_DISK):
+        return writer.start()
