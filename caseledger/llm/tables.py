@@ -4,36 +4,20 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from functools import wraps
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseledger.session import scratch_dir
+from caseledger.session import scratch_dir, setting
 
 #: Rows of a few numbers each that a join may broadcast: about 16 MB.
 BROADCAST_ROWS = 400_000
-#: Setting for the size of the batches that Python steps receive, and its value while tables are stored.
+#: Setting for the size of the batches that Python steps receive, and its value while tables are stored, however long the texts.
 BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
-@contextmanager
-def _small_batches(spark: SparkSession) -> Iterator[None]:
-    """Send Python steps batches of a few megabytes, however long the texts; then restore the session's own size."""
-    key, size = BATCH_BYTES
-    own = spark.conf.get(key, None)
-    spark.conf.set(key, size)
-    try:
-        yield
-    finally:
-        if own is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, own)
-
-
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back.
 
@@ -42,7 +26,7 @@ def store(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_dir(spark, name)
-    with _small_batches(spark):
+    with setting(spark, *BATCH_BYTES):
         df.write.parquet(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
