@@ -15,7 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseledger.llm.shingles import shingle_sets
@@ -29,6 +29,11 @@ CIRCLE_BITS = 20
 #: Estimated similarity from which texts in one band belong to a candidate
 #: group; the estimate has a standard deviation of 0.04.
 LOOSE = 0.45
+#: Agreement of a text's sketch with another one's from which the other stands in
+#: for it: what agrees with the text by 0.6 or more then agrees with the other by LOOSE.
+CLOSE = 0.85
+#: Sketches of one band that one task compares with as many others.
+SKETCHES = 4_000
 #: Shingles that one task compares with as many others.
 BLOCK = 1_000_000
 
@@ -72,11 +77,71 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 @frees_memory
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b) whose sketches agree often enough."""
+def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The share in which the sketches of each pair (a, b) agree."""
     for batch in batches:
-        one, two = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for c in ("sketch", "other"))
-        yield batch.select(["a", "b"]).filter(pa.array((one == two).mean(1) >= LOOSE))
+        one, two = (_sketches(batch[c]) for c in ("sketch", "other"))
+        yield pa.record_batch([batch["a"], batch["b"], pa.array((one == two).mean(1))], names=["a", "b", "agreement"])
+
+
+def _sketches(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+
+
+def _met(table: pa.Table) -> pa.Table:
+    """Links that connect texts of one band as all pairs of a text in turn and an agreeing other would.
+
+    A text whose sketch is close to one that had its turn needs none of its own.
+    """
+    table = table.sort_by("a")
+    turn = table["turn"].to_numpy()
+    ids, sketches = table["a"].to_numpy(), _sketches(table["sketch"])
+    others, other_ids, turns, turn_ids = sketches[~turn], ids[~turn], sketches[turn], ids[turn]
+    group, waiting, found = np.arange(len(others)), np.ones(len(turns), bool), []
+    for k, one in enumerate(turns):
+        if waiting[k]:
+            agreeing = np.flatnonzero((others == one).mean(1) >= LOOSE)
+            groups, member = np.unique(group[agreeing], return_index=True)
+            found += [(turn_ids[k], other_ids[m]) for m in agreeing[member]]
+            if len(groups) > 1:
+                group[np.isin(group, groups)] = groups[0]
+            waiting &= (turns == one).mean(1) < CLOSE
+    a, b = zip(*found, strict=True) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _candidates(alike: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all texts with a common band and agreeing sketches.
+
+    Every text is compared with the least one of each of its bands.  Those that
+    this head rejects are compared with the band's other texts, except those so
+    close to the head that nothing it rejects can be like them.
+    """
+    banded = alike.select(F.col("first").alias("a"), F.explode("bands").alias("band"))
+    heads = store(banded.groupBy("band").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "bands")
+    headed = store(join_small(banded, heads, "band", "inner").where("a <> b"), "headed")
+    sketches = alike.select("first", "sketch")
+    rows = 5 * alike.count()  # a sketch is as large as several numbers
+    pairs = headed.select("a", "b").distinct()
+    pairs = join_small(join_small(pairs, sketches.toDF("a", "sketch"), "a", "inner", rows), sketches.toDF("b", "other"), "b", "inner", rows)
+    compared = store(pairs.mapInArrow(_agreement, "a long, b long, agreement double"), "agreement")
+
+    far = F.col("agreement") < LOOSE
+    apart = store(join_small(headed, compared.where(F.col("agreement") < CLOSE), ["a", "b"], "inner").select("a", "band", far.alias("turn")), "apart")
+    blocks = apart.groupBy("band").agg(F.count_if("turn").alias("turns"), F.count(F.lit(1)).alias("others")).where("turns > 0 AND others > 1")
+    blocks = store(blocks.select("band", *(F.ceil(F.col(c) / SKETCHES).cast("int").alias(c) for c in ("turns", "others"))), "band-blocks")
+    dealt = join_small(apart, blocks, "band", "inner")
+
+    def own(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("a"), F.col(blocks)).cast("int")
+
+    def each(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    turns = dealt.where("turn").select("a", "band", "turn", own("turns").alias("i"), each("others").alias("j"))
+    others = dealt.select("a", "band", F.lit(False).alias("turn"), each("turns").alias("i"), own("others").alias("j"))
+    met = join_small(turns.unionByName(others), sketches.toDF("a", "sketch"), "a", "inner", rows).groupBy("band", "i", "j").applyInArrow(_met, "a long, b long")
+    return compared.where(~far).select("a", "b").unionByName(met)
 
 
 def links_within(sets: list[np.ndarray], percent: int = 75) -> Iterator[tuple[int, int]]:
@@ -130,14 +195,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     alike = signed.where("n_shingles > 0").groupBy("content", "bands", "sketch", "n_shingles").agg(F.min("doc_id").alias("first"))
     alike = store(alike.where("first IS NOT NULL"), "contents")
 
-    # In each band's group of agreeing texts, all are candidates with the least one.
-    banded = alike.select("first", F.explode("bands").alias("band"))
-    heads = store(banded.groupBy("band").agg(F.min("first").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "bands")
-    pairs = join_small(banded, heads, "band", "inner").where("first <> head").select(F.col("first").alias("a"), F.col("head").alias("b")).distinct()
-    sketches = alike.select("first", "sketch")
-    rows = 5 * alike.count()  # a sketch is as large as several numbers
-    compared = join_small(join_small(pairs, sketches.toDF("a", "sketch"), "a", "inner", rows), sketches.toDF("b", "other"), "b", "inner", rows)
-    groups = connected_components(compared.mapInArrow(_similar, "a long, b long"))
+    groups = connected_components(_candidates(alike))
 
     # A group's texts are dealt to blocks, and each pair of blocks is one task's work.
     members = store(groups.join(alike.select(F.col("first").alias("node"), "n_shingles"), "node"), "members")

@@ -7,14 +7,17 @@ import random
 import re
 import zipfile
 from collections import Counter
+from itertools import permutations
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from caseledger.llm import contamination, language, language_model, near_duplicates, packing, quality_rules, repeats, sharding, toxicity, web_archives
 from caseledger.llm.queries import vocabulary_ranks
+from caseledger.llm.shingles import shingle_sets
 
 rng = random.Random(3)
 WORDS = [a + b for a in "ka lo mi ru te zo".split() for b in "na pe si tu vo".split()]
@@ -91,6 +94,21 @@ def test_near_duplicates_match_all_pairs(documents, texts):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in rows} == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_near_duplicates_meet_though_unlike_texts_head_their_bands(spark):
+    """Each band of a text is headed by a short one made of just the shingles that decide this band."""
+    words = [f"w{i}" for i in range(300)]
+    windows = [" ".join(words[k : k + 5]) for k in range(296)]
+    ranks = np.stack([near_duplicates.signature(s) for s in shingle_sets(pa.array(windows))])
+    heads = []
+    for band in np.arange(ranks.shape[1]).reshape(near_duplicates.BANDS, -1):
+        orders = permutations(windows[k] for k in set(ranks[:, band].argmin(0).tolist()))
+        made = (" ".join(order) for order in orders)
+        heads.append(next(t for t in made if (near_duplicates.signature(next(iter(shingle_sets(pa.array([t])))))[band] == ranks[:, band].min(0)).all()))
+    rows = [*enumerate(heads), (100, " ".join(words)), (101, " ".join(words[:-1])), (102, " ".join(words[1:]))]
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[100] == found[101] == found[102] == 100
+
+
 def test_repeats_match_all_strings(documents, texts):
     seen: set[bytes] = set()
     want = {}
