@@ -596,8 +596,11 @@ def late_row_restatement(spark: SparkSession, data_dir: str, month: str | None =
 
 def _stream_dirs(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
     from caseledger.session import stream_dir
+    from caseledger.sources.tables import table_path
+    from caseledger.streaming.log_stream import file_version
 
-    base = stream_dir(spark, name, data_dir)
+    version = file_version(spark, table_path(data_dir, "surgery_log"))  # a replaced log is read in full
+    base = stream_dir(spark, name, data_dir, version)
     return base + "/table", base + "/checkpoint"
 
 

@@ -81,12 +81,12 @@ def curated_log_dir(spark: SparkSession, data_dir: str) -> str:
     return output_dir(spark, f"curated_log/{_folder_key(data_dir)}")
 
 
-def stream_dir(spark: SparkSession, name: str, data_dir: str) -> str:
-    """Folder of one stream's table and progress over one data folder.
+def stream_dir(spark: SparkSession, name: str, data_dir: str, version: str = "") -> str:
+    """Folder of one stream's table and progress over one version of a data folder.
 
     It is the same in every session, so a stream started again resumes.
     """
-    return output_dir(spark, f"streams/{name}/{_folder_key(data_dir)}")
+    return output_dir(spark, f"streams/{name}/{_folder_key(data_dir)}{version}")
 
 
 @contextmanager

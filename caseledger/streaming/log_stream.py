@@ -65,6 +65,15 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """Length and modification time of a single file; empty for a folder, whose files are known by name."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p) or fs.getFileStatus(p).isDirectory():
+        return ""
+    status = fs.getFileStatus(p)
+    return f"-{status.getLen()}-{status.getModificationTime()}"
+
+
 def log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The surgery log as a file stream.
 

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from caseledger import jobs
@@ -28,3 +29,20 @@ def test_a_second_run_reads_only_new_files(spark, sf0001, tmp_path):
         assert sorted(f.name for f in commits.iterdir() if f.name.isdigit()) == ["0", "1"]  # the third run had no batch
     finally:
         spark.conf.unset(OUTPUT_CONF)
+
+
+def test_a_replaced_log_file_is_read_in_full(spark, sf0001, tmp_path):
+    log = pq.read_table(os.path.join(sf0001, "surgery_log.parquet"))
+    data = tmp_path / "data"
+    data.mkdir()
+    spark.conf.set(OUTPUT_CONF, str(tmp_path / "out"))
+    try:
+        for part in (log.slice(0, 100), log):
+            pq.write_table(part, data / "surgery_log.parquet")
+            curated = jobs.stream_surgery_log_upsert(spark, str(data))
+            passed = jobs.stream_duplicate_suppression(spark, str(data))
+            rows = part.select(["response_id", "submitted_at"]).to_pylist()
+            assert curated.count() == len({r["response_id"] for r in rows})
+            assert passed.count() == len({tuple(r.values()) for r in rows})
+    finally:
+        spark.conf.unset(OUTPUT_CONF)
