@@ -24,6 +24,9 @@ from caseledger.llm.tables import frees_memory, store
 #: How byte-level BPE vocabularies split a text before merging bytes.
 BYTE_BPE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The vocabulary's token for the end of a text, which texts can hold too, and its id.
+END_OF_TEXT = {"<|endoftext|>": 50256}
+
 #: Rows of one length are numbered in so many independent groups.
 NUMBERING_GROUPS = 64
 
@@ -32,7 +35,7 @@ def tokenized_pieces(documents: DataFrame, ranks: bytes, capacity: int = 2048, e
     """Token ids of every whole text, cut into pieces of at most ``capacity``.
 
     ``ranks`` is the content of a rank file (base64 token and id per line).
-    ``end_id`` follows each text.  Only a longer text is cut; its first piece
+    ``<|endoftext|>`` in a text is one token.  ``end_id`` follows each text.  Only a longer text is cut; its first piece
     takes the remainder, the others are full.  Null and empty texts give one
     piece that holds the end id alone.  Returns doc_id, piece, start, length
     and ids (little-endian unsigned 32-bit), and no other column.
@@ -43,12 +46,12 @@ def tokenized_pieces(documents: DataFrame, ranks: bytes, capacity: int = 2048, e
         import tiktoken
 
         table = {base64.b64decode(t): int(i) for t, i in (x.split() for x in ranks.splitlines() if x)}
-        encoding = tiktoken.Encoding("ranks", pat_str=BYTE_BPE_SPLIT, mergeable_ranks=table, special_tokens={})
+        encoding = tiktoken.Encoding("ranks", pat_str=BYTE_BPE_SPLIT, mergeable_ranks=table, special_tokens=END_OF_TEXT)
         for batch in batches:
             rows: list[tuple] = []
             size = 0
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), end_id], "<u4")
+                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
                 ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                 start = 0
                 for piece, end in enumerate(ends):

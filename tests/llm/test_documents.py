@@ -33,7 +33,7 @@ def texts() -> dict[int, str | None]:
     near = long.split()
     near[100] = "changed"
     rows = [None, "", " \t\n", "one", "ÀÉ ß 語 x", "a\n\na\nb a b a b a", "z" * 500, long, long, " ".join(near), passage, prose(30) + " " + passage + " " + prose(30)]
-    return dict(enumerate(rows + [prose(n) for n in (1, 4, 5, 9, 10, 60, 200)]))
+    return dict(enumerate(rows + [prose(n) for n in (1, 4, 5, 9, 10, 60, 200)] + ["ka <|endoftext|> lo<|endoftext|>"]))
 
 
 @pytest.fixture(scope="module")
