@@ -3,8 +3,9 @@
 Every 100-byte string is represented by one suffix inside it, at its least
 hashed 32-byte word.  Equal strings choose it alike, so only the sampled
 suffixes have to be sorted; the order of all strings around one of them is
-derived from its neighbourhood.  Sorting and grouping are Spark's, on disk when
-memory is short, and no task holds more than a bounded share of the corpus.
+derived from its neighbourhood.  The strings of very frequent words are compared
+by their hashes instead, so that no word's suffixes must fit in one task.  Sorting
+and grouping are Spark's, on disk when memory is short.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ _BUFFER = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 #: Sampled suffixes that one task compares.
 _BUCKET = 100_000
+#: Occurrences from which a word's strings are compared by their hashes.
+FREQUENT = 10_000
 
 
 @cache
@@ -38,19 +41,18 @@ def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.random.default_rng(9).integers(0, 1 << 63, 256, np.uint64), *powers
 
 
-def _word_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the 32 bytes from each place on."""
+def _word_hashes(data: np.ndarray, width: int = WORD) -> np.ndarray:
+    """A hash of the ``width`` bytes from each place on."""
     values, powers, inverse = _tables()
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * powers[: len(data)], dtype=np.uint64)])
-    h = (sums[WORD:] - sums[:-WORD]) * inverse[: len(data) - WORD + 1]
+    h = (sums[width:] - sums[:-width]) * inverse[: len(data) - width + 1]
     h ^= h >> np.uint64(32)
     h *= np.uint64(0xD6E8FEB86659FD93)
     return h ^ (h >> np.uint64(32))
 
 
-def sampled_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the words that sample the strings of a text, ascending, and their hashes."""
-    places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+def _choices(text: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """By stretches of a text: where it starts, its bytes, its words' hashes, and the word that samples each string."""
     step = _BUFFER - LENGTH
     for at in range(0, len(text) - LENGTH + 1, step):
         data = np.frombuffer(text[at : at + step + LENGTH - 1], np.uint8)
@@ -61,8 +63,15 @@ def sampled_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
             more = min(width, _BEFORE + 1 - width)
             least = np.minimum(least[:-more], least[more:])
             width += more
+        yield at, data, h, (least & np.uint64(_BUFFER - 1)).astype(np.int64)
+
+
+def sampled_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the words that sample the strings of a text, ascending, and their hashes."""
+    places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for at, _, h, choice in _choices(text):
         chosen = np.zeros(len(h), bool)
-        chosen[(least & np.uint64(_BUFFER - 1)).astype(np.int64)] = True
+        chosen[choice] = True
         found = np.flatnonzero(chosen)
         places.append(found + at)
         hashes.append(h[found])
@@ -108,6 +117,33 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], names=names)
 
 
+@frees_memory
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Start and hash of each string that is sampled by one of the given places of its text."""
+    for batch in batches:
+        for doc_id, text, places in zip(batch["doc_id"].to_pylist(), batch["text"], batch["places"], strict=True):
+            places = places.values.to_numpy()
+            for at, data, _, choice in _choices(text.as_py()):
+                start = np.flatnonzero(np.isin(choice + at, places))
+                string = _word_hashes(data, LENGTH)[start].view(np.int64)
+                yield pa.record_batch([pa.array(np.full(len(start), doc_id, np.int64)), pa.array(start + at), pa.array(string)], names=["doc_id", "start", "string"])
+
+
+def _repeated_strings(originals: DataFrame, places: DataFrame) -> DataFrame:
+    """Spans whose strings occur earlier, of the strings sampled at ``places`` (doc_id and an array).
+
+    The earliest place of each string is found by partial aggregates, and only
+    strings that occur twice are joined back, so a common one is no task's burden.
+    """
+    strings = join_small(originals, places, "doc_id", "inner", rows=places.count() * 20).select("doc_id", "text", "places")
+    strings = strings.mapInArrow(_strings, "doc_id long, start long, string long")
+    place = F.struct("doc_id", "start")
+    firsts = store(strings.groupBy("string").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "strings")
+    later = join_small(strings, firsts, "string", "inner").where(place > F.col("first")).select("doc_id", "start")
+    run = F.col("start") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("start"))  # the same for starts in a row
+    return later.withColumn("run", run).groupBy("doc_id", "run").agg(F.min("start").alias("start"), (F.max("start") + LENGTH).alias("end")).select("doc_id", "start", "end")
+
+
 def _repeated(table: pa.Table) -> pa.Table:
     """Spans of bytes whose strings occur earlier, from all suffixes with the same sampled words."""
     table = table.sort_by([("doc_id", "ascending"), ("place", "ascending")])
@@ -174,13 +210,19 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     copies = store(named.join(firsts, "content").where("doc_id > first").select("doc_id", F.lit(0).cast("long").alias("start"), "end"), "copies")
     originals = join_small(long, copies.select("doc_id"), "doc_id", "left_anti")
 
-    samples = originals.mapInArrow(_samples, "doc_id long, place int, word long")
-    twice = samples.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("word"))).where("n > 1")
-    by_text = store(twice.groupBy("doc_id").agg(F.collect_list(F.struct("place", "word")).alias("samples")), "samples")
+    samples = store(originals.mapInArrow(_samples, "doc_id long, place int, word long"), "words")
+    words = store(samples.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-words")
+    frequent = F.col("n") >= FREQUENT
+    twice = join_small(samples, words, "word", "inner").groupBy("doc_id")
+    sampled = twice.agg(F.collect_list(F.when(~frequent, F.struct("place", "word"))).alias("samples"), F.collect_list(F.when(frequent, F.col("place").cast("long"))).alias("places"))
+    sampled = store(sampled, "samples")
+    by_text = sampled.where(F.size("samples") > 0).select("doc_id", "samples")
     n = by_text.agg(F.coalesce(F.sum(F.size("samples")), F.lit(0))).first()[0]
     around = join_small(originals, by_text, "doc_id", "inner", rows=n // 2).mapInArrow(_surroundings, "doc_id long, place long, word long, around binary, size long")
     buckets = around.withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(n // _BUCKET + 1)))
     spans = buckets.groupBy("bucket").applyInArrow(_repeated, "doc_id long, start long, end long").unionByName(copies)
+    if not words.where(frequent).isEmpty():
+        spans = spans.unionByName(_repeated_strings(originals, sampled.where(F.size("places") > 0).select("doc_id", "places")))
     found = store(spans.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("found")), "spans")
     rows = found.agg(F.coalesce(F.sum(F.size("found")), F.lit(0))).first()[0]
     return join_small(texts, found, "doc_id", rows=rows // 2).select("doc_id", "text", "found").mapInArrow(_cut, "doc_id long, spans array<struct<start: long, end: long>>, kept binary")

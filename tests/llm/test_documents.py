@@ -124,6 +124,19 @@ def test_repeats_match_all_strings(documents, texts):
     assert {r["doc_id"]: bytes(r["kept"]) for r in rows} == want
 
 
+def test_frequent_words_give_the_same_repeats(documents, monkeypatch):
+    def removed():
+        return {r["doc_id"]: (r["spans"], bytes(r["kept"])) for r in repeats.remove_repeats(documents).collect()}
+
+    def fail(table):
+        raise AssertionError("all suffixes of a frequent word in one task")
+
+    want = removed()
+    monkeypatch.setattr(repeats, "FREQUENT", 2)
+    monkeypatch.setattr(repeats, "_repeated", fail)
+    assert removed() == want
+
+
 def test_benchmark_hits_match_all_windows(spark, documents, texts):
     def split(t):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
