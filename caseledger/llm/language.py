@@ -33,10 +33,11 @@ class LanguageModel:
 def _trigrams(texts, rows: int) -> Iterator[tuple[int, np.ndarray]]:
     """First row and trigram counts (rows x buckets) of each buffer of texts."""
     for codes, owner in character_buffers(texts, rows=rows):
+        codes, owner = np.append(np.uint32(32), codes), np.append(owner[0], owner)  # a gap before the first text too
         codes = np.where(codes < 128, _ASCII[np.minimum(codes, 127)], codes)
         used = np.flatnonzero(codes[1:-1] != 32)
         first = int(owner[0])
-        cells = (owner[used] - first) * (1 << BITS) + ngram_buckets(codes, 3, BITS)[used]
+        cells = (owner[used + 1] - first) * (1 << BITS) + ngram_buckets(codes, 3, BITS)[used]
         n = int(owner[-1]) - first + 1
         yield first, np.bincount(cells, minlength=n << BITS).reshape(n, -1)
 

@@ -216,6 +216,11 @@ def test_toxicity_and_language_on_held_out_texts(spark):
     assert len(language.identify_languages(mixed, language.fit_languages(train)).first()["languages"]) == 2
 
 
+def test_trigrams_belong_to_the_text_of_their_middle_letter():
+    ((first, counts),) = language._trigrams(["a", "1", "b 2", "abc"], 512)
+    assert first == 0 and counts.sum(1).tolist() == [1, 0, 1, 3]
+
+
 def test_archives_round_trip(spark, documents, texts, tmp_path):
     pages = documents.select(F.col("doc_id").alias("page_id"), F.lit("http://a.example/ü b\n").alias("url"), F.col("text").alias("html"))
     web_archives.write_packages(pages, str(tmp_path / "out"))
