@@ -74,7 +74,7 @@ def fit_languages(documents: DataFrame, per_language: int = 5000) -> LanguageMod
     return LanguageModel(languages, table / table.sum(1, keepdims=True))
 
 
-def mixtures(counts: np.ndarray, trigrams: np.ndarray, most: int = 3, steps: int = 8, penalty: float = 3.0) -> np.ndarray:
+def mixtures(counts: np.ndarray, trigrams: np.ndarray, steps: int = 8, penalty: float = 3.0) -> np.ndarray:
     """Share of each language (columns) in each row of trigram counts."""
     counts, p = counts.astype(np.float32), trigrams.astype(np.float32)
     n = np.maximum(counts.sum(1, keepdims=True), 1)
@@ -88,7 +88,7 @@ def mixtures(counts: np.ndarray, trigrams: np.ndarray, most: int = 3, steps: int
     full = improve(np.full((len(counts), len(p)), 1 / len(p), np.float32), steps)
     rank = np.argsort(np.argsort(-full, 1, kind="stable"), 1)
     best, result = np.full(len(counts), -np.inf), full
-    for k in range(1, min(most, len(p)) + 1):
+    for k in range(1, len(p) + 1):
         share = np.where(rank < k, full + 1e-6, 0).astype(np.float32)
         share /= share.sum(1, keepdims=True)
         if k > 1:

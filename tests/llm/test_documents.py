@@ -221,6 +221,12 @@ def test_trigrams_belong_to_the_text_of_their_middle_letter():
     assert first == 0 and counts.sum(1).tolist() == [1, 0, 1, 3]
 
 
+def test_a_text_can_have_every_learned_language():
+    trigrams = np.kron(np.eye(5), np.full(20, 0.05)) + 1e-6
+    counts = np.stack([np.repeat([9, 9, 9, 9, 0], 20), np.repeat([9, 9, 9, 9, 9], 20), np.repeat([9, 0, 0, 0, 0], 20)])
+    assert (language.mixtures(counts, trigrams) > 0.1).sum(1).tolist() == [4, 5, 1]
+
+
 def test_archives_round_trip(spark, documents, texts, tmp_path):
     pages = documents.select(F.col("doc_id").alias("page_id"), F.lit("http://a.example/ü b\n").alias("url"), F.col("text").alias("html"))
     web_archives.write_packages(pages, str(tmp_path / "out"))
