@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.llm import contamination, language, language_model, near_duplicates, packing, quality_rules, repeats, sharding, toxicity, web_archives
+from caseledger.llm import contamination, language, language_model, near_duplicates, neighbours, packing, quality_rules, repeats, sharding, toxicity, web_archives, whitening
 from caseledger.llm.tables import store
 from caseledger.session import scratch_dir
 
@@ -120,3 +120,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_dir(spark, "packages")
     web_archives.write_packages(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
     return web_archives.read_packages(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors nearest to every twentieth one."""
+    return neighbours.nearest_neighbours(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along its table's four leading components."""
+    return whitening.whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"), k=4)
