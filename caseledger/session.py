@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from caseledger.config import DEFAULT_REPORT_MONTH
 
@@ -72,6 +72,16 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "caseledger-scratch", f"{name}-{uuid.uuid4().hex}")
 
 
+def stored_for_session(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh scratch folder and read it back; the folder goes when the application ends."""
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _folder_key(data_dir: str) -> str:
     return hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()
 

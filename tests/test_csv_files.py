@@ -8,7 +8,8 @@ from caseledger.functions.dates import parse_day_first
 from caseledger.operators import counts, enrich
 from caseledger.operators.curate import current_responses
 from caseledger.operators.periods import ReportMonths
-from caseledger.sources.csv_files import read_log_csv, read_roster_csv
+from caseledger.session import setting
+from caseledger.sources.csv_files import LOG_FIELDS, read_log_csv, read_roster_csv
 from caseledger.sources.exports import LOG_HEADER
 
 # Names, patients and procedures are made up for the test.
@@ -69,3 +70,34 @@ def test_sheets_of_two_programs_keep_every_response(spark):
     current = current_responses(logs[0].unionByName(logs[1]))
     assert current.count() == 8
     assert current.where("resident IS NULL").count() == 2
+
+
+def test_large_file_is_read_in_parts_with_the_same_rows(spark):
+    """Parts of 500 bytes cut records and quoted fields anywhere; texts are made up for the test."""
+    texts = ["", "plain", 'says "hi"', "a,b", "two\r\nlines", '"\r\n"', "\r\n\r\nfar\r\n" + "x" * 200 + "\r\nend", 'ends with "']
+    rows = [
+        [f"05/06/2021 10:00:{i // 4:02d}", "", f"R{i}", texts[i % 8], str(i), "04/06/2021", "TRAUMA", texts[i * 5 % 8], texts[i // 8 % 8], "AUXILIEI", "", texts[i * 3 % 8]]
+        for i in range(120)
+    ]
+    folder = tempfile.mkdtemp(prefix="sheets-")
+    for name, part in (("a.csv", rows[:100]), ("b.csv", rows[100:]), ("c.csv", [])):
+        write(folder, name, "﻿" + "\r\n".join(map(csv_line, [LOG_HEADER, *part])))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "500"), setting(spark, "spark.sql.files.openCostInBytes", "1"):
+        assert spark.read.text(folder).rdd.getNumPartitions() > 30
+        log = read_log_csv(spark, folder, program_id=3)
+        got = log.orderBy("response_id").collect()
+    want = {r[2]: [f.replace("\r\n", "\n") or None for f in r[1:]] for r in rows}
+    assert {r.resident: [r[c] for c in LOG_FIELDS[1:]] for r in got} == want and len(got) == len({r.response_id for r in got}) == len(rows)
+    order = [int(r.resident[1:]) for r in got]
+    for part in (range(100), range(100, 120)):  # lines of one second keep their order in the file
+        assert [i for i in order if i in part] == list(part)
+
+
+def test_residents_of_one_second_are_listed_in_file_order(spark):
+    folder = tempfile.mkdtemp(prefix="sheets-")
+    names = ["Zoe", "Ana", "Mia", "Bia"]  # made up for the test
+    lines = [[*LOG_ROWS[0][:2], name, *LOG_ROWS[0][3:]] for name in names]
+    log = read_log_csv(spark, write(folder, "log.csv", "\r\n".join(map(csv_line, [LOG_HEADER, *lines]))), program_id=1)
+    roster = read_roster_csv(spark, write(folder, "roster.csv", ROSTER), program_id=1)
+    e = enrich.enrich_log(current_responses(log), roster, ReportMonths.single(dt.date(2021, 6, 1)))
+    assert [r.resident for r in counts.active_residents(e).orderBy("position").collect()] == names
