@@ -129,6 +129,11 @@ def month_range(first: tuple[int, int], last: tuple[int, int]) -> list[dt.date]:
     return [shift_months(start, i) for i in range(n + 1)]
 
 
+def academic_start_of(d: dt.date) -> dt.date:
+    """First day of the academic year that holds ``d``."""
+    return dt.date(d.year - (d.month < FIRST_MONTH), FIRST_MONTH, 1)
+
+
 def last_day(d: dt.date) -> dt.date:
     """Last day of ``d``'s month."""
     return dt.date(d.year, d.month, calendar.monthrange(d.year, d.month)[1])

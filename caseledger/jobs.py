@@ -57,7 +57,7 @@ class Report:
 
     def current(self, columns=enrich.ENRICH_INPUT) -> DataFrame:
         if self._log is None:
-            return current_log(self.spark, self.data_dir, columns)
+            return current_log(self.spark, self.data_dir, columns, self.months.period)
         return current_responses(self._log, columns)
 
     @property
@@ -95,6 +95,21 @@ def upsert_surgery_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_curated_log(read_table(spark, data_dir, "surgery_log"), curated_log_dir(spark, data_dir))
 
 
+def repaired_surgery_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the repaired log, and next to it the double submissions it leaves out; return the repaired log."""
+    from caseledger.operators.repair import REPAIR_INPUT, mark_double_submissions, repair_responses
+    from caseledger.session import folder_output_dir, stored_for_session
+
+    repaired = repair_responses(current_log(spark, data_dir, REPAIR_INPUT), _residents(spark, data_dir))
+    marked = stored_for_session(mark_double_submissions(repaired), "repaired")
+    columns = ["response_id", "program_id", "resident", "event_date", "specialty", "level", "repaired"]
+    kept, dropped = marked.where("doubles IS NULL").select(*columns), marked.where("doubles IS NOT NULL").select(*columns, "doubles")
+    path = folder_output_dir(spark, "repaired_surgery_log", data_dir)
+    dropped.write.mode("overwrite").parquet(f"{path}/dropped")
+    kept.write.mode("overwrite").parquet(f"{path}/log")
+    return spark.read.parquet(f"{path}/log")
+
+
 # ---------------------------------------------------------------- periods and roster
 
 def academic_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,11 +370,11 @@ def _residents(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag current responses a report would drop or misfile; written to a quarantine table."""
     from caseledger.operators.quality import quarantine_log_rows as op
-    from caseledger.session import output_dir
+    from caseledger.session import folder_output_dir
 
     cur = _current(spark, data_dir, ["response_id", "program_id", "resident", "record_no", "event_date", "specialty", "level"])
     q = op(cur, _residents(spark, data_dir))
-    path = output_dir(spark, "quarantine_log_rows")
+    path = folder_output_dir(spark, "quarantine_log_rows", data_dir)
     q.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -498,8 +513,7 @@ def pseudonym_secret(spark: SparkSession) -> str:
     """
     import secrets
 
-    from caseledger.session import shared_dir
-    from caseledger.streaming.log_stream import path_exists
+    from caseledger.session import path_exists, shared_dir
 
     configured = spark.conf.get(PSEUDONYM_CONF, None)
     if configured:
@@ -513,11 +527,11 @@ def pseudonym_secret(spark: SparkSession) -> str:
 def pseudonymized_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the shareable log (no patient name or e-mail, pseudonymous records) and return it."""
     from caseledger.operators.privacy import pseudonymized_log as op
-    from caseledger.session import output_dir
+    from caseledger.session import folder_output_dir
 
     cols = ["response_id", "program_id", "record_no", "resident", "event_date", "specialty", "level", "procedure"]
     out = op(_current(spark, data_dir, cols), pseudonym_secret(spark))
-    path = output_dir(spark, "pseudonymized_log")
+    path = folder_output_dir(spark, "pseudonymized_log", data_dir)
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -526,11 +540,11 @@ def pseudonymized_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_roster_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse roster CSV exports and write them partitioned by program."""
-    from caseledger.session import output_dir
+    from caseledger.session import folder_output_dir
     from caseledger.sources.exports import load_roster_exports as op
 
     rows = op(read_table(spark, data_dir, "sheet_exports"))
-    path = output_dir(spark, "roster_exports")
+    path = folder_output_dir(spark, "roster_exports", data_dir)
     rows.write.mode("overwrite").partitionBy("program_id").parquet(path)
     return spark.read.parquet(path).select(
         "export_id", F.col("program_id").cast("bigint"), "line_no", "name", "entry_date", "dropout_raw", "end_raw"
@@ -539,11 +553,11 @@ def load_roster_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_log_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse log CSV exports (personal columns dropped) and write them partitioned by program."""
-    from caseledger.session import output_dir
+    from caseledger.session import folder_output_dir
     from caseledger.sources.exports import load_log_exports as op
 
     rows = op(read_table(spark, data_dir, "sheet_exports"))
-    path = output_dir(spark, "log_exports")
+    path = folder_output_dir(spark, "log_exports", data_dir)
     rows.write.mode("overwrite").partitionBy("program_id").parquet(path)
     return spark.read.parquet(path).select(
         "export_id", F.col("program_id").cast("bigint"), "line_no", "valid", "submitted_at", "resident", "event_date",
@@ -556,34 +570,34 @@ def load_log_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_from_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a whole report for every exported log sheet and return its residents' counts."""
     from caseledger.plans.sheets import report_from_sheets as op
-    from caseledger.session import output_dir
+    from caseledger.session import folder_output_dir
 
-    return op(read_table(spark, data_dir, "sheet_exports"), output_dir(spark, "sheet_reports"))
+    return op(read_table(spark, data_dir, "sheet_exports"), folder_output_dir(spark, "sheet_reports", data_dir))
 
 
 def monthly_program_report(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     """Write every section of the month's report; rows written per program and section."""
     from caseledger.plans.report import monthly_program_report as op
-    from caseledger.session import output_dir
+    from caseledger.session import folder_output_dir
 
     m = parse_month_text(report_month_text(spark, month))
-    return op(spark, data_dir, m, output_dir(spark, "report"))
+    return op(spark, data_dir, m, folder_output_dir(spark, "report", data_dir))
 
 
 def serve_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run each distinct valid requested report once and record every request's outcome."""
     from caseledger.plans.report import serve_report_requests as op
-    from caseledger.session import output_dir
+    from caseledger.session import folder_output_dir
 
-    return op(spark, data_dir, output_dir(spark, "served_reports"))
+    return op(spark, data_dir, folder_output_dir(spark, "served_reports", data_dir))
 
 
 def backfill_academic_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-to-date counts of every covered report month, written by report month."""
     from caseledger.plans.report import backfill_academic_year as op
-    from caseledger.session import output_dir
+    from caseledger.session import folder_output_dir
 
-    return op(spark, data_dir, covered_months(), output_dir(spark, "backfill_ytd_counts"))
+    return op(spark, data_dir, covered_months(), folder_output_dir(spark, "backfill_ytd_counts", data_dir))
 
 
 def late_row_restatement(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:

@@ -12,7 +12,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.functions.dates import parse_day_first
+from caseledger.functions.dates import academic_year, parse_day_first
+from caseledger.session import path_exists, stored_for_session
 
 CURATED_COLUMNS = (
     "response_id", "program_id", "submitted_at", "first_submitted_at", "email", "resident",
@@ -21,6 +22,11 @@ CURATED_COLUMNS = (
 )
 
 
+# Buckets of response_id in each academic year of the curated log, and the columns that name a folder of it.
+BUCKETS = 8
+FOLDER = ("academic_year", "bucket", "version")
+
+
 def current_responses(log: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """One row per response_id holding its latest version.
 
@@ -96,7 +102,7 @@ def versions_now_and_before(log: DataFrame, cutoff: F.Column, columns: list[str]
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> str | None:
-    """The newest complete snapshot of a curated log, if there is any."""
+    """The newest complete one of the tables written side by side in ``path``, if there is any."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(folder):
@@ -106,27 +112,66 @@ def latest_snapshot(spark: SparkSession, path: str) -> str | None:
     return next((f"{path}/{n}" for n in done), None)
 
 
+def _folders(spark: SparkSession, path: str) -> list[tuple[int, int, int]]:
+    """Academic year, bucket and version of every folder that makes up the curated log now."""
+    newest = latest_snapshot(spark, f"{path}/versions")
+    return [tuple(r) for r in spark.read.parquet(newest).select(*FOLDER).collect()] if newest else []
+
+
+def _folder(path: str, year: int, bucket: int, version: int) -> str:
+    return f"{path}/data/academic_year={year}/bucket={bucket}/version={version}"
+
+
+def _stored(spark: SparkSession, path: str, folders: list[tuple[int, int, int]]) -> DataFrame:
+    return spark.read.option("basePath", f"{path}/data").parquet(*[_folder(path, *f) for f in folders])
+
+
+def read_curated_log(spark: SparkSession, path: str) -> DataFrame | None:
+    """The curated log at ``path``, laid out by ``academic_year`` and ``bucket``; None if there is none yet."""
+    folders = _folders(spark, path)
+    return _stored(spark, path, folders) if folders else None
+
+
 def write_curated_log(log: DataFrame, path: str) -> DataFrame:
     """Merge log rows into the curated log at ``path`` and return the table as stored.
 
     A response keeps its latest version and its first submission time, whether
     they come from these rows or from what was stored, so rows merged in any
-    order or split, or twice, give the same table.  Every merge writes a new
-    snapshot; readers take the newest complete one, so a stop midway loses
-    nothing.  Older snapshots stay until someone removes them.
+    order or split, or twice, give the same table.
+
+    The table is laid out by the academic year of the surgery (0 without a
+    readable date) and by a bucket of ``response_id``, so a report reads its
+    own year only.  A merge writes new versions of just those folders that
+    hold its responses, before or after, and then lists the folders that count
+    from now on.  Readers follow the newest complete list, so a stop midway
+    loses nothing.  One merge may run at a time; older versions stay until
+    someone removes them.
     """
     spark = log.sparkSession
-    before = latest_snapshot(spark, path)
-    merged = current_responses(log)
+    place = [F.coalesce(academic_year("event_date"), F.lit(0)).alias("academic_year"), F.pmod(F.xxhash64("response_id"), F.lit(BUCKETS)).cast("int").alias("bucket")]
+    merged = stored_for_session(current_responses(log).select(*CURATED_COLUMNS, *place), "merge")
+    before = _folders(spark, path)
+    touched = merged.select("academic_year", "bucket").distinct()
     if before:
+        moved = _stored(spark, path, before).select("response_id", "academic_year", "bucket").join(merged.select("response_id"), "response_id", "left_semi")
+        touched = touched.union(moved.select("academic_year", "bucket")).distinct()
+    touched = {tuple(r) for r in touched.collect()}  # academic years times buckets at most
+    replaced = [f for f in before if f[:2] in touched]
+    if replaced:
         rest = [c for c in CURATED_COLUMNS if c not in ("response_id", "first_submitted_at")]
-        both = merged.unionByName(spark.read.parquet(before).select(*CURATED_COLUMNS))
+        both = merged.select(*CURATED_COLUMNS).unionByName(_stored(spark, path, replaced).select(*CURATED_COLUMNS))
         merged = both.groupBy("response_id").agg(
             F.max_by(F.struct(*rest), "submitted_at").alias("v"), F.min("first_submitted_at").alias("first_submitted_at")
-        ).select("response_id", "first_submitted_at", "v.*").select(*CURATED_COLUMNS)
-    target = f"{path}/{time.time_ns():020d}"
-    merged.write.parquet(target)
-    return spark.read.parquet(target).select(*CURATED_COLUMNS)
+        ).select("response_id", "first_submitted_at", "v.*").select(*CURATED_COLUMNS, *place)
+    version = time.time_ns()
+    merged = merged.withColumn("version", F.lit(version)).hint("rebalance", "academic_year", "bucket")  # splits large folders over several writers
+    merged.sortWithinPartitions(*FOLDER, "event_date").write.mode("append").partitionBy(*FOLDER).parquet(f"{path}/data")
+    written = [(*t, version) for t in touched if path_exists(spark, _folder(path, *t, version))]
+    now = [f for f in before if f not in replaced] + written
+    spark.createDataFrame(now, "academic_year int, bucket int, version long").coalesce(1).write.parquet(f"{path}/versions/{version:020d}")
+    if not now:
+        return spark.createDataFrame([], merged.select(*CURATED_COLUMNS).schema)
+    return _stored(spark, path, now).select(*CURATED_COLUMNS)
 
 
 def edit_history(log: DataFrame) -> DataFrame:

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from caseledger.functions.dates import (
     academic_start,
+    academic_start_of,
     elapsed_months,
+    last_day,
     parse_report_month,
     shift_months,
     year_label,
@@ -37,6 +39,11 @@ class ReportMonths:
     def single(cls, month: dt.date) -> "ReportMonths":
         return cls([month])
 
+    @property
+    def period(self) -> tuple[dt.date, dt.date]:
+        """First and last day on which a surgery can count in any of the reports."""
+        return academic_start_of(self.months[0]), last_day(self.months[-1])
+
     @property
     def contiguous(self) -> bool:
         return shift_months(self.months[0], len(self.months) - 1) == self.months[-1]

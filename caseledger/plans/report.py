@@ -110,7 +110,7 @@ def enriched(
     spark: SparkSession, data_dir: str, months: ReportMonths, log: DataFrame | None = None, pairs: DataFrame | None = None
 ) -> DataFrame:
     """Enriched log for ``months`` (and only ``pairs`` when given) straight from the tables (lazy)."""
-    current = current_responses(log, ENRICH_INPUT) if log is not None else current_log(spark, data_dir, ENRICH_INPUT)
+    current = current_responses(log, ENRICH_INPUT) if log is not None else current_log(spark, data_dir, ENRICH_INPUT, months.period)
     residents = read_table(spark, data_dir, "residents", ["roster_id", "program_id", "name", "entry_raw", "dropout_raw"])
     return enrich_log(current, residents, months, pairs)
 

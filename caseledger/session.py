@@ -72,6 +72,11 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "caseledger-scratch", f"{name}-{uuid.uuid4().hex}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
 def stored_for_session(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a fresh scratch folder and read it back; the folder goes when the application ends."""
     spark = df.sparkSession
@@ -86,9 +91,14 @@ def _folder_key(data_dir: str) -> str:
     return hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()
 
 
+def folder_output_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Folder of a table that a job writes for one data folder; no two data folders share it."""
+    return output_dir(spark, f"{name}/{_folder_key(data_dir)}")
+
+
 def curated_log_dir(spark: SparkSession, data_dir: str) -> str:
     """Folder of the curated log of one data folder; no two data folders share it."""
-    return output_dir(spark, f"curated_log/{_folder_key(data_dir)}")
+    return folder_output_dir(spark, "curated_log", data_dir)
 
 
 def stream_dir(spark: SparkSession, name: str, data_dir: str, version: str = "") -> str:

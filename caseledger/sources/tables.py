@@ -6,9 +6,13 @@ reads no other column (column pruning reaches the ``ReadSchema``).
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from caseledger.functions.dates import academic_start_of
 
 TABLES = ("programs", "residents", "surgery_log", "report_requests", "sheet_exports")
 
@@ -44,18 +48,26 @@ def sheet_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sheet_exports")
 
 
-def current_log(spark: SparkSession, data_dir: str, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+def current_log(
+    spark: SparkSession, data_dir: str, columns: list[str] | tuple[str, ...] | None = None, period: tuple[dt.date, dt.date] | None = None
+) -> DataFrame:
     """Current responses (``columns`` of them) of the log in ``data_dir``.
 
     With the setting ``caseledger.curated.log`` at true, the curated log that
     ``upsert_surgery_log`` wrote for this folder is read, already one row per
     response; otherwise, or without one, the raw log is deduplicated here.
+    Callers that only use surgeries dated in ``period`` (first and last day)
+    name it, and only the academic years it touches are read from the curated
+    log.
     """
-    from caseledger.operators.curate import CURATED_COLUMNS, current_responses, latest_snapshot
+    from caseledger.operators.curate import CURATED_COLUMNS, current_responses, read_curated_log
     from caseledger.session import CURATED_CONF, curated_log_dir
 
     if spark.conf.get(CURATED_CONF, "false").lower() == "true":
-        path = latest_snapshot(spark, curated_log_dir(spark, data_dir))
-        if path:
-            return spark.read.parquet(path).select(*(columns or CURATED_COLUMNS))
+        log = read_curated_log(spark, curated_log_dir(spark, data_dir))
+        if log is not None:
+            if period:
+                first, last = (academic_start_of(d).year for d in period)
+                log = log.where(F.col("academic_year").between(first, last) & F.col("event_date").between(*period))
+            return log.select(*(columns or CURATED_COLUMNS))
     return current_responses(read_table(spark, data_dir, "surgery_log"), columns)

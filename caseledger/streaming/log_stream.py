@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from caseledger.config import FULL_LEVEL
 from caseledger.operators.curate import CURATED_COLUMNS, current_responses
 from caseledger.operators.periods import ReportMonths
-from caseledger.session import setting
+from caseledger.session import path_exists, setting
 from caseledger.sources.tables import table_path
 
 DEDUP_COLUMNS = ("response_id", "submitted_at", "program_id", "resident", "surgery_date", "specialty", "level")
@@ -55,11 +55,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

@@ -2,12 +2,15 @@
 
 import contextlib
 import io
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from caseledger import jobs
-from caseledger.operators.curate import CURATED_COLUMNS, current_responses, write_curated_log
-from caseledger.session import CURATED_CONF, curated_log_dir
+from caseledger.operators import curate
+from caseledger.operators.curate import CURATED_COLUMNS, _folders, current_responses, read_curated_log, write_curated_log
+from caseledger.session import CURATED_CONF, curated_log_dir, setting
 from caseledger.sources.tables import read_table
 from tests.compare import assert_same, spark_rows
 
@@ -56,3 +59,39 @@ def test_halves_merged_in_either_order_give_the_whole_log(spark, sf0001, tmp_pat
         for part in parts:
             stored = write_curated_log(log.where(part), str(tmp_path / name))
         assert_same(spark_rows(stored), want, name)
+
+
+def test_monthly_report_reads_its_academic_year_only(spark, sf001, curated):
+    with setting(spark, CURATED_CONF, "true"):
+        plan = plan_text(jobs.ytd_counts(spark, sf001, month="09/2023"))
+        assert re.search(r"PartitionFilters: .*academic_year#\d+ >= 2023.*academic_year#\d+ <= 2023", plan)
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_date,2023-03-01\)", plan)
+        assert "response_id" not in "".join(re.findall(r"Exchange\n.*\n?Arguments: hashpartitioning\(([^)]*)", plan))
+
+
+def test_merge_rewrites_only_folders_that_hold_its_responses(spark, sf0001, tmp_path):
+    path = str(tmp_path / "log")
+    log = read_table(spark, sf0001, "surgery_log")
+    write_curated_log(log, path)
+    before = set(_folders(spark, path))
+    edited = current_responses(log).where("event_date BETWEEN '2022-05-01' AND '2022-05-31'").orderBy("response_id").limit(1)
+    key = edited.first()["response_id"]
+    edit = log.where(F.col("response_id") == key).withColumn("surgery_date", F.lit("01/06/2021")).withColumn("submitted_at", F.lit("2026-01-01").cast("timestamp_ntz"))
+    stored = write_curated_log(edit, path)
+    after = set(_folders(spark, path))
+    assert {f[0] for f in before - after} == {2021, 2022} and len(before - after) == 2
+    assert_same(spark_rows(stored), spark_rows(current_responses(log.unionByName(edit)).select(*CURATED_COLUMNS)), "edited")
+
+
+def test_stopped_merge_leaves_the_log_as_it_was(spark, sf0001, tmp_path, monkeypatch):
+    path = str(tmp_path / "log")
+    log = read_table(spark, sf0001, "surgery_log")
+    want = spark_rows(write_curated_log(log.where("response_id % 2 = 0"), path))
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    monkeypatch.setattr(curate, "path_exists", stop)
+    with pytest.raises(OSError):
+        write_curated_log(log, path)
+    assert_same(spark_rows(read_curated_log(spark, path).select(*CURATED_COLUMNS)), want, "after the stop")
