@@ -584,6 +584,15 @@ def monthly_program_report(spark: SparkSession, data_dir: str, month: str | None
     return op(spark, data_dir, m, folder_output_dir(spark, "report", data_dir))
 
 
+def report_sections_readback(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    """Every number stored for the month and the one before, after a rerun of the month alone."""
+    from caseledger.plans.report import report_sections_readback as op
+    from caseledger.session import folder_output_dir
+
+    m = parse_month_text(report_month_text(spark, month))
+    return op(spark, data_dir, m, folder_output_dir(spark, "rerun_report", data_dir))
+
+
 def serve_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run each distinct valid requested report once and record every request's outcome."""
     from caseledger.plans.report import serve_report_requests as op

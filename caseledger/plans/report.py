@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -18,19 +19,36 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseledger.functions.dates import shift_months
 from caseledger.operators import counts, crosstabs, trends
 from caseledger.operators.counts import KEYS
 from caseledger.operators.curate import current_responses, versions_now_and_before
 from caseledger.operators.enrich import ENRICH_INPUT, enrich_log
 from caseledger.operators.periods import ReportMonths, period_columns
-from caseledger.session import scratch_dir
+from caseledger.session import path_exists, scratch_dir
 from caseledger.sources.tables import current_log, read_table
 
-SECTIONS = (
-    "cover", "ytd_counts", "cohort_headcount", "cumulative_cohort_avg", "cumulative_by_resident",
-    "month_counts", "month_cohort_avg", "month_counts_zero_filled", "level_crosstab", "level_totals",
-    "level_share_by_cohort", "specialty_crosstab", "specialty_mix", "specialty_crosstab_full", "specialty_mix_full",
-)
+# What a section's rows are about, besides a program in a report month.
+SECTION_KEYS = {
+    "cover": (),
+    "ytd_counts": ("resident",),
+    "cohort_headcount": ("cohort",),
+    "cumulative_cohort_avg": ("month_idx",),
+    "cumulative_by_resident": ("resident", "month_idx"),
+    "month_counts": ("resident",),
+    "month_cohort_avg": ("cohort",),
+    "month_counts_zero_filled": ("resident",),
+    "level_crosstab": ("resident",),
+    "level_totals": (),
+    "level_share_by_cohort": ("cohort", "month_idx"),
+    "specialty_crosstab": ("resident",),
+    "specialty_mix": ("resident", "specialty"),
+    "specialty_crosstab_full": ("resident",),
+    "specialty_mix_full": ("resident", "specialty"),
+}
+SECTIONS = tuple(SECTION_KEYS)
+# The table that lists which run is current in a month, next to the sections.
+RUNS = "runs"
 
 
 def report_sections(e: DataFrame, grid: DataFrame) -> dict[str, DataFrame]:
@@ -132,21 +150,73 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def write_section(df: DataFrame, table_dir: str, months: ReportMonths, run: int) -> None:
+    """Add one run's rows to a section, next to those of earlier runs; they count once the run is committed."""
+    rows = df.withColumn("run", F.lit(run)).hint("rebalance", "report_month")  # splits a large month over several writers
+    rows.write.mode("append").partitionBy("report_month", "run").parquet(table_dir)
+    paths = [f"{month_path(table_dir, m)}/run={run}" for m in months.months]
+    if not any(path_exists(df.sparkSession, p) for p in paths):
+        df.drop("report_month").limit(0).write.parquet(paths[0])  # so that a section without any rows can be read
+
+
+def commit_run(spark: SparkSession, out_dir: str, months: ReportMonths, run: int) -> None:
+    """Make one run current in all sections of its months, by adding a single file to the list of runs."""
+    rows = [(m, run) for m in months.months]
+    spark.createDataFrame(rows, "report_month date, run long").coalesce(1).write.mode("append").parquet(os.path.join(out_dir, RUNS))
+
+
+def read_section(spark: SparkSession, out_dir: str, section: str) -> DataFrame:
+    """A written section: for each month the rows of the last complete run."""
+    runs = spark.read.parquet(os.path.join(out_dir, RUNS)).groupBy("report_month").agg(F.max("run")).collect()  # a row for each month
+    current = F.create_map(*[F.lit(x) for r in runs for x in r])
+    stored = spark.read.parquet(os.path.join(out_dir, section))
+    return stored.where(F.col("run") == current[F.col("report_month")]).drop("run")
+
+
 def write_sections(sections: dict[str, DataFrame], out_dir: str, months: ReportMonths, parallel: int = 8) -> DataFrame:
-    """Write every section concurrently (one Spark job each); rows written per month, program and section."""
+    """Replace the months in every section at once; rows written per month, program and section.
+
+    Sections are written concurrently, one Spark job each, beside what is
+    there.  Readers see the new rows of all sections, and no others for these
+    months, from the moment the last one is complete; a run that stops before
+    changes nothing.  Other months stay untouched.  Rows of earlier runs stay
+    stored until someone removes their ``run=`` folders.
+    """
+    spark, run = next(iter(sections.values())).sparkSession, time.time_ns()
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(sections)))) as pool:
-        futures = {name: pool.submit(write_by_month, df, os.path.join(out_dir, name), months) for name, df in sections.items()}
-        parts = [f.result().withColumn("section", F.lit(name)) for name, f in futures.items()]
-    written = parts[0]
-    for p in parts[1:]:
-        written = written.unionByName(p)
-    return written
+        list(pool.map(lambda s: write_section(s[1], os.path.join(out_dir, s[0]), months, run), sections.items()))
+    commit_run(spark, out_dir, months, run)
+    written = None
+    for name in sections:
+        rows = read_section(spark, out_dir, name).where(F.col("report_month").isin(*months.months))
+        rows = rows.select("report_month", "program_id", F.lit(name).alias("section"))
+        written = rows if written is None else written.unionByName(rows)
+    return written.groupBy("report_month", "program_id", "section").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def section_measures(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All written sections in one long table: a row for each stored row and number in it.
+
+    ``item`` holds what the row is about besides its program, ``measure`` the
+    column's name and ``value`` its number.  The cover counts as one row per
+    program with its number of months.
+    """
+    long = None
+    for section, keys in SECTION_KEYS.items():
+        rows = read_section(spark, out_dir, section)
+        numbers = [c for c, kind in rows.dtypes if kind in ("int", "bigint", "double") and c not in (*KEYS, *keys)]
+        item = F.array(*[F.col(k).cast("string") for k in keys]).cast("array<string>")
+        values = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in numbers])
+        rows = rows.select("report_month", "program_id", F.lit(section).alias("section"), item.alias("item"), F.inline(values))
+        long = rows if long is None else long.unionByName(rows)
+    return long
 
 
 def write_report(
     spark: SparkSession, data_dir: str, months: ReportMonths, out_dir: str,
     pairs: DataFrame | None = None,
     with_enriched: Callable[[DataFrame, DataFrame], None] | None = None,
+    log: DataFrame | None = None,
 ) -> DataFrame:
     """Compute and write every section for ``months``; returns rows written per program, month and section.
 
@@ -154,7 +224,8 @@ def write_report(
     ``pairs`` (report_month, program_id) only those reports are computed.
     The enriched log is written once to a scratch folder under the shared
     folder and every section reads it; ``with_enriched(e, grid)`` may write
-    more results from it before the scratch folder is removed.
+    more results from it before the scratch folder is removed.  ``log`` takes
+    the place of the folder's own log, for example as it stood at a date.
     """
     scratch = scratch_dir(spark, "report")
     if pairs is None:
@@ -162,7 +233,7 @@ def write_report(
     else:
         grid = pairs.select(*KEYS)
     try:
-        e = materialize(enriched(spark, data_dir, months, pairs=pairs), os.path.join(scratch, "enriched"))
+        e = materialize(enriched(spark, data_dir, months, log, pairs), os.path.join(scratch, "enriched"))
         written = write_sections(report_sections(e, grid), out_dir, months)
         if with_enriched is not None:
             with_enriched(e, grid)
@@ -180,6 +251,21 @@ def monthly_program_report(spark: SparkSession, data_dir: str, month: dt.date, o
     return write_report(spark, data_dir, ReportMonths.single(month), out_dir)
 
 
+def report_sections_readback(spark: SparkSession, data_dir: str, month: dt.date, out_dir: str) -> DataFrame:
+    """Rerun one month's report and return what storage holds of it and of the month before.
+
+    Both months are first written from the log as it stood when ``month``
+    ended, each response at its latest version then; ``month`` is then run
+    again on the whole log.
+    """
+    both = ReportMonths([shift_months(month, -1), month])
+    log = read_table(spark, data_dir, "surgery_log")
+    then = log.where(F.col("submitted_at") < F.lit(shift_months(month, 1)).cast("timestamp_ntz"))
+    write_report(spark, data_dir, both, out_dir, log=then)
+    write_report(spark, data_dir, ReportMonths.single(month), out_dir)
+    return section_measures(spark, out_dir).where(F.col("report_month").isin(*both.months))
+
+
 def serve_report_requests(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Run the report once per distinct valid requested month and record every request's outcome.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from caseledger.operators.enrich import enrich_log
 from caseledger.operators.periods import ReportMonths
-from caseledger.plans.report import materialize, remove_own_folder, report_sections, write_sections
+from caseledger.plans.report import materialize, read_section, remove_own_folder, report_sections, write_sections
 from caseledger.session import scratch_dir
 from caseledger.sources.csv_files import MISSING
 from caseledger.sources.exports import load_log_exports, load_roster_exports
@@ -85,5 +85,5 @@ def report_from_sheets(exports: DataFrame, out_dir: str) -> DataFrame:
         write_sections(sections, out_dir, months)
     finally:
         remove_own_folder(spark, scratch)
-    stored = spark.read.parquet(os.path.join(out_dir, "resident_totals")).where(F.col("report_month").isin(*months.months))
+    stored = read_section(spark, out_dir, "resident_totals").where(F.col("report_month").isin(*months.months))
     return stored.select("export_id", "program_id", "report_month", "resident", "cohort", "dropped_out", "ytd_n", "month_n")

@@ -1,14 +1,15 @@
 """Whole-report runs: sections written per month, reruns replacing a month, request outcomes."""
 
 import datetime as dt
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from caseledger.plans import report
+from caseledger.operators import counts
 from caseledger.operators.periods import ReportMonths
+from caseledger.plans import report
+from caseledger.sources.tables import read_table
 from tests.fixtures import REQUESTS_SCHEMA, edge_frames, write_tables
 
 JUNE, MAY = dt.date(2021, 6, 1), dt.date(2021, 5, 1)
@@ -47,7 +48,7 @@ def data_dirs(spark):
 
 
 def section_rows(spark, out, section, month):
-    return spark.read.parquet(os.path.join(out, section)).where(F.col("report_month") == F.lit(month))
+    return report.read_section(spark, out, section).where(F.col("report_month") == F.lit(month))
 
 
 def test_monthly_report_writes_every_section(spark, data_dirs):
@@ -101,3 +102,40 @@ def test_backfill_matches_single_month_reports(spark, data_dirs):
         want = jobs.ytd_counts(spark, full, month=m.strftime("%m/%Y")).select("program_id", "resident", "n", "position")
         got = back.where(F.col("report_month") == F.lit(m)).select("program_id", "resident", "n", "position")
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_stopped_run_leaves_every_section_of_the_old_month(spark, data_dirs, monkeypatch):
+    full, no_log = data_dirs
+    out = tempfile.mkdtemp(prefix="report-")
+    report.monthly_program_report(spark, full, JUNE, out)
+    before = {s: sorted(map(str, section_rows(spark, out, s, JUNE).collect())) for s in report.SECTIONS}
+    write = report.write_section
+
+    def stop_midway(df, table_dir, *args):
+        if table_dir.endswith("level_totals"):
+            raise OSError("stopped")
+        write(df, table_dir, *args)
+
+    monkeypatch.setattr(report, "write_section", stop_midway)
+    with pytest.raises(OSError):
+        report.monthly_program_report(spark, no_log, JUNE, out)
+    assert {s: sorted(map(str, section_rows(spark, out, s, JUNE).collect())) for s in report.SECTIONS} == before
+
+
+def test_readback_after_a_rerun_finds_one_month_replaced(spark, sf0001):
+    from caseledger import jobs
+
+    september, august = dt.date(2023, 9, 1), dt.date(2023, 8, 1)
+    stored = jobs.report_sections_readback(spark, sf0001, month="09/2023").collect()
+    keys = [(r.report_month, r.program_id, r.section, tuple(r["item"]), r.measure) for r in stored]
+    assert len(keys) == len(set(keys))
+    values = dict(zip(keys, (r.value for r in stored)))
+    log = read_table(spark, sf0001, "surgery_log")
+    then = log.where("submitted_at < '2023-10-01'")
+    for month, source in ((august, then), (september, log)):
+        e = report.enriched(spark, sf0001, ReportMonths.single(month), source)
+        want = {(month, r.program_id, "ytd_counts", (r.resident,), "n"): r.n for r in counts.ytd_counts(e).collect()}
+        assert {k: v for k, v in values.items() if k[0] == month and k[2] == "ytd_counts" and k[4] == "n"} == want
+        want = {(month, r.program_id, "month_cohort_avg", (r.cohort,), "average"): r.average for r in counts.month_cohort_avg(e, grid=counts.program_grid(read_table(spark, sf0001, "programs", ["program_id"]), ReportMonths.single(month))).collect()}
+        assert {k: v for k, v in values.items() if k[0] == month and k[2] == "month_cohort_avg" and k[4] == "average"} == want
+    assert {k[4] for k in keys if k[2] == "cover"} == {"n_months"} and {k[3] for k in keys if k[2] == "level_totals"} == {()}

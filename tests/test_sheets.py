@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from caseledger.plans.report import read_section
 from caseledger.plans.sheets import report_from_sheets
 from caseledger.sources.exports import LOG_HEADER, ROSTER_HEADER
 
@@ -42,7 +43,7 @@ def test_each_log_file_gets_a_report_with_the_roster_of_its_time(spark, tmp_path
     for _ in range(2):  # a rerun replaces its months
         found = report_from_sheets(exports, out)
         assert sorted(map(tuple, found.collect()), key=lambda r: (r[0], r[3])) == expected
-    rejected = spark.read.parquet(f"{out}/rejected_lines").select("export_id", "line_no").collect()
+    rejected = read_section(spark, out, "rejected_lines").select("export_id", "line_no").collect()
     assert [tuple(r) for r in rejected] == [(3, 7)]
-    assert spark.read.parquet(f"{out}/cover").count() == 3
+    assert read_section(spark, out, "cover").count() == 3
     assert report_from_sheets(exports.limit(0), out).count() == 0
