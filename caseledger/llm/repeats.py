@@ -3,15 +3,17 @@
 Every 100-byte string is represented by one suffix inside it, at its least
 hashed 32-byte word.  Equal strings choose it alike, so only the sampled
 suffixes have to be sorted; the order of all strings around one of them is
-derived from its neighbourhood.  The strings of very frequent words are compared
-by their hashes instead, so that no word's suffixes must fit in one task.  Sorting
-and grouping are Spark's, on disk when memory is short.
+derived from its neighbourhood.  Where a word is very frequent, places with equal
+surroundings are put together first: the earliest stands for all, and the others
+are repeats as a whole.  Sorting and grouping are Spark's, on disk when memory is
+short.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -28,23 +30,23 @@ _BUFFER = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 #: Sampled suffixes that one task compares.
 _BUCKET = 100_000
-#: Occurrences from which a word's strings are compared by their hashes.
+#: Places from which a word's equal surroundings are put together first, and if as many are left, single strings hashed.
 FREQUENT = 10_000
 
 
 @cache
 def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Random value of each byte; powers of the base and of its inverse, modulo 2**64."""
+    """Two random values of each byte; powers of the base and of its inverse, modulo 2**64."""
     inverse = pow(_BASE, -1, 1 << 64)
     one = np.ones(1, np.uint64)
     powers = [np.cumprod(np.concatenate([one, np.full(_BUFFER, b, np.uint64)]), dtype=np.uint64) for b in (_BASE, inverse)]
-    return np.random.default_rng(9).integers(0, 1 << 63, 256, np.uint64), *powers
+    return np.random.default_rng(9).integers(0, 1 << 63, (2, 256), np.uint64), *powers
 
 
-def _word_hashes(data: np.ndarray, width: int = WORD) -> np.ndarray:
-    """A hash of the ``width`` bytes from each place on."""
+def _word_hashes(data: np.ndarray, width: int = WORD, which: int = 0) -> np.ndarray:
+    """One of two hashes of the ``width`` bytes from each place on."""
     values, powers, inverse = _tables()
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * powers[: len(data)], dtype=np.uint64)])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[which][data] * powers[: len(data)], dtype=np.uint64)])
     h = (sums[width:] - sums[:-width]) * inverse[: len(data) - width + 1]
     h ^= h >> np.uint64(32)
     h *= np.uint64(0xD6E8FEB86659FD93)
@@ -117,16 +119,47 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], names=names)
 
 
+@frees_memory
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each sampled place, the stretch of all strings around it and a digest of what it holds."""
+    names = ["doc_id", "place", "word", "start", "end", "content"]
+    for batch in batches:
+        rows: list[tuple] = []
+        for doc_id, text, samples in zip(batch["doc_id"].to_pylist(), batch["text"], batch["samples"], strict=True):
+            text = memoryview(text.as_buffer())
+            for s in samples.as_py():
+                start, end = max(s["place"] - _BEFORE, 0), min(s["place"] + LENGTH, len(text))
+                content = blake2b(text[start:end], digest_size=16, salt=bytes([s["place"] - start])).digest()
+                rows.append((doc_id, s["place"], s["word"], start, end, content))
+        if rows:
+            yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], names=names)
+
+
+def _equal_surroundings(originals: DataFrame, samples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spans around places whose surroundings occur earlier, and the places where surroundings occur first.
+
+    Partial aggregates find the earliest place, so surroundings that very many
+    texts share are no task's burden, and each later place gives one span.
+    """
+    rows = samples.agg(F.sum(F.size("samples"))).first()[0]
+    texts = join_small(originals, samples, "doc_id", "inner", rows=rows // 2).select("doc_id", "text", "samples")
+    places = store(texts.mapInArrow(_contents, "doc_id long, place long, word long, start long, end long, content binary"), "surroundings")
+    firsts = places.groupBy("content").agg(F.min(F.struct("doc_id", "place", "word")).alias("first"), F.count(F.lit(1)).alias("n"))
+    firsts = store(firsts, "first-surroundings")
+    later = join_small(places, firsts.where("n > 1").drop("n"), "content", "inner").where(F.struct("doc_id", "place", "word") > F.col("first"))
+    return later.where(F.col("end") - F.col("start") >= LENGTH).select("doc_id", "start", "end"), firsts.select("first.*")
+
+
 @frees_memory
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Start and hash of each string that is sampled by one of the given places of its text."""
+    """Start and both hashes of each string that is sampled by one of the given places of its text."""
     for batch in batches:
         for doc_id, text, places in zip(batch["doc_id"].to_pylist(), batch["text"], batch["places"], strict=True):
             places = places.values.to_numpy()
             for at, data, _, choice in _choices(text.as_py()):
                 start = np.flatnonzero(np.isin(choice + at, places))
-                string = _word_hashes(data, LENGTH)[start].view(np.int64)
-                yield pa.record_batch([pa.array(np.full(len(start), doc_id, np.int64)), pa.array(start + at), pa.array(string)], names=["doc_id", "start", "string"])
+                hashes = [pa.array(_word_hashes(data, LENGTH, which)[start].view(np.int64)) for which in (0, 1)]
+                yield pa.record_batch([pa.array(np.full(len(start), doc_id, np.int64)), pa.array(start + at), *hashes], names=["doc_id", "start", "string", "check"])
 
 
 def _repeated_strings(originals: DataFrame, places: DataFrame) -> DataFrame:
@@ -136,10 +169,10 @@ def _repeated_strings(originals: DataFrame, places: DataFrame) -> DataFrame:
     strings that occur twice are joined back, so a common one is no task's burden.
     """
     strings = join_small(originals, places, "doc_id", "inner", rows=places.count() * 20).select("doc_id", "text", "places")
-    strings = strings.mapInArrow(_strings, "doc_id long, start long, string long")
+    strings = strings.mapInArrow(_strings, "doc_id long, start long, string long, check long")
     place = F.struct("doc_id", "start")
-    firsts = store(strings.groupBy("string").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "strings")
-    later = join_small(strings, firsts, "string", "inner").where(place > F.col("first")).select("doc_id", "start")
+    firsts = store(strings.groupBy("string", "check").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "strings")
+    later = join_small(strings, firsts, ["string", "check"], "inner").where(place > F.col("first")).select("doc_id", "start")
     run = F.col("start") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("start"))  # the same for starts in a row
     return later.withColumn("run", run).groupBy("doc_id", "run").agg(F.min("start").alias("start"), (F.max("start") + LENGTH).alias("end")).select("doc_id", "start", "end")
 
@@ -153,19 +186,19 @@ def _repeated(table: pa.Table) -> pa.Table:
     new = np.concatenate([[True], (doc_id[1:] != doc_id[:-1]) | (place[1:] != place[:-1])])
     row = np.cumsum(new)  # rows given twice are one suffix
     seen = np.zeros((len(table), _BEFORE + 3), bool)
-    h = np.zeros(len(table), np.uint64)
+    h = np.zeros((2, len(table)), np.uint64)
     for k in range(LENGTH):
-        h += values[around[k]] * powers[k]
+        h += values[:, around[k]] * powers[k]
     for start in range(_BEFORE + 1):
         at = place - _BEFORE + start
         inside = np.flatnonzero((at >= 0) & (at + LENGTH <= size))
-        order = inside[np.argsort(h[inside], kind="stable")]
+        order = inside[np.argsort(h[0, inside], kind="stable")]
         if len(order):
-            first = np.concatenate([[True], h[order[1:]] != h[order[:-1]]])
+            first = np.concatenate([[True], (h[:, order[1:]] != h[:, order[:-1]]).any(axis=0)])
             earliest = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
             seen[order, start + 1] = row[earliest] != row[order]
         if start < _BEFORE:
-            h = (h - values[around[start]]) * inverse[1] + values[around[start + LENGTH]] * powers[LENGTH - 1]
+            h = (h - values[:, around[start]]) * inverse[1] + values[:, around[start + LENGTH]] * powers[LENGTH - 1]
     change = seen[:, 1:] != seen[:, :-1]
     who, edge = np.nonzero(change)  # by row: start, end, start, end ...
     who, start, end = who[::2], edge[::2], edge[1::2]
@@ -212,17 +245,23 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     samples = store(originals.mapInArrow(_samples, "doc_id long, place int, word long"), "words")
     words = store(samples.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-words")
-    frequent = F.col("n") >= FREQUENT
-    twice = join_small(samples, words, "word", "inner").groupBy("doc_id")
-    sampled = twice.agg(F.collect_list(F.when(~frequent, F.struct("place", "word"))).alias("samples"), F.collect_list(F.when(frequent, F.col("place").cast("long"))).alias("places"))
-    sampled = store(sampled, "samples")
-    by_text = sampled.where(F.size("samples") > 0).select("doc_id", "samples")
-    n = by_text.agg(F.coalesce(F.sum(F.size("samples")), F.lit(0))).first()[0]
-    around = join_small(originals, by_text, "doc_id", "inner", rows=n // 2).mapInArrow(_surroundings, "doc_id long, place long, word long, around binary, size long")
+    known, spans = join_small(samples, words, "word", "inner"), copies
+    rare = known.where(F.col("n") < FREQUENT).select("doc_id", "place", "word")
+    by_text = F.collect_list(F.struct("place", "word")).alias("samples")
+    if not words.where(F.col("n") >= FREQUENT).isEmpty():
+        often = store(known.where(F.col("n") >= FREQUENT).groupBy("doc_id").agg(by_text), "frequent-words")
+        later, firsts = _equal_surroundings(originals, often)
+        still = store(firsts.groupBy("word").count().where(F.col("count") >= FREQUENT).select("word"), "varied-words")
+        spans = spans.unionByName(later)
+        rare = rare.unionByName(join_small(firsts, still, "word", "left_anti").withColumn("place", F.col("place").cast("int")))
+        if not still.isEmpty():
+            varied = join_small(firsts, still, "word", "left_semi").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+            spans = spans.unionByName(_repeated_strings(originals, store(varied, "varied-places")))
+    sampled = store(rare.groupBy("doc_id").agg(by_text), "samples")
+    n = sampled.agg(F.coalesce(F.sum(F.size("samples")), F.lit(0))).first()[0]
+    around = join_small(originals, sampled, "doc_id", "inner", rows=n // 2).mapInArrow(_surroundings, "doc_id long, place long, word long, around binary, size long")
     buckets = around.withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(n // _BUCKET + 1)))
-    spans = buckets.groupBy("bucket").applyInArrow(_repeated, "doc_id long, start long, end long").unionByName(copies)
-    if not words.where(frequent).isEmpty():
-        spans = spans.unionByName(_repeated_strings(originals, sampled.where(F.size("places") > 0).select("doc_id", "places")))
+    spans = spans.unionByName(buckets.groupBy("bucket").applyInArrow(_repeated, "doc_id long, start long, end long"))
     found = store(spans.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("found")), "spans")
     rows = found.agg(F.coalesce(F.sum(F.size("found")), F.lit(0))).first()[0]
     return join_small(texts, found, "doc_id", rows=rows // 2).select("doc_id", "text", "found").mapInArrow(_cut, "doc_id long, spans array<struct<start: long, end: long>>, kept binary")

@@ -124,16 +124,21 @@ def test_repeats_match_all_strings(documents, texts):
     assert {r["doc_id"]: bytes(r["kept"]) for r in rows} == want
 
 
-def test_frequent_words_give_the_same_repeats(documents, monkeypatch):
+@pytest.mark.parametrize("frequent", [2, 3, 6])
+def test_frequent_words_give_the_same_repeats(documents, monkeypatch, frequent):
     def removed():
         return {r["doc_id"]: (r["spans"], bytes(r["kept"])) for r in repeats.remove_repeats(documents).collect()}
 
-    def fail(table):
-        raise AssertionError("all suffixes of a frequent word in one task")
+    compare = repeats._repeated
+
+    def few_places(table):
+        most = max(Counter(table["word"].to_pylist()).values())
+        assert most < frequent, "all suffixes of a frequent word in one task"
+        return compare(table)
 
     want = removed()
-    monkeypatch.setattr(repeats, "FREQUENT", 2)
-    monkeypatch.setattr(repeats, "_repeated", fail)
+    monkeypatch.setattr(repeats, "FREQUENT", frequent)
+    monkeypatch.setattr(repeats, "_repeated", few_places)
     assert removed() == want
 
 
