@@ -206,32 +206,47 @@ def _repeated(table: pa.Table) -> pa.Table:
     return pa.table({"doc_id": pa.array(doc_id[who]), "start": pa.array(base + start, pa.int64()), "end": pa.array(base + end - 1 + LENGTH, pa.int64())})
 
 
-@frees_memory
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge each text's spans and take them out."""
-    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    for batch in batches:
-        spans, kept = [], []
-        for text, found in zip(batch["text"], batch["found"], strict=True):
-            text, merged = text.as_py(), []
-            for s in found.as_py() or ():
-                if merged and s["start"] <= merged[-1]["end"]:
-                    merged[-1]["end"] = max(merged[-1]["end"], s["end"])
-                else:
-                    merged.append(s)
-            edges = [0, *(x for s in merged for x in (s["start"], s["end"])), len(text)]
-            spans.append(merged)
-            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)) if merged else text)
-        yield pa.record_batch([batch["doc_id"], pa.array(spans, kind), pa.array(kept, pa.binary())], names=["doc_id", "spans", "kept"])
-
-
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def _whole(text: bytes, start: int, end: int) -> tuple[int, int]:
+    """The span with the rest of characters that it begins or ends in."""
+    while 0 < start < len(text) and text[start] & 0xC0 == 0x80:
+        start -= 1
+    while end < len(text) and text[end] & 0xC0 == 0x80:
+        end += 1
+    return start, end
+
+
+def _cut(whole_characters: bool):
+    """Merges each text's spans and takes them out."""
+
+    @frees_memory
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        for batch in batches:
+            spans, kept = [], []
+            for text, found in zip(batch["text"], batch["found"], strict=True):
+                text, merged = text.as_py(), []
+                for s in found.as_py() or ():
+                    start, end = _whole(text, s["start"], s["end"]) if whole_characters else (s["start"], s["end"])
+                    if merged and start <= merged[-1]["end"]:
+                        merged[-1]["end"] = max(merged[-1]["end"], end)
+                    else:
+                        merged.append({"start": start, "end": end})
+                edges = [0, *(x for s in merged for x in (s["start"], s["end"])), len(text)]
+                spans.append(merged)
+                kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)) if merged else text)
+            yield pa.record_batch([batch["doc_id"], pa.array(spans, kind), pa.array(kept, pa.binary())], names=["doc_id", "spans", "kept"])
+
+    return cut
+
+
+def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Take out every byte covered by a 100-byte string that also starts earlier.
 
     Earlier is a smaller doc_id, or a smaller place in the same text; what
     counts are the given texts, not what is left of them.  Returns doc_id, spans
     (start and end of each run taken out, in UTF-8 bytes) and kept (the other
-    bytes; a cut may fall inside a character).  Other columns are dropped.
+    bytes).  A cut may fall inside a character; with ``whole_characters`` the rest
+    of that character goes too.  Other columns are dropped.
     Null counts as empty.  Rows without an id stay whole and are nobody's
     earlier text; rows that share an id are not compared at the same place.
     """
@@ -264,4 +279,4 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     spans = spans.unionByName(buckets.groupBy("bucket").applyInArrow(_repeated, "doc_id long, start long, end long"))
     found = store(spans.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("found")), "spans")
     rows = found.agg(F.coalesce(F.sum(F.size("found")), F.lit(0))).first()[0]
-    return join_small(texts, found, "doc_id", rows=rows // 2).select("doc_id", "text", "found").mapInArrow(_cut, "doc_id long, spans array<struct<start: long, end: long>>, kept binary")
+    return join_small(texts, found, "doc_id", rows=rows // 2).select("doc_id", "text", "found").mapInArrow(_cut(whole_characters), "doc_id long, spans array<struct<start: long, end: long>>, kept binary")

@@ -6,6 +6,8 @@ any of them can skip most files by their minimum and maximum values.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -45,34 +47,61 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _as_number(df: DataFrame, name: str):
-    """A number in the order of the column; of texts, that of their first six bytes."""
-    if isinstance(df.schema[name].dataType, NumericType):
-        return F.col(name).cast("double")
-    start = F.rpad(F.hex(F.substring(F.col(name).cast("string").cast("binary"), 1, 6)), 12, "0")
-    return F.conv(start, 16, 10).cast("double")
+def _is_number(rows: DataFrame, name: str) -> bool:
+    return isinstance(rows.schema[name].dataType, NumericType)
+
+
+def _text_cuts(rows: DataFrame, name: str) -> list[str]:
+    """At most 2**BITS - 1 values that cut the rows, in the order of whole values, into cells of about equal size.
+
+    Values are counted first and the counts added up in order, within ranges of
+    values and over the ranges, so neither a common value nor many different
+    ones meet in one task.
+    """
+    counts = rows.where(F.col(name).isNotNull()).groupBy(F.col(name).cast("string").alias("value")).count()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = store(counts.repartitionByRange(partitions, "value").withColumn("range", F.spark_partition_id()), "values")
+    everything = Window.orderBy("range")  # a row for each range
+    ranges = counts.groupBy("range").agg(F.sum("count").alias("n")).select(
+        "range", (F.sum("n").over(everything) - F.col("n")).alias("first"),
+        F.sum("n").over(everything.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("all"),
+    )
+    upto = F.col("first") + F.sum("count").over(Window.partitionBy("range").orderBy("value"))
+    placed = counts.join(F.broadcast(ranges), "range").withColumn("upto", upto)
+    cell, before = (F.expr(f"({x}) * {1 << BITS} div all") for x in ("upto", "upto - count"))
+    return sorted(r["value"] for r in placed.where((cell > before) & (cell < 1 << BITS)).select("value").collect())
+
+
+def _cells(values: pd.Series, cuts: np.ndarray | list[str]) -> np.ndarray:
+    """Quantile cell of each value, 0 for nulls."""
+    if isinstance(cuts, np.ndarray):
+        return np.where(values.isna(), 0, np.searchsorted(cuts, values.to_numpy(float), "right"))
+    place, distinct = pd.factorize(values)
+    return np.array([*(bisect_left(cuts, v) for v in distinct), 0])[place]
 
 
 def hilbert_shards(rows: DataFrame, key: str, dimensions: list[str], shards: int = 16) -> DataFrame:
     """Add ``shard`` (0 to shards-1) and ``slot`` (0, 1, ... within it) to every row.
 
     Shards are runs along the curve whose row counts differ by one at most.
-    Each dimension is quantised at its approximate quantiles; a null counts as
-    the least value.  Equal cells are ordered by ``key``, and rows repeated in
+    Each dimension is quantised at its quantiles (approximate ones, if it is a
+    number); a null counts as the least value.  Equal cells are ordered by ``key``, and rows repeated in
     full by chance.  Other columns are carried along (select only what the
     result needs), except earlier ones named shard or slot.
     """
     rows = rows.drop("shard", "slot")
-    numbers = rows.select(*(_as_number(rows, d).alias(f"d{i}") for i, d in enumerate(dimensions)))
     steps = [k / (1 << BITS) for k in range(1, 1 << BITS)]
-    cuts = [np.unique(np.array(c, float)) for c in numbers.approxQuantile(numbers.columns, steps, 0.004)]
+    numbers = [d for d in dimensions if _is_number(rows, d)]
+    doubles = rows.select(*(F.col(d).cast("double").alias(f"d{i}") for i, d in enumerate(numbers)))
+    cuts = {d: np.unique(np.array(c, float)) for d, c in zip(numbers, doubles.approxQuantile(doubles.columns, steps, 0.004), strict=True)}
+    cuts = [cuts[d] if d in cuts else _text_cuts(rows, d) for d in dimensions]
 
     @F.pandas_udf("long")
     def curve(*values: pd.Series) -> pd.Series:
-        cells = [np.where(v.isna(), 0, np.searchsorted(c, v.to_numpy(float), "right")) for c, v in zip(cuts, values, strict=True)]
+        cells = [_cells(v, c) for c, v in zip(cuts, values, strict=True)]
         return pd.Series(hilbert_index(np.stack(cells, 1), BITS))
 
-    ordered = rows.withColumn("_curve", curve(*(_as_number(rows, d) for d in dimensions)))
+    ordered = rows.withColumn("_curve", curve(*(F.col(d).cast("double" if _is_number(rows, d) else "string") for d in dimensions)))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = ordered.repartitionByRange(partitions, "_curve", key).sortWithinPartitions("_curve", key)
     own = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))

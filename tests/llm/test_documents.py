@@ -142,6 +142,24 @@ def test_frequent_words_give_the_same_repeats(documents, monkeypatch, frequent):
     assert removed() == want
 
 
+def test_cuts_in_whole_characters_leave_valid_text(spark):
+    """The second text repeats bytes of the first from the middle of a character on; both are made up for the test."""
+    shared = "é" * 70
+    rows = [(1, "a" + shared + "b \ufffd"), (2, "\ufffd keep" + "é" * 60 + "\ufffdé" + shared[:20] + "ü")]
+    kept = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), whole_characters=True).collect()
+    texts = {r["doc_id"]: bytes(r["kept"]).decode() for r in kept}
+    assert texts[2].count("\ufffd") == 2 and texts[2].startswith("\ufffd keep") and texts[2].endswith("ü")
+    assert len(texts[2]) < len(rows[1][1])
+
+
+def test_shards_tell_texts_with_a_long_common_beginning_apart(spark):
+    rows = [(i, f"https://www.example.org/a/very/long/path/{i % 40:02d}", i // 40) for i in range(1600)]
+    table = spark.createDataFrame(rows, "doc_id long, url string, size long")
+    assert len(sharding._text_cuts(table, "url")) >= 30
+    shards = sharding.hilbert_shards(table, "doc_id", ["url", "size"]).groupBy("shard").agg(F.count_distinct("url").alias("urls")).collect()
+    assert len(shards) == 16 and sum(r["urls"] for r in shards) / 16 <= 16  # of 40 each
+
+
 def test_benchmark_hits_match_all_windows(spark, documents, texts):
     def split(t):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
