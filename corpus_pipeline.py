@@ -72,10 +72,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     Half a character at a cut goes too, and n_chars is counted anew.
     """
     rows = _numbered(docs)
-    cut = repeats.remove_repeats(_by_row(rows)).where((F.size("spans") == 0) | (F.octet_length("kept") > 0))
-    changed = F.size("spans") > 0
-    text = F.when(changed, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))).otherwise(F.col("kept").cast("string"))
-    cut = cut.select(F.col("doc_id").alias(ROW), text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    cut = repeats.remove_repeats(_by_row(rows), whole_characters=True).where((F.size("spans") == 0) | (F.octet_length("kept") > 0))
+    cut = cut.select(F.col("doc_id").alias(ROW), F.col("kept").cast("string").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
     return join_small(cut, rows.drop("text", "n_chars"), ROW, "inner", rows=rows.count()).select(docs.columns)
 
 
