@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseledger.llm.tables import frees_memory, join_small, store
+from caseledger.llm.tables import frees_memory, join_small, store, store_by
 
 #: Bytes of a string that must not occur twice, and of the word that samples it.
 LENGTH, WORD = 100, 32
@@ -30,8 +30,10 @@ _BUFFER = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 #: Sampled suffixes that one task compares.
 _BUCKET = 100_000
-#: Places from which a word's equal surroundings are put together first, and if as many are left, single strings hashed.
-FREQUENT = 10_000
+#: Places of a word from which equal surroundings are put together first.
+COMMON = 100
+#: Different surroundings of a word from which its strings are compared by their hashes alone.
+VARIED = 10_000
 
 
 @cache
@@ -186,19 +188,23 @@ def _repeated(table: pa.Table) -> pa.Table:
     new = np.concatenate([[True], (doc_id[1:] != doc_id[:-1]) | (place[1:] != place[:-1])])
     row = np.cumsum(new)  # rows given twice are one suffix
     seen = np.zeros((len(table), _BEFORE + 3), bool)
-    h = np.zeros((2, len(table)), np.uint64)
+    h, check = (np.zeros(len(table), np.uint64) for _ in range(2))
     for k in range(LENGTH):
-        h += values[:, around[k]] * powers[k]
+        h += values[0][around[k]] * powers[k]
+        check += values[1][around[k]] * powers[k]
     for start in range(_BEFORE + 1):
         at = place - _BEFORE + start
         inside = np.flatnonzero((at >= 0) & (at + LENGTH <= size))
-        order = inside[np.argsort(h[0, inside], kind="stable")]
+        order = inside[np.argsort(h[inside], kind="stable")]
         if len(order):
-            first = np.concatenate([[True], (h[:, order[1:]] != h[:, order[:-1]]).any(axis=0)])
+            one, two = h[order], check[order]
+            first = np.concatenate([[True], (one[1:] != one[:-1]) | (two[1:] != two[:-1])])
             earliest = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
             seen[order, start + 1] = row[earliest] != row[order]
         if start < _BEFORE:
-            h = (h - values[:, around[start]]) * inverse[1] + values[:, around[start + LENGTH]] * powers[LENGTH - 1]
+            out, into, last = around[start], around[start + LENGTH], powers[LENGTH - 1]
+            h = (h - values[0][out]) * inverse[1] + values[0][into] * last
+            check = (check - values[1][out]) * inverse[1] + values[1][into] * last
     change = seen[:, 1:] != seen[:, :-1]
     who, edge = np.nonzero(change)  # by row: start, end, start, end ...
     who, start, end = who[::2], edge[::2], edge[1::2]
@@ -252,31 +258,36 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     # Later copies of a whole text go at once, and nothing else is compared with them.
-    long = texts.where(F.octet_length("text") >= LENGTH).where("doc_id IS NOT NULL")
-    named = store(long.select("doc_id", F.octet_length("text").cast("long").alias("end"), F.md5("text").alias("content")), "contents")
-    firsts = named.groupBy("content").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    copies = store(named.join(firsts, "content").where("doc_id > first").select("doc_id", F.lit(0).cast("long").alias("start"), "end"), "copies")
+    named = store_by(texts.where("doc_id IS NOT NULL"), "doc_id", "texts")
+    long = named.where(F.octet_length("text") >= LENGTH)
+    contents = store(long.select("doc_id", F.octet_length("text").cast("long").alias("end"), F.md5("text").alias("content")), "contents")
+    firsts = contents.groupBy("content").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    copies = store(contents.join(firsts, "content").where("doc_id > first").select("doc_id", F.lit(0).cast("long").alias("start"), "end"), "copies")
     originals = join_small(long, copies.select("doc_id"), "doc_id", "left_anti")
 
     samples = store(originals.mapInArrow(_samples, "doc_id long, place int, word long"), "words")
     words = store(samples.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-words")
-    known, spans = join_small(samples, words, "word", "inner"), copies
-    rare = known.where(F.col("n") < FREQUENT).select("doc_id", "place", "word")
-    by_text = F.collect_list(F.struct("place", "word")).alias("samples")
-    if not words.where(F.col("n") >= FREQUENT).isEmpty():
-        often = store(known.where(F.col("n") >= FREQUENT).groupBy("doc_id").agg(by_text), "frequent-words")
-        later, firsts = _equal_surroundings(originals, often)
-        still = store(firsts.groupBy("word").count().where(F.col("count") >= FREQUENT).select("word"), "varied-words")
+    spans, common, sample = copies, F.col("n") >= COMMON, F.struct("place", "word")
+    by_text = join_small(samples, words, "word", "inner").groupBy("doc_id")
+    sampled = store(by_text.agg(F.collect_list(F.when(~common, sample)).alias("samples"), F.collect_list(F.when(common, sample)).alias("common")), "samples")
+    if not words.where(common).isEmpty():
+        later, firsts = _equal_surroundings(originals, sampled.where(F.size("common") > 0).select("doc_id", F.col("common").alias("samples")))
+        still = store(firsts.groupBy("word").count().where(F.col("count") >= VARIED).select("word"), "varied-words")
         spans = spans.unionByName(later)
-        rare = rare.unionByName(join_small(firsts, still, "word", "left_anti").withColumn("place", F.col("place").cast("int")))
         if not still.isEmpty():
             varied = join_small(firsts, still, "word", "left_semi").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
             spans = spans.unionByName(_repeated_strings(originals, store(varied, "varied-places")))
-    sampled = store(rare.groupBy("doc_id").agg(by_text), "samples")
+        firsts = join_small(firsts, still, "word", "left_anti").withColumn("place", F.col("place").cast("int"))
+        firsts = firsts.groupBy("doc_id").agg(F.collect_list(sample).alias("firsts"))
+        both = F.concat("samples", F.coalesce("firsts", F.array().cast(firsts.schema["firsts"].dataType)))
+        sampled = sampled.join(firsts, "doc_id", "left").select("doc_id", both.alias("samples"))
+    sampled = store(sampled.where(F.size("samples") > 0).select("doc_id", "samples"), "compared-samples")
     n = sampled.agg(F.coalesce(F.sum(F.size("samples")), F.lit(0))).first()[0]
     around = join_small(originals, sampled, "doc_id", "inner", rows=n // 2).mapInArrow(_surroundings, "doc_id long, place long, word long, around binary, size long")
     buckets = around.withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(n // _BUCKET + 1)))
     spans = spans.unionByName(buckets.groupBy("bucket").applyInArrow(_repeated, "doc_id long, start long, end long"))
     found = store(spans.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("found")), "spans")
     rows = found.agg(F.coalesce(F.sum(F.size("found")), F.lit(0))).first()[0]
-    return join_small(texts, found, "doc_id", rows=rows // 2).select("doc_id", "text", "found").mapInArrow(_cut(whole_characters), "doc_id long, spans array<struct<start: long, end: long>>, kept binary")
+    cut = join_small(named, found, "doc_id", rows=rows // 2).select("doc_id", "text", "found")
+    cut = cut.unionByName(texts.where("doc_id IS NULL").withColumn("found", F.lit(None).cast(found.schema["found"].dataType)))
+    return cut.mapInArrow(_cut(whole_characters), "doc_id long, spans array<struct<start: long, end: long>>, kept binary")

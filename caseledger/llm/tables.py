@@ -33,6 +33,21 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def store_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Like ``store``, but in buckets of ``key``, so that joins on it leave the table where it lies.
+
+    Rows without a key would all share one bucket; leave them out.
+    """
+    spark = df.sparkSession
+    path, buckets = scratch_dir(spark, name), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{name}_{path.rpartition('-')[2]}".replace("-", "_")
+    with setting(spark, *BATCH_BYTES):
+        df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).option("path", path).saveAsTable(table)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.table(table)
+
+
 def join_small(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "left", rows: int | None = None) -> DataFrame:
     """Join a stored table to a larger one without moving the larger one, if that is safe.
 

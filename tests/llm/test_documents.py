@@ -137,7 +137,8 @@ def test_frequent_words_give_the_same_repeats(documents, monkeypatch, frequent):
         return compare(table)
 
     want = removed()
-    monkeypatch.setattr(repeats, "FREQUENT", frequent)
+    monkeypatch.setattr(repeats, "COMMON", 2)
+    monkeypatch.setattr(repeats, "VARIED", frequent)
     monkeypatch.setattr(repeats, "_repeated", few_places)
     assert removed() == want
 
