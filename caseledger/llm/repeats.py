@@ -268,7 +268,7 @@ def remove_repeats(documents: DataFrame, whole_characters: bool = False) -> Data
     samples = store(originals.mapInArrow(_samples, "doc_id long, place int, word long"), "words")
     words = store(samples.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-words")
     spans, common, sample = copies, F.col("n") >= COMMON, F.struct("place", "word")
-    by_text = join_small(samples, words, "word", "inner").groupBy("doc_id")
+    by_text = samples.join(words, "word").groupBy("doc_id")
     sampled = store(by_text.agg(F.collect_list(F.when(~common, sample)).alias("samples"), F.collect_list(F.when(common, sample)).alias("common")), "samples")
     if not words.where(common).isEmpty():
         later, firsts = _equal_surroundings(originals, sampled.where(F.size("common") > 0).select("doc_id", F.col("common").alias("samples")))
