@@ -92,6 +92,16 @@ def month_name(d: Column | str) -> Column:
     return F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), F.month(_col(d)))
 
 
+def month_title(d: Column | str) -> Column:
+    """Month and year as report titles write them, such as 'Setembro/2023'."""
+    return F.concat_ws("/", month_name(d), F.year(_col(d)).cast("string"))
+
+
+def cohort_title(cohort: Column | str) -> Column:
+    """A training year as printed: 'R1' for r1."""
+    return F.upper(_col(cohort))
+
+
 def cohort_of(entry_date: Column | str, report_month: Column | str) -> Column:
     """Training year of a roster line entered on ``entry_date`` for a report month.
 

@@ -584,6 +584,23 @@ def monthly_program_report(spark: SparkSession, data_dir: str, month: str | None
     return op(spark, data_dir, m, folder_output_dir(spark, "report", data_dir))
 
 
+def printed_report(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    """The month's report for every program as printed lines, page by page."""
+    from caseledger.plans.printed import printed_report as op
+    from caseledger.session import stored_for_session
+
+    rep = Report.for_month(spark, data_dir, month)
+    return _single(op(stored_for_session(rep.e, "enriched"), rep.grid), "program_id", "page", "line", "cells")
+
+
+def month_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cutoff and share window of every elapsed month of each requested report month."""
+    from caseledger.operators.periods import validate_report_requests as op
+
+    months = op(read_table(spark, data_dir, "report_requests")).where("valid").select("report_month").distinct()
+    return trends.month_spine(months)
+
+
 def report_sections_readback(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     """Every number stored for the month and the one before, after a rerun of the month alone."""
     from caseledger.plans.report import report_sections_readback as op
