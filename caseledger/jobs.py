@@ -618,6 +618,16 @@ def serve_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return op(spark, data_dir, folder_output_dir(spark, "served_reports", data_dir))
 
 
+def report_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residents whose counts changed after a coordinator's report was handed out, for every request."""
+    from caseledger.functions.dates import parse_report_month
+    from caseledger.operators.corrections import report_corrections as op
+
+    requests = read_table(spark, data_dir, "report_requests").withColumn("report_month", parse_report_month("month_text"))
+    log = read_table(spark, data_dir, "surgery_log", ["response_id", "submitted_at", "program_id", "resident", "surgery_date"])
+    return op(log, _residents(spark, data_dir), requests)
+
+
 def backfill_academic_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-to-date counts of every covered report month, written by report month."""
     from caseledger.plans.report import backfill_academic_year as op

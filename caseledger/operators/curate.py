@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseledger.functions.dates import academic_year, parse_day_first
@@ -101,6 +101,22 @@ def versions_now_and_before(log: DataFrame, cutoff: F.Column, columns: list[str]
     return flat.select("version", *columns)
 
 
+def version_spans(log: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
+    """Every version of each response and how long it was the current one.
+
+    ``valid_from`` is its submission, ``valid_until`` the next version's; null
+    while it is still current.  Copies of a version are merged before they
+    meet the response's other versions.  ``event_date`` may be asked for.
+    """
+    stored = ["surgery_date" if c == "event_date" else c for c in columns]
+    versions = log.groupBy("response_id", F.col("submitted_at").alias("valid_from")).agg(F.max(F.struct(*stored)).alias("v"))
+    following = F.lead("valid_from").over(Window.partitionBy("response_id").orderBy("valid_from"))
+    spans = versions.select("response_id", "valid_from", following.alias("valid_until"), "v.*")
+    if "event_date" in columns:
+        spans = spans.withColumn("event_date", parse_day_first("surgery_date"))
+    return spans.select("response_id", "valid_from", "valid_until", *columns)
+
+
 def latest_snapshot(spark: SparkSession, path: str) -> str | None:
     """The newest complete one of the tables written side by side in ``path``, if there is any."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
