@@ -696,6 +696,29 @@ def stream_duplicate_suppression(spark: SparkSession, data_dir: str) -> DataFram
     return spark.read.parquet(out)
 
 
+def _resident_days(rep: Report) -> DataFrame:
+    from caseledger.streaming.log_stream import log_stream
+    from caseledger.streaming.resident_days import report_days, start_resident_days
+
+    table, ckpt = _stream_dirs(rep.spark, "resident-days", rep.data_dir)
+    start_resident_days(log_stream(rep.spark, rep.data_dir), table, ckpt).awaitTermination()
+    return report_days(rep.spark, table, rep.residents, rep.months)
+
+
+def stream_ytd_counts(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    """The report's headline table from counts that the response stream keeps, without the log's history."""
+    from caseledger.streaming.resident_days import ytd_counts_of_days
+
+    counted = ytd_counts_of_days(_resident_days(Report.for_month(spark, data_dir, month)))
+    return _single(counted, "program_id", "resident", "cohort", "n", "position")
+
+
+def stream_cohort_headcount(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    """Active residents per training year from counts that the response stream keeps."""
+    rep = Report.for_month(spark, data_dir, month)
+    return _single(counts.cohort_headcount(_resident_days(rep), rep.grid), "program_id", "cohort", "headcount")
+
+
 # ---------------------------------------------------------------- learned analytics
 
 def specialty_from_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
