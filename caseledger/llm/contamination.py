@@ -2,8 +2,8 @@
 
 Of every ten consecutive words, the fingerprint is the least hash of the six
 five-word grams in them.  Two texts that share ten words share that choice, so
-joining fingerprints finds every such passage; comparing the words beside each
-joined fingerprint then gives its exact extent.  Everything is DataFrame code.
+joining fingerprints finds every text with such a passage; looking up the
+windows of those texts then gives its exact extent.  Everything is DataFrame code.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from caseledger.llm.tables import join_small, store
 SPAN = 10
 _GRAM = 5
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: Bits of a fingerprint that hold the place of its gram in the text.
-_PLACE = 30
 
 
 def passage_words(text: Column) -> Column:
@@ -33,30 +31,26 @@ def _least(values: str, shift: int) -> str:
 
 
 def _fingerprints(texts: DataFrame, key: str) -> DataFrame:
-    """Rows (key, print, place) of texts with ``words``; those of fewer than ten words have none."""
+    """Rows (key, print), each once, of texts with ``words``; those of fewer than ten words have none."""
     gram = ", ".join(f"words[i + {k}]" for k in range(_GRAM))
-    mask = -(1 << _PLACE)
     return (
         texts.where(F.size("words") >= SPAN)
-        .selectExpr(key, f"transform(sequence(0, size(words) - {_GRAM}), i -> (xxhash64({gram}) & {mask}L) | i) AS g")
+        .selectExpr(key, f"transform(sequence(0, size(words) - {_GRAM}), i -> xxhash64({gram})) AS g")
         .selectExpr(key, f"{_least('g', 1)} AS g")
         .selectExpr(key, f"{_least('g', 2)} AS g")
         .selectExpr(key, f"{_least('g', 2)} AS g")  # the least of 6: 1 + 1 + 2 + 2
-        .selectExpr(key, "explode(array_distinct(g)) AS g")
-        .selectExpr(key, f"shiftright(g, {_PLACE}) AS print", f"CAST(g & {(1 << _PLACE) - 1}L AS int) AS place")
+        .selectExpr(key, "explode(array_distinct(g)) AS print")
     )
 
 
-def _short_matches(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """Rows (doc_id, item, at) where a whole item of fewer than ten words occurs."""
-    short = items.where(F.size("words") < SPAN)
-    lengths = sorted(r["n"] for r in short.select(F.size("words").alias("n")).distinct().collect())  # 1 to 9
-    found = short.selectExpr("CAST(NULL AS long) AS doc_id", "item", "0 AS at").limit(0)
-    for n in lengths:
-        grams = texts.where(F.size("words") >= n).selectExpr("doc_id", f"posexplode(transform(sequence(1, size(words) - {n - 1}), i -> array_join(slice(words, i, {n}), ' '))) AS (at, gram)")
-        whole = short.where(F.size("words") == n).select("item", F.array_join("words", " ").alias("gram"))
-        found = found.unionByName(grams.join(whole, "gram").select("doc_id", "item", "at"))
-    return found
+def _windows(texts: DataFrame, key: str, lengths: list[int]) -> DataFrame:
+    """Rows (key, start, length, a, b) of every run of ``lengths`` words; a and b are its hash of 128 bits."""
+    runs = [
+        f"if(size(words) >= {n}, transform(sequence(0, size(words) - {n}), i -> struct(i AS start, {n} AS length, "
+        f"xxhash64(slice(words, i + 1, {n})) AS a, xxhash64({SPAN}, slice(words, i + 1, {n})) AS b)), array())"
+        for n in lengths
+    ]
+    return texts.selectExpr(key, f"inline(concat({', '.join(runs)}))")
 
 
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -64,41 +58,44 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``documents`` has doc_id and text, ``benchmark`` item_id and text; other
     columns are dropped.  Returns doc_id, n_words, n_hit (words inside any
-    shared passage), spans (array of start and length of each shared window run,
+    shared passage), spans (array of start and length of each shared window,
     in words) and items (distinct item_ids, null ids left out).  Null and empty
     texts have no words and no hits; so has everything for an empty benchmark.
     Rows must differ in doc_id, or they share their hits.
+
+    Only documents that share a fingerprint with the benchmark have all their
+    windows looked up, so the work grows with the length of a text, however
+    often it repeats itself.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     texts = documents.select("doc_id", passage_words(F.col("text")).alias("words"))
     items = benchmark.select("item_id", passage_words(F.col("text")).alias("words")).where(F.size("words") > 0).distinct()
-    items = store(items.withColumn("item", F.xxhash64("item_id", "words")), "items")
-    prints = store(_fingerprints(items, "item").withColumnRenamed("place", "item_place"), "prints")
-
-    # Where the item's first word would lie if the texts agreed that far.
-    joined = join_small(_fingerprints(texts, "doc_id"), prints, "print", "inner")
-    matches = joined.select("doc_id", "item", (F.col("place") - F.col("item_place")).alias("at"))
-    matches = store(matches.unionByName(_short_matches(texts, items)).distinct(), "matches")
-
-    # Compare the words along each match; a run of ten equal words, or a whole short item, is shared.
-    # As an argument, not inside the comparison, the text is split once for a match and not once for each word.
-    ours = "concat(array_repeat(CAST(NULL AS string), greatest(0, -at)), slice(words, greatest(at, 0) + 1, size(theirs) + least(at, 0)))"
-    beside = join_small(join_small(documents, matches, "doc_id", "inner"), items, "item", "inner")
-    runs = (
-        beside.select("doc_id", "item_id", "at", F.col("words").alias("theirs"), passage_words(F.col("text")).alias("words"))
-        .selectExpr("*", f"least({SPAN}, size(theirs)) AS span")
-        .selectExpr("doc_id", "item_id", "at", "span", f"zip_with(theirs, {ours}, (a, b) -> if(coalesce(a = b, false), 1, 0)) AS same")
-        # for each word, how many equal ones end there
-        .selectExpr("*", "aggregate(same, array(0), (a, x) -> concat(a, array(if(x = 1, element_at(a, -1) + 1, 0)))) AS ended")
-        .selectExpr("doc_id", "item_id", "span", "filter(transform(ended, (n, k) -> if(n >= span, k + at - span, -1)), p -> p >= 0) AS starts")
-        .where("size(starts) > 0")
-    )
-    covered = "aggregate(windows, struct(0 AS end, 0 AS n), (a, w) -> struct(greatest(a.end, w.start + w.length) AS end, a.n + greatest(0, w.start + w.length - greatest(a.end, w.start)) AS n), a -> a.n)"
+    items = store(items, "items")
+    short = items.where(F.size("words") < SPAN)
+    lengths = sorted(r["n"] for r in short.select(F.size("words").alias("n")).distinct().collect())  # 1 to 9
+
+    # Every window of the benchmark once, with the items that hold it; a short item is one window.
+    windows = _windows(items.where(F.size("words") >= SPAN), "item_id", [SPAN])
+    for n in lengths:
+        windows = windows.unionByName(_windows(short.where(F.size("words") == n), "item_id", [n]))
+    windows = store(windows.groupBy("a", "b").agg(F.collect_set("item_id").alias("items")), "windows")
+    size = windows.agg(F.sum(F.size("items") + 1)).first()[0] or 0
+
+    # A shared window of ten words means a shared fingerprint; short items are looked up as they are.
+    prints = store(_fingerprints(items, "item_id").select("print").distinct(), "prints")
+    suspects = join_small(_fingerprints(texts, "doc_id"), prints, "print", "left_semi").select("doc_id")
+    if lengths:
+        whole = join_small(_windows(texts, "doc_id", lengths), windows, ["a", "b"], "left_semi", size)
+        suspects = suspects.union(whole.select("doc_id"))
+    suspects = store(suspects.distinct(), "suspects")
+
+    shared = _windows(join_small(texts, suspects, "doc_id", "left_semi"), "doc_id", [*lengths, SPAN])
+    covered = "aggregate(spans, struct(0 AS end, 0 AS n), (a, w) -> struct(greatest(a.end, w.start + w.length) AS end, a.n + greatest(0, w.start + w.length - greatest(a.end, w.start)) AS n), a -> a.n)"
     hits = (
-        runs.selectExpr("doc_id", "item_id", "transform(starts, s -> struct(s AS start, span AS length)) AS windows")
+        join_small(shared, windows, ["a", "b"], "inner", size)
         .groupBy("doc_id")
-        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("windows")))).alias("windows"), F.collect_set("item_id").alias("items"))
-        .selectExpr("doc_id", f"{covered} AS n_hit", "windows AS spans", "items")
+        .agg(F.array_sort(F.collect_set(F.struct("start", "length"))).alias("spans"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
+        .selectExpr("doc_id", f"{covered} AS n_hit", "spans", "items")
     )
     return join_small(texts.select("doc_id", F.size("words").alias("n_words")), store(hits, "hits"), "doc_id").selectExpr(
         "doc_id",

@@ -182,6 +182,15 @@ def test_benchmark_hits_match_all_windows(spark, documents, texts):
     assert contamination.benchmark_hits(documents, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_benchmark_hits_in_repetitive_texts(spark):
+    """Made-up texts of one word, and of a passage in a row: every word is hit, at a length that pairs of places could not bear."""
+    passage = "one two three four five six seven eight nine ten eleven "
+    documents = spark.createDataFrame([(1, "na " * 20_000), (2, passage * 2_000), (3, "na " * 9), (4, "ten eleven one " * 5)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "na " * 500), (2, "na " * 10), (3, passage), (None, passage * 2)], "item_id long, text string")
+    rows = {r["doc_id"]: (r["n_words"], r["n_hit"], sorted(r["items"])) for r in contamination.benchmark_hits(documents, benchmark).collect()}
+    assert rows == {1: (20_000, 20_000, [1, 2]), 2: (22_000, 22_000, [3]), 3: (9, 0, []), 4: (15, 0, [])}
+
+
 def test_text_statistics_and_rules(spark, documents, texts):
     for r in quality_rules.text_statistics(documents).collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", texts[r["doc_id"]] or "")
