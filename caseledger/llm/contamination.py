@@ -68,7 +68,8 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     often it repeats itself.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    texts = documents.select("doc_id", passage_words(F.col("text")).alias("words"))
+    words = passage_words(F.col("text")).alias("words")
+    texts = documents.select("doc_id", words)
     items = benchmark.select("item_id", passage_words(F.col("text")).alias("words")).where(F.size("words") > 0).distinct()
     items = store(items, "items")
     short = items.where(F.size("words") < SPAN)
@@ -89,7 +90,8 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         suspects = suspects.union(whole.select("doc_id"))
     suspects = store(suspects.distinct(), "suspects")
 
-    shared = _windows(join_small(texts, suspects, "doc_id", "left_semi"), "doc_id", [*lengths, SPAN])
+    # Joined before they are split: the other texts are only read.
+    shared = _windows(join_small(documents, suspects, "doc_id", "left_semi").select("doc_id", words), "doc_id", [*lengths, SPAN])
     covered = "aggregate(spans, struct(0 AS end, 0 AS n), (a, w) -> struct(greatest(a.end, w.start + w.length) AS end, a.n + greatest(0, w.start + w.length - greatest(a.end, w.start)) AS n), a -> a.n)"
     hits = (
         join_small(shared, windows, ["a", "b"], "inner", size)
