@@ -175,7 +175,7 @@ def mine_hard_negatives(
     near = store(found.where("score >= 0").select("anchor_id", F.col("rank").alias("window"), "positive_id", F.col("score").alias("positive_score")), "positives")
     tops = F.transform(F.sequence(F.lit(1), F.lit(positives)), lambda w: F.coalesce(F.get(F.col("tops"), w - 1), F.lit(-1)).cast("double"))
     tops = near.groupBy("anchor_id").agg(F.reverse(F.array_sort(F.collect_list("positive_score"))).alias("tops")).select(F.col("anchor_id").alias("vec_id"), tops.alias("tops"), F.array_min("tops").alias("least"), F.size("tops").alias("windows"))
-    rest, out = store(anchors.join(tops, "vec_id"), "anchors"), None
+    rest, out = store(anchors.hint("merge").join(tops, "vec_id"), "anchors"), None  # vectors are many times larger than their files
     for share in (0.95, 0.9, easiest / 100):
         n = rest.count()
         if not n:

@@ -85,6 +85,14 @@ def test_hard_negatives_equal_brute_force(spark, rows, monkeypatch):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_blocks_of_vectors_are_never_broadcast(spark):
+    few = spark.range(10).selectExpr("id AS vec_id", "array(1D, 2D) AS vector")
+    blocks = vectors.pack_blocks(vectors.spread(few, 4), F.lit(1))
+    pairs = vectors.block_pairs(vectors.pack_blocks(vectors.everywhere(few, 4), F.lit(1)), blocks)
+    assert pairs.count() == blocks.count()
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_threshold_join_misses_no_pair():
     for spread in (1, 30):  # few heavy dimensions let the index leave others out
         a, b = (np.floor(rng.standard_normal((n, 40)) * np.geomspace(100, 100 / spread, 40)) for n in (20, 500))
