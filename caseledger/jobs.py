@@ -644,13 +644,14 @@ def late_row_restatement(spark: SparkSession, data_dir: str, month: str | None =
 
 # ---------------------------------------------------------------- streams
 
-def _stream_dirs(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
+def _stream_dirs(spark: SparkSession, name: str, data_dir: str, layout: str = "") -> tuple[str, str]:
+    """Table and progress of a stream; ``layout`` keeps apart what earlier versions stored in another form."""
     from caseledger.session import stream_dir
     from caseledger.sources.tables import table_path
     from caseledger.streaming.log_stream import file_version
 
     version = file_version(spark, table_path(data_dir, "surgery_log"))  # a replaced log is read in full
-    base = stream_dir(spark, name, data_dir, version)
+    base = stream_dir(spark, name, data_dir, layout + version)
     return base + "/table", base + "/checkpoint"
 
 
@@ -659,7 +660,7 @@ def _run_log_upkeep(spark: SparkSession, data_dir: str) -> str:
 
     months = covered_months()
     covered = f"log-upkeep-{months.months[0]:%Y%m}-{months.months[-1]:%Y%m}"  # totals hold these months only
-    table, ckpt = _stream_dirs(spark, covered, data_dir)
+    table, ckpt = _stream_dirs(spark, covered, data_dir, "-versions")
     q = start_log_upkeep(log_stream(spark, data_dir), table, ckpt, months)
     q.awaitTermination()
     return table
@@ -700,7 +701,7 @@ def _resident_days(rep: Report) -> DataFrame:
     from caseledger.streaming.log_stream import log_stream
     from caseledger.streaming.resident_days import report_days, start_resident_days
 
-    table, ckpt = _stream_dirs(rep.spark, "resident-days", rep.data_dir)
+    table, ckpt = _stream_dirs(rep.spark, "resident-days", rep.data_dir, "-versions")
     start_resident_days(log_stream(rep.spark, rep.data_dir), table, ckpt).awaitTermination()
     return report_days(rep.spark, table, rep.residents, rep.months)
 
