@@ -27,6 +27,16 @@ BUCKETS = 8
 FOLDER = ("academic_year", "bucket", "version")
 
 
+def response_bucket(buckets: int) -> F.Column:
+    """One of ``buckets`` (a divisor of 200) by ``response_id``.
+
+    Neighbouring tasks of a grouping by ``response_id`` over 200 partitions,
+    Spark's default, hold rows of the same bucket, so grouped rows can be
+    written to folders of buckets as they lie, in few files.
+    """
+    return F.floor(F.pmod(F.hash("response_id"), F.lit(200)) / (200 // buckets)).cast("int")
+
+
 def current_responses(log: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """One row per response_id holding its latest version.
 
@@ -138,6 +148,15 @@ def _folder(path: str, year: int, bucket: int, version: int) -> str:
     return f"{path}/data/academic_year={year}/bucket={bucket}/version={version}"
 
 
+def _written(spark: SparkSession, path: str, version: int) -> list[tuple[int, int, int]]:
+    """The folders that one merge has written."""
+    if not path_exists(spark, f"{path}/data"):
+        return []
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/data/academic_year=*/bucket=*/version={version}")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [tuple(int(part.partition("=")[2]) for part in f.getPath().toString().split("/")[-3:]) for f in found]
+
+
 def _stored(spark: SparkSession, path: str, folders: list[tuple[int, int, int]]) -> DataFrame:
     return spark.read.option("basePath", f"{path}/data").parquet(*[_folder(path, *f) for f in folders])
 
@@ -164,15 +183,15 @@ def write_curated_log(log: DataFrame, path: str) -> DataFrame:
     someone removes them.
     """
     spark = log.sparkSession
-    place = [F.coalesce(academic_year("event_date"), F.lit(0)).alias("academic_year"), F.pmod(F.xxhash64("response_id"), F.lit(BUCKETS)).cast("int").alias("bucket")]
-    merged = stored_for_session(current_responses(log).select(*CURATED_COLUMNS, *place), "merge")
-    before = _folders(spark, path)
-    touched = merged.select("academic_year", "bucket").distinct()
+    place = [F.coalesce(academic_year("event_date"), F.lit(0)).alias("academic_year"), response_bucket(BUCKETS).alias("bucket")]
+    merged = current_responses(log).select(*CURATED_COLUMNS, *place)
+    before, replaced = _folders(spark, path), []
     if before:
+        merged = stored_for_session(merged, "merge")
         moved = _stored(spark, path, before).select("response_id", "academic_year", "bucket").join(merged.select("response_id"), "response_id", "left_semi")
-        touched = touched.union(moved.select("academic_year", "bucket")).distinct()
-    touched = {tuple(r) for r in touched.collect()}  # academic years times buckets at most
-    replaced = [f for f in before if f[:2] in touched]
+        touched = merged.select("academic_year", "bucket").union(moved.select("academic_year", "bucket")).distinct()
+        touched = {tuple(r) for r in touched.collect()}  # academic years times buckets at most
+        replaced = [f for f in before if f[:2] in touched]
     if replaced:
         rest = [c for c in CURATED_COLUMNS if c not in ("response_id", "first_submitted_at")]
         both = merged.select(*CURATED_COLUMNS).unionByName(_stored(spark, path, replaced).select(*CURATED_COLUMNS))
@@ -180,10 +199,9 @@ def write_curated_log(log: DataFrame, path: str) -> DataFrame:
             F.max_by(F.struct(*rest), "submitted_at").alias("v"), F.min("first_submitted_at").alias("first_submitted_at")
         ).select("response_id", "first_submitted_at", "v.*").select(*CURATED_COLUMNS, *place)
     version = time.time_ns()
-    merged = merged.withColumn("version", F.lit(version)).hint("rebalance", "academic_year", "bucket")  # splits large folders over several writers
+    merged = merged.withColumn("version", F.lit(version))
     merged.sortWithinPartitions(*FOLDER, "event_date").write.mode("append").partitionBy(*FOLDER).parquet(f"{path}/data")
-    written = [(*t, version) for t in touched if path_exists(spark, _folder(path, *t, version))]
-    now = [f for f in before if f not in replaced] + written
+    now = [f for f in before if f not in replaced] + _written(spark, path, version)
     spark.createDataFrame(now, "academic_year int, bucket int, version long").coalesce(1).write.parquet(f"{path}/versions/{version:020d}")
     if not now:
         return spark.createDataFrame([], merged.select(*CURATED_COLUMNS).schema)
