@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from caseledger import jobs
 from caseledger.session import OUTPUT_CONF, setting
 from caseledger.sources.tables import read_table
+from caseledger.streaming.resident_days import _moves
 from tests.compare import spark_rows
 from tests.test_streaming import arrival_files
 
@@ -43,3 +44,14 @@ def test_a_log_without_countable_rows(spark, sf0001, tmp_path, rows):
     with setting(spark, OUTPUT_CONF, str(tmp_path / "out")):
         assert jobs.stream_ytd_counts(spark, data).isEmpty()
         assert {r.headcount for r in jobs.stream_cohort_headcount(spark, data).collect()} == {0}
+
+
+def test_a_batch_moves_only_what_its_newer_versions_change(spark):
+    """Made-up responses: an edit, a copy and a new one, all arriving at 10:00."""
+    version = "struct<submitted_at:timestamp,arrived:timestamp,program_id:bigint,resident:string,event_date:date>"
+    rows = spark.sql(f"""
+        SELECT response_id, CAST(versions AS array<{version}>) AS versions, TIMESTAMP '2024-01-02 10:00:00' AS now FROM VALUES
+        (1, array(struct('2024-01-01 08:00:00', '2024-01-02 09:00:00', 7L, 'Ana', '2024-01-01'), struct('2024-01-01 09:00:00', '2024-01-02 10:00:00', 7L, 'Bia', '2024-01-01'))),
+        (2, array(struct('2024-01-01 08:00:00', '2024-01-02 09:00:00', 7L, 'Caio', '2024-01-01'), struct('2024-01-01 08:00:00', '2024-01-02 10:00:00', 7L, 'Caio', '2024-01-01'))),
+        (3, array(struct('2024-01-01 08:00:00', '2024-01-02 10:00:00', 7L, 'Davi', '2024-01-01'))) AS t(response_id, versions)""")
+    assert {(r.resident, r.n) for r in _moves(rows).collect()} == {("Ana", -1), ("Bia", 1), ("Davi", 1)}
