@@ -24,7 +24,7 @@ from caseledger.operators.roster import assign_cohorts as assign_cohorts_op
 from caseledger.operators.roster import banded_roster
 from caseledger.operators.roster import resolve_roster as resolve_roster_op
 from caseledger.session import report_month_text
-from caseledger.sources.tables import current_log, read_table
+from caseledger.sources.tables import SMALL_PIECES, current_log, read_table
 
 
 class Report:
@@ -90,9 +90,10 @@ def _single(df: DataFrame, *columns: str) -> DataFrame:
 
 def upsert_surgery_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log into its curated table (current version of every response, surgery date parsed) and return that."""
-    from caseledger.session import curated_log_dir
+    from caseledger.session import curated_log_dir, setting
 
-    return write_curated_log(read_table(spark, data_dir, "surgery_log"), curated_log_dir(spark, data_dir))
+    with setting(spark, *SMALL_PIECES):
+        return write_curated_log(read_table(spark, data_dir, "surgery_log"), curated_log_dir(spark, data_dir))
 
 
 def repaired_surgery_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -527,12 +528,13 @@ def pseudonym_secret(spark: SparkSession) -> str:
 def pseudonymized_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the shareable log (no patient name or e-mail, pseudonymous records) and return it."""
     from caseledger.operators.privacy import pseudonymized_log as op
-    from caseledger.session import folder_output_dir
+    from caseledger.session import folder_output_dir, setting
 
     cols = ["response_id", "program_id", "record_no", "resident", "event_date", "specialty", "level", "procedure"]
     out = op(_current(spark, data_dir, cols), pseudonym_secret(spark))
     path = folder_output_dir(spark, "pseudonymized_log", data_dir)
-    out.write.mode("overwrite").parquet(path)
+    with setting(spark, *SMALL_PIECES):
+        out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caseledger import jobs
 from caseledger.operators import curate
 from caseledger.operators.curate import CURATED_COLUMNS, _folders, current_responses, read_curated_log, write_curated_log
-from caseledger.session import CURATED_CONF, curated_log_dir, setting
+from caseledger.session import CURATED_CONF, OUTPUT_CONF, curated_log_dir, setting
 from caseledger.sources.tables import read_table
 from tests.compare import assert_same, spark_rows
 
@@ -95,3 +95,25 @@ def test_stopped_merge_leaves_the_log_as_it_was(spark, sf0001, tmp_path, monkeyp
     with pytest.raises(OSError):
         write_curated_log(log, path)
     assert_same(spark_rows(read_curated_log(spark, path).select(*CURATED_COLUMNS)), want, "after the stop")
+
+
+def test_first_merge_stores_nothing_in_between(spark, sf0001, tmp_path, monkeypatch):
+    log = read_table(spark, sf0001, "surgery_log")
+    monkeypatch.delattr(curate, "stored_for_session")
+    stored = write_curated_log(log, str(tmp_path / "log"))
+    assert_same(spark_rows(stored), spark_rows(current_responses(log).select(*CURATED_COLUMNS)), "first merge")
+
+
+def test_shareable_log_is_read_in_small_pieces(spark, sf0001, tmp_path, monkeypatch):
+    used = []
+
+    @contextlib.contextmanager
+    def noted(spark, key, value):
+        used.append(key)
+        with setting(spark, key, value):
+            yield
+
+    with setting(spark, OUTPUT_CONF, str(tmp_path)):
+        monkeypatch.setattr("caseledger.session.setting", noted)
+        assert jobs.pseudonymized_log(spark, sf0001).count() == read_table(spark, sf0001, "surgery_log").select("response_id").distinct().count()
+    assert used == ["spark.sql.files.maxPartitionBytes"]
