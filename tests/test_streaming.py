@@ -97,3 +97,12 @@ def test_duplicate_suppression_keeps_each_version_once(spark, sf0001, streamed):
     got = spark.read.parquet(out).select(*cols)
     assert got.count() == got.select("response_id", "submitted_at").distinct().count()
     assert_same(spark_rows(got), spark_rows(want), "dedup")
+
+
+def test_totals_follow_from_the_month_counts_of_a_batch(spark, streamed):
+    table, _ = streamed
+    months = spark.read.parquet(os.path.join(table, "month_deltas"))
+    february = months.where("month(month) = 2 AND year(month) BETWEEN 2020 AND 2025")
+    totals = spark.read.parquet(os.path.join(table, "total_deltas"))
+    whole_years = totals.where("month(report_month) = 2").agg(F.sum("n")).first()[0]
+    assert february.count() and whole_years == months.where("month BETWEEN '2019-03-01' AND '2025-02-01'").agg(F.sum("n_named")).first()[0]
