@@ -99,6 +99,15 @@ def test_duplicate_suppression_keeps_each_version_once(spark, sf0001, streamed):
     assert_same(spark_rows(got), spark_rows(want), "dedup")
 
 
+def test_one_batch_is_stored_and_read_without_grouping_again(spark, sf0001, tmp_path):
+    table = str(tmp_path / "table")
+    start_log_upkeep(log_stream(spark, sf0001), table, str(tmp_path / "ckpt"), MONTHS).awaitTermination()
+    curated = read_curated(spark, table)
+    assert "Exchange" not in curated._jdf.queryExecution().executedPlan().toString()
+    log = spark.read.parquet(os.path.join(sf0001, "surgery_log.parquet"))
+    assert_same(spark_rows(curated), spark_rows(current_responses(log)), "one batch")
+
+
 def test_totals_follow_from_the_month_counts_of_a_batch(spark, streamed):
     table, _ = streamed
     months = spark.read.parquet(os.path.join(table, "month_deltas"))
