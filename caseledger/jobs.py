@@ -657,13 +657,15 @@ def _stream_dirs(spark: SparkSession, name: str, data_dir: str, layout: str = ""
     return base + "/table", base + "/checkpoint"
 
 
-def _run_log_upkeep(spark: SparkSession, data_dir: str) -> str:
-    from caseledger.streaming.log_stream import log_stream, start_log_upkeep
+def _run_log_upkeep(spark: SparkSession, data_dir: str, counts_only: bool = False) -> str:
+    """Consume what has arrived; the curated log and the counts each have a stream of their own."""
+    from caseledger.streaming.log_stream import COUNT_COLUMNS, CURATED_COLUMNS, log_stream, start_log_upkeep
 
     months = covered_months()
-    covered = f"log-upkeep-{months.months[0]:%Y%m}-{months.months[-1]:%Y%m}"  # totals hold these months only
+    covered = f"{'count' if counts_only else 'log'}-upkeep-{months.months[0]:%Y%m}-{months.months[-1]:%Y%m}"  # totals hold these months only
     table, ckpt = _stream_dirs(spark, covered, data_dir, "-versions")
-    q = start_log_upkeep(log_stream(spark, data_dir), table, ckpt, months)
+    columns = COUNT_COLUMNS if counts_only else CURATED_COLUMNS
+    q = start_log_upkeep(log_stream(spark, data_dir), table, ckpt, months, columns=columns)
     q.awaitTermination()
     return table
 
@@ -679,7 +681,7 @@ def stream_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar-month counts per program maintained from the response stream."""
     from caseledger.streaming.log_stream import read_month_counts
 
-    return read_month_counts(spark, _run_log_upkeep(spark, data_dir))
+    return read_month_counts(spark, _run_log_upkeep(spark, data_dir, counts_only=True))
 
 
 def stream_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from caseledger.operators.counts import program_grid, ytd_total
 from caseledger.operators.enrich import ENRICH_INPUT, enrich_log
 from caseledger.operators.periods import ReportMonths
 from caseledger.streaming.log_stream import (
+    COUNT_COLUMNS,
     log_stream,
     read_curated,
     read_month_counts,
@@ -115,3 +116,18 @@ def test_totals_follow_from_the_month_counts_of_a_batch(spark, streamed):
     totals = spark.read.parquet(os.path.join(table, "total_deltas"))
     whole_years = totals.where("month(report_month) = 2").agg(F.sum("n")).first()[0]
     assert february.count() and whole_years == months.where("month BETWEEN '2019-03-01' AND '2025-02-01'").agg(F.sum("n_named")).first()[0]
+
+
+def test_counts_alone_need_no_texts(spark, sf0001, streamed, tmp_path):
+    """Batches of a stream that keeps only counts store no texts and give the counts of the whole upkeep."""
+    source, table = tmp_path / "incoming", str(tmp_path / "out")
+    source.mkdir()
+    for k, chunk in enumerate(arrival_files(sf0001, 3)):
+        pq.write_table(chunk, source / f"part-{k}.parquet")
+    arriving = log_stream(spark, str(source), max_files_per_trigger=1)
+    start_log_upkeep(arriving, table, str(tmp_path / "ckpt"), MONTHS, columns=COUNT_COLUMNS).awaitTermination()
+    assert not {"procedure", "diagnosis", "notes", "email"} & set(spark.read.parquet(f"{table}/changes").columns)
+    programs = spark.read.parquet(os.path.join(sf0001, "programs.parquet")).select("program_id")
+    assert_same(spark_rows(read_month_counts(spark, table)), spark_rows(read_month_counts(spark, streamed[0])), "month counts")
+    totals = [spark_rows(read_report_totals(spark, t, programs, MONTHS)) for t in (table, streamed[0])]
+    assert_same(*totals, "report totals")
