@@ -689,7 +689,7 @@ def stream_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     from caseledger.streaming.log_stream import read_report_totals
 
     programs = read_table(spark, data_dir, "programs", ["program_id"])
-    return read_report_totals(spark, _run_log_upkeep(spark, data_dir), programs, covered_months())
+    return read_report_totals(spark, _run_log_upkeep(spark, data_dir, counts_only=True), programs, covered_months())
 
 
 def stream_duplicate_suppression(spark: SparkSession, data_dir: str) -> DataFrame:

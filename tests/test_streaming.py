@@ -8,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from caseledger import jobs
 from caseledger.functions.dates import month_range
 from caseledger.operators.activity import monthly_counts
 from caseledger.operators.curate import current_responses
 from caseledger.operators.counts import program_grid, ytd_total
 from caseledger.operators.enrich import ENRICH_INPUT, enrich_log
 from caseledger.operators.periods import ReportMonths
+from caseledger.session import OUTPUT_CONF, setting
 from caseledger.streaming.log_stream import (
     COUNT_COLUMNS,
     log_stream,
@@ -131,3 +133,10 @@ def test_counts_alone_need_no_texts(spark, sf0001, streamed, tmp_path):
     assert_same(spark_rows(read_month_counts(spark, table)), spark_rows(read_month_counts(spark, streamed[0])), "month counts")
     totals = [spark_rows(read_report_totals(spark, t, programs, MONTHS)) for t in (table, streamed[0])]
     assert_same(*totals, "report totals")
+
+
+def test_count_jobs_leave_the_texts_where_they_are(spark, sf0001, tmp_path):
+    with setting(spark, OUTPUT_CONF, str(tmp_path)):
+        assert jobs.stream_month_counts(spark, sf0001).count() and jobs.stream_report_totals(spark, sf0001).count()
+    (changes,) = tmp_path.glob("streams/*/*/table/changes")  # both jobs share one stream
+    assert "procedure" not in spark.read.parquet(str(changes)).columns
