@@ -55,3 +55,10 @@ def test_a_batch_moves_only_what_its_newer_versions_change(spark):
         (2, array(struct('2024-01-01 08:00:00', '2024-01-02 09:00:00', 7L, 'Caio', '2024-01-01'), struct('2024-01-01 08:00:00', '2024-01-02 10:00:00', 7L, 'Caio', '2024-01-01'))),
         (3, array(struct('2024-01-01 08:00:00', '2024-01-02 10:00:00', 7L, 'Davi', '2024-01-01'))) AS t(response_id, versions)""")
     assert {(r.resident, r.n) for r in _moves(rows).collect()} == {("Ana", -1), ("Bia", 1), ("Davi", 1)}
+
+
+def test_a_small_batch_fills_one_file_for_each_academic_year(spark, sf0001, tmp_path):
+    with setting(spark, OUTPUT_CONF, str(tmp_path)):
+        assert jobs.stream_ytd_counts(spark, sf0001).count()
+    years = list(tmp_path.glob("streams/resident-days/*/table/batch_id=0/academic_year=*"))
+    assert len(years) > 1 and all(len(list(y.glob("*.parquet"))) == 1 for y in years)
