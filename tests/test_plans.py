@@ -139,3 +139,23 @@ def test_readback_after_a_rerun_finds_one_month_replaced(spark, sf0001):
         want = {(month, r.program_id, "month_cohort_avg", (r.cohort,), "average"): r.average for r in counts.month_cohort_avg(e, grid=counts.program_grid(read_table(spark, sf0001, "programs", ["program_id"]), ReportMonths.single(month))).collect()}
         assert {k: v for k, v in values.items() if k[0] == month and k[2] == "month_cohort_avg" and k[4] == "average"} == want
     assert {k[4] for k in keys if k[2] == "cover"} == {"n_months"} and {k[3] for k in keys if k[2] == "level_totals"} == {()}
+
+
+def test_sections_read_the_report_month_apart_and_shared_tables_once(spark, data_dirs, monkeypatch):
+    full, _ = data_dirs
+    out, stored = tempfile.mkdtemp(prefix="report-"), {}
+    write = report.materialize
+
+    def noted(df, path, *folders):
+        stored[path.rsplit("/", 1)[1]] = folders
+        return write(df, path, *folders)
+
+    monkeypatch.setattr(report, "materialize", noted)
+    months = ReportMonths([MAY, JUNE])
+    report.write_report(spark, full, months, out)
+    assert stored == {"enriched": ("in_month",), "headcount": (), "active": (), "observed": ()}
+    e = report.enriched(spark, full, months).cache()
+    direct = report.report_sections(e, counts.program_grid(read_table(spark, full, "programs", ["program_id"]), months))
+    for name, want in direct.items():
+        got = report.read_section(spark, out, name).select(*want.columns)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())), name
